@@ -1,0 +1,205 @@
+"""Folder-backed tables whose visible contents change only by atomic commits.
+
+A table at ``path`` is a set of Parquet folders written by Spark plus a
+numbered commit log ``path/_commits/<n>.json``. Each commit names the folders
+that make up version ``n``, the schema and the row count. Readers use the
+highest commit, so they see the previous complete contents or the new ones,
+never a half-written folder: a folder becomes part of the table only after
+Spark's job commit succeeded and the commit record was created. A commit
+record is created without overwrite, so a number can be claimed only once.
+
+* ``replace`` writes a new folder and commits it alone (full refresh). The
+  new schema keeps every column of the old one (NULL when absent), appends
+  new columns and allows only lossless type widening.
+* ``append`` writes a folder under a caller-chosen segment name and commits
+  the old folders plus it. Appending a segment that is already committed is
+  a no-op, which makes replays after a restart idempotent.
+
+This gives the behaviour of an overwrite with schema merging and of an
+append with restart safety on any Hadoop-compatible file system. It assumes
+one writer per table at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickerlake.sources import fs
+
+_COMMITS = "_commits"
+
+# Type changes a replace may make without losing values.
+_WIDENINGS = {
+    ("byte", "short"), ("byte", "integer"), ("byte", "long"), ("short", "integer"),
+    ("short", "long"), ("integer", "long"), ("float", "double"), ("byte", "double"),
+    ("short", "double"), ("integer", "double"),
+}
+
+
+class SchemaConflict(TypeError):
+    """A write would change a column's type in a way that can lose values."""
+
+
+def merged_schema(old: T.StructType | None, new: T.StructType) -> T.StructType:
+    """Old columns first (type widened when allowed), then new ones."""
+    if old is None:
+        return new
+    new_fields = {f.name: f for f in new.fields}
+    out = []
+    for f in old.fields:
+        nf = new_fields.get(f.name)
+        if nf is None or nf.dataType == f.dataType:
+            out.append(T.StructField(f.name, f.dataType, True))
+        elif (f.dataType.typeName(), nf.dataType.typeName()) in _WIDENINGS:
+            out.append(T.StructField(f.name, nf.dataType, True))
+        elif (nf.dataType.typeName(), f.dataType.typeName()) in _WIDENINGS:
+            out.append(T.StructField(f.name, f.dataType, True))
+        else:
+            raise SchemaConflict(
+                f"column {f.name!r}: {f.dataType.simpleString()} cannot become {nf.dataType.simpleString()}"
+            )
+    old_names = {f.name for f in old.fields}
+    out.extend(T.StructField(f.name, f.dataType, True) for f in new.fields if f.name not in old_names)
+    return T.StructType(out)
+
+
+def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns from ``df`` in order, NULL where absent."""
+    have = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+class LakeTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    # -- reading -----------------------------------------------------------
+    def _commit_numbers(self) -> list[int]:
+        names = fs.list_names(self.spark, f"{self.path}/{_COMMITS}")
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def current(self) -> dict | None:
+        """The latest commit record, or None for a table never written."""
+        nums = self._commit_numbers()
+        if not nums:
+            return None
+        return json.loads(fs.read_text(self.spark, self._commit_path(nums[-1])))
+
+    def exists(self) -> bool:
+        return self.current() is not None
+
+    def schema(self) -> T.StructType | None:
+        cur = self.current()
+        return None if cur is None else T.StructType.fromJson(json.loads(cur["schema"]))
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """Current contents; an empty frame of ``schema`` if never written."""
+        cur = self.current()
+        if cur is None:
+            if schema is None:
+                raise FileNotFoundError(f"table {self.path} has no commit")
+            return self.spark.createDataFrame([], schema)
+        stored = T.StructType.fromJson(json.loads(cur["schema"]))
+        folders = [f"{self.path}/{f}" for f in cur["folders"]]
+        if not folders:
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(*folders)
+
+    def folders(self) -> list[str]:
+        cur = self.current()
+        return [] if cur is None else [f"{self.path}/{f}" for f in cur["folders"]]
+
+    def segments(self) -> list[str]:
+        cur = self.current()
+        return [] if cur is None else list(cur.get("segments", []))
+
+    # -- writing -----------------------------------------------------------
+    def _commit_path(self, n: int) -> str:
+        return f"{self.path}/{_COMMITS}/{n:020d}.json"
+
+    def _write_folder(self, df: DataFrame, name: str) -> int:
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        return int(obs.get["rows"])
+
+    def _commit(self, record: dict) -> dict:
+        nums = self._commit_numbers()
+        n = (nums[-1] + 1) if nums else 0
+        record = dict(record, version=n)
+        fs.mkdirs(self.spark, f"{self.path}/{_COMMITS}")
+        if not fs.create_text(self.spark, self._commit_path(n), json.dumps(record)):
+            raise RuntimeError(f"table {self.path}: commit {n} was claimed by another writer")
+        return record
+
+    def replace(self, df: DataFrame, meta: dict | None = None) -> dict:
+        """Replace all rows with ``df`` (schema merged with the old one)."""
+        schema = merged_schema(self.schema(), df.schema)
+        name = f"data-{uuid.uuid4().hex}"
+        rows = self._write_folder(conform_to(df, schema), name)
+        return self._commit(
+            {"folders": [name], "segments": [], "schema": schema.json(), "rows": rows, "written": rows,
+             "meta": meta or {}}
+        )
+
+    def append(self, df: DataFrame, segment: str, meta: dict | None = None) -> dict:
+        """Add ``df``'s rows under ``segment``; a committed segment is skipped."""
+        cur = self.current()
+        if cur is not None and segment in cur.get("segments", []):
+            return dict(cur, written=0, skipped=True)
+        old_schema = None if cur is None else T.StructType.fromJson(json.loads(cur["schema"]))
+        schema = merged_schema(old_schema, df.schema)
+        if old_schema is not None and schema != old_schema:
+            raise SchemaConflict(f"table {self.path}: an append may not change the schema")
+        name = f"seg-{segment}-{uuid.uuid4().hex[:8]}"
+        rows = self._write_folder(conform_to(df, schema), name)
+        folders = ([] if cur is None else list(cur["folders"])) + [name]
+        segments = ([] if cur is None else list(cur.get("segments", []))) + [segment]
+        total = (0 if cur is None else int(cur["rows"])) + rows
+        return self._commit(
+            {"folders": folders, "segments": segments, "schema": schema.json(), "rows": total, "written": rows,
+             "meta": meta or {}}
+        )
+
+    def create_empty(self, schema: T.StructType) -> dict:
+        """Commit an empty table with ``schema`` unless the table exists."""
+        cur = self.current()
+        if cur is not None:
+            return cur
+        return self._commit({"folders": [], "segments": [], "schema": schema.json(), "rows": 0, "written": 0,
+                             "meta": {}})
+
+
+def publish(spark: SparkSession, table: LakeTable, name: str, catalog_root: str) -> str:
+    """Register ``table``'s current contents under catalog name ``db.table``.
+
+    The catalog entry is an external Parquet table pointing at the current
+    data folder; re-publishing moves it to the new folder in one metadata
+    update, so readers of the name never see a partial table.
+    """
+    db, tbl = name.split(".", 1)
+    folders = table.folders()
+    if len(folders) != 1:
+        raise ValueError(f"{name}: only a replaced (single-folder) table can be published")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{catalog_root.rstrip('/')}/{db}.db'")
+    qualified = f"`{db}`.`{tbl}`"
+    if spark.catalog.tableExists(f"{db}.{tbl}"):
+        same_schema = spark.table(qualified).schema == table.schema()
+        if same_schema:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folders[0]}'")
+            spark.catalog.refreshTable(f"{db}.{tbl}")
+            return f"{db}.{tbl}"
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(f"{db}.{tbl}", path=folders[0], source="parquet")
+    return f"{db}.{tbl}"
