@@ -7,6 +7,7 @@ SQL functions, so it stays inside whole-stage code generation.
 from tickerlake.functions.json import (
     json_kind,
     is_json_number,
+    kind_of_schema,
     is_truthy,
     parse_json_text,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "is_json_number",
     "is_truthy",
     "json_kind",
+    "kind_of_schema",
     "local_date",
     "local_date_text",
     "market_time",

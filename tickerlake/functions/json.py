@@ -24,16 +24,20 @@ def parse_json_text(c: Column | str) -> Column:
 def json_kind(v: Column | str) -> Column:
     """JSON type of a VARIANT value: ``object``, ``array``, ``string``,
     ``number``, ``boolean`` or ``null``; SQL NULL when the value is absent."""
-    s = F.schema_of_variant(_col(v))
-    return (
-        F.when(s.isNull(), F.lit(None).cast("string"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "VOID", F.lit("null"))
-        .when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+    return kind_of_schema(F.schema_of_variant(_col(v)))
+
+
+_KIND_NAMES = (("STRING", "string"), ("BOOLEAN", "boolean"), ("VOID", "null"), ("OBJECT", "object"),
+               ("ARRAY", "array"))
+
+
+def kind_of_schema(s: Column) -> Column:
+    """JSON type named by a ``schema_of_variant`` result (see ``json_kind``):
+    one literal-map lookup on the leading type word; numeric types (BIGINT,
+    DECIMAL, DOUBLE) map to ``number``."""
+    names = F.create_map(*[F.lit(x) for pair in _KIND_NAMES for x in pair])
+    word = F.regexp_extract(s, r"^[A-Z]+", 0)
+    return F.when(s.isNotNull(), F.coalesce(F.try_element_at(names, word), F.lit("number")))
 
 
 def is_json_number(v: Column | str) -> Column:

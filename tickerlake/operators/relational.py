@@ -95,3 +95,26 @@ def latest_row(
     fields = [o.alias(f"__o{i}") for i, o in enumerate(order)] + [F.col(p).alias(p) for p in payload]
     agg = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("__best"))
     return agg.select(*[F.col(k) for k in keys], *[F.col("__best." + p).alias(p) for p in payload])
+
+
+FENCE = "__fence"
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Make later filters read ``df``'s computed columns instead of
+    re-deriving them.
+
+    Catalyst pushes a filter below a projection by substituting each
+    referenced column with its defining expression. For costly expressions
+    (parsing a JSON body, validating dozens of fields) that repeats the work
+    once per reference. A projection holding a nondeterministic column is
+    not pushed through, so adding one (the partition id) keeps each
+    expression evaluated once per row. Filter with ``fenced_where``, which
+    keeps the marker referenced (unreferenced, it would be pruned).
+    """
+    return df.withColumn(FENCE, F.spark_partition_id())
+
+
+def fenced_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter a ``fence``d frame on its computed columns."""
+    return df.where(condition & (F.col(FENCE) >= 0)).drop(FENCE)

@@ -46,9 +46,10 @@ class SchemaConflict(TypeError):
 
 
 def merged_schema(old: T.StructType | None, new: T.StructType) -> T.StructType:
-    """Old columns first (type widened when allowed), then new ones."""
+    """Old columns first (type widened when allowed), then new ones. Every
+    column of a lake table is nullable."""
     if old is None:
-        return new
+        return T.StructType([T.StructField(f.name, f.dataType, True) for f in new.fields])
     new_fields = {f.name: f for f in new.fields}
     out = []
     for f in old.fields:
@@ -111,14 +112,17 @@ class LakeTable:
                 raise FileNotFoundError(f"table {self.path} has no commit")
             return self.spark.createDataFrame([], schema)
         stored = T.StructType.fromJson(json.loads(cur["schema"]))
-        folders = [f"{self.path}/{f}" for f in cur["folders"]]
+        folders = self.folders()
         if not folders:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).parquet(*folders)
 
     def folders(self) -> list[str]:
         cur = self.current()
-        return [] if cur is None else [f"{self.path}/{f}" for f in cur["folders"]]
+        return [] if cur is None else [self._resolve(f) for f in cur["folders"]]
+
+    def _resolve(self, folder: str) -> str:
+        return folder if folder.startswith("/") or ":/" in folder else f"{self.path}/{folder}"
 
     def segments(self) -> list[str]:
         cur = self.current()
@@ -160,7 +164,9 @@ class LakeTable:
             return dict(cur, written=0, skipped=True)
         old_schema = None if cur is None else T.StructType.fromJson(json.loads(cur["schema"]))
         schema = merged_schema(old_schema, df.schema)
-        if old_schema is not None and schema != old_schema:
+        if old_schema is not None and [(f.name, f.dataType) for f in schema.fields] != [
+            (f.name, f.dataType) for f in old_schema.fields
+        ]:
             raise SchemaConflict(f"table {self.path}: an append may not change the schema")
         name = f"seg-{segment}-{uuid.uuid4().hex[:8]}"
         rows = self._write_folder(conform_to(df, schema), name)
@@ -172,6 +178,13 @@ class LakeTable:
              "meta": meta or {}}
         )
 
+    def adopt(self, location: str, schema: T.StructType, meta: dict | None = None) -> dict:
+        """Make existing Parquet data at ``location`` the table's contents
+        without copying it (it must not change afterwards)."""
+        rows = self.spark.read.schema(schema).parquet(location).count()
+        return self._commit({"folders": [location], "segments": [], "schema": schema.json(), "rows": rows,
+                             "written": rows, "meta": meta or {}})
+
     def create_empty(self, schema: T.StructType) -> dict:
         """Commit an empty table with ``schema`` unless the table exists."""
         cur = self.current()
