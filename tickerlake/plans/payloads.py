@@ -156,6 +156,11 @@ def listing_candidates(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def accepted_listings(responses: DataFrame) -> DataFrame:
+    """Listing responses that pass the response checks."""
+    return fenced_where(_response_checks(responses, "stocks", check_error_key=True), F.col("__reason").isNull())
+
+
 def listing_response_rejects(responses: DataFrame) -> DataFrame:
     checked = _response_checks(responses, "stocks", check_error_key=True)
     return _rejects(fenced_where(checked, F.col("__reason").isNotNull()), "symbol_lists", "response", None, None)

@@ -61,3 +61,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file, to tell whether it changed."""
+    fs, p = _fs(spark, path)
+    st = fs.getFileStatus(p)
+    return f"{st.getLen()}:{st.getModificationTime()}"
