@@ -179,6 +179,12 @@ def quote_items(responses: DataFrame) -> DataFrame:
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def quote_response_checks(responses: DataFrame) -> DataFrame:
+    """Quote responses with ``__reason`` (NULL when accepted) and the
+    ``__arr`` of result items."""
+    return _response_checks(responses, "results", check_error_key=True)
+
+
 def quote_response_rejects(responses: DataFrame) -> DataFrame:
     checked = _response_checks(responses, "results", check_error_key=True)
     return _rejects(fenced_where(checked, F.col("__reason").isNotNull()), "quote_responses", "response",

@@ -138,27 +138,32 @@ class LakeTable:
         observed.write.mode("errorifexists").parquet(f"{self.path}/{name}")
         return int(obs.get["rows"])
 
-    def _commit(self, record: dict) -> dict:
-        nums = self._commit_numbers()
-        n = (nums[-1] + 1) if nums else 0
+    def _commit(self, record: dict, base: dict | None) -> dict | None:
+        """Commit ``record`` as the version after ``base``; None when another
+        writer committed first (the caller rebuilds from the new state)."""
+        n = 0 if base is None else int(base["version"]) + 1
         record = dict(record, version=n)
         fs.mkdirs(self.spark, f"{self.path}/{_COMMITS}")
         if not fs.create_text(self.spark, self._commit_path(n), json.dumps(record)):
-            raise RuntimeError(f"table {self.path}: commit {n} was claimed by another writer")
+            return None
         return record
 
     def replace(self, df: DataFrame, meta: dict | None = None) -> dict:
         """Replace all rows with ``df`` (schema merged with the old one)."""
+        base = self.current()
         schema = merged_schema(self.schema(), df.schema)
         name = f"data-{uuid.uuid4().hex}"
         rows = self._write_folder(conform_to(df, schema), name)
-        return self._commit(
-            {"folders": [name], "segments": [], "schema": schema.json(), "rows": rows, "written": rows,
-             "meta": meta or {}}
-        )
+        record = {"folders": [name], "segments": [], "schema": schema.json(), "rows": rows, "written": rows,
+                  "meta": meta or {}}
+        done = self._commit(record, base)
+        if done is None:
+            raise RuntimeError(f"table {self.path}: replaced concurrently by another writer")
+        return done
 
     def append(self, df: DataFrame, segment: str, meta: dict | None = None) -> dict:
-        """Add ``df``'s rows under ``segment``; a committed segment is skipped."""
+        """Add ``df``'s rows under ``segment``; a committed segment is skipped.
+        Concurrent appends are retried on top of the newer version."""
         cur = self.current()
         if cur is not None and segment in cur.get("segments", []):
             return dict(cur, written=0, skipped=True)
@@ -170,20 +175,32 @@ class LakeTable:
             raise SchemaConflict(f"table {self.path}: an append may not change the schema")
         name = f"seg-{segment}-{uuid.uuid4().hex[:8]}"
         rows = self._write_folder(conform_to(df, schema), name)
-        folders = ([] if cur is None else list(cur["folders"])) + [name]
-        segments = ([] if cur is None else list(cur.get("segments", []))) + [segment]
-        total = (0 if cur is None else int(cur["rows"])) + rows
-        return self._commit(
-            {"folders": folders, "segments": segments, "schema": schema.json(), "rows": total, "written": rows,
-             "meta": meta or {}}
-        )
+        for _ in range(100):
+            if cur is not None and segment in cur.get("segments", []):
+                return dict(cur, written=0, skipped=True)
+            record = {
+                "folders": ([] if cur is None else list(cur["folders"])) + [name],
+                "segments": ([] if cur is None else list(cur.get("segments", []))) + [segment],
+                "schema": schema.json(),
+                "rows": (0 if cur is None else int(cur["rows"])) + rows,
+                "written": rows,
+                "meta": meta or {},
+            }
+            done = self._commit(record, cur)
+            if done is not None:
+                return done
+            cur = self.current()
+        raise RuntimeError(f"table {self.path}: could not commit segment {segment}")
 
     def adopt(self, location: str, schema: T.StructType, meta: dict | None = None) -> dict:
         """Make existing Parquet data at ``location`` the table's contents
         without copying it (it must not change afterwards)."""
         rows = self.spark.read.schema(schema).parquet(location).count()
-        return self._commit({"folders": [location], "segments": [], "schema": schema.json(), "rows": rows,
-                             "written": rows, "meta": meta or {}})
+        done = self._commit({"folders": [location], "segments": [], "schema": schema.json(), "rows": rows,
+                             "written": rows, "meta": meta or {}}, self.current())
+        if done is None:
+            raise RuntimeError(f"table {self.path}: written concurrently by another writer")
+        return done
 
     def create_empty(self, schema: T.StructType) -> dict:
         """Commit an empty table with ``schema`` unless the table exists."""
@@ -191,7 +208,7 @@ class LakeTable:
         if cur is not None:
             return cur
         return self._commit({"folders": [], "segments": [], "schema": schema.json(), "rows": 0, "written": 0,
-                             "meta": {}})
+                             "meta": {}}, None) or self.current()
 
 
 def publish(spark: SparkSession, table: LakeTable, name: str, catalog_root: str) -> str:
