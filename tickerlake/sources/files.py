@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV options under which every value survives a write and a read: a
-# dedicated NULL marker keeps NULL apart from '', no whitespace is trimmed,
-# and quoted newlines are read as part of the value.
+# dedicated NULL marker keeps NULL apart from '' (written as a quoted empty
+# field), no whitespace is trimmed, and quoted newlines are read as part of
+# the value.
 CSV_NULL = "\\N"
 _CSV_COMMON = {
     "header": "true",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
