@@ -43,7 +43,7 @@ def test_response_failures_are_rejected_at_response_stage(spark):
         json.dumps([1, 2]),
     ])
     rej = payloads.quote_candidates(df)[1].orderBy("seq").collect()
-    assert [(r.seq, r.stage) for r in rej] == [(i, "response") for i in range(1, 7)]
+    assert [(r.seq, r.pos, r.stage) for r in rej] == [(i, None, "response") for i in range(1, 7)]
     assert [r.reason for r in rej] == ["error flag set", "body is not JSON", "results array missing",
                                        "error flag set", "no body", "body is not a JSON object"]
 

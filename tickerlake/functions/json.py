@@ -36,7 +36,7 @@ def kind_of_schema(s: Column) -> Column:
     one literal-map lookup on the leading type word; numeric types (BIGINT,
     DECIMAL, DOUBLE) map to ``number``."""
     names = F.create_map(*[F.lit(x) for pair in _KIND_NAMES for x in pair])
-    word = F.regexp_extract(s, r"^[A-Z]+", 0)
+    word = F.substring_index(s, "<", 1)
     return F.when(s.isNotNull(), F.coalesce(F.try_element_at(names, word), F.lit("number")))
 
 

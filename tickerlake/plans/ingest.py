@@ -55,10 +55,18 @@ REJECT_SCHEMA = T.StructType([
 
 @dataclass
 class Step:
-    """Rows a loader would write (with ``seq`` and ``pos``) and its rejects."""
+    """Rows a loader would write (with ``seq`` and ``pos``) and its rejects.
+
+    ``cached`` holds frames kept in memory while both outputs are written
+    (parsed payloads are shared by the two); ``release`` frees them."""
 
     rows: DataFrame
     rejects: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 # -- loaders ---------------------------------------------------------------------
@@ -80,17 +88,18 @@ def new_symbols(responses: DataFrame, stock: DataFrame, order: tuple[str, ...] =
 
 def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] = ("seq", "pos")) -> Step:
     """Valid quote items whose (symbol, time text) key is new."""
-    good, rejects = payloads.quote_candidates(responses)
+    classified = payloads.classified_quotes(responses).persist()
+    good, rejects = payloads.quote_candidates(responses, classified)
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__t", F.col("regularMarketTime"))
     stored = quotes.select(match_key("symbol").alias("__k"), F.col("regularMarketTime").alias("__t"))
     won = first_wins(cand, ["__k", "__t"], list(order), stored).drop("__k", "__t")
     rows = number_rows(won, list(order), "id", max_value(quotes, "id"))
-    return Step(rows.select(*order, "id", *QUOTE_KEYS, *_run_date(order)), rejects)
+    return Step(rows.select(*order, "id", *QUOTE_KEYS, *_run_date(order)), rejects, (classified,))
 
 
 def quote_key_winners(responses: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid dated items keyed, winner per key) for duplicate reports."""
-    good, _ = payloads.quote_candidates(responses)
+    good = payloads.quote_candidates(responses)[0].persist()
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__t", F.col("regularMarketTime"))
     stored = quotes.select("id", match_key("symbol").alias("__k"), F.col("regularMarketTime").alias("__t"))
     winners = key_winners(cand, ["__k", "__t"], ["seq", "pos"], stored, stored_payload=["id"])
@@ -170,6 +179,7 @@ def _commit_step(store: StagingStore, decl: TableDecl, step: Step, run_id: str,
     segment = f"{run_id}-{SOURCE_OF[decl.name]}"
     rej = store.rejects.append(step.rejects, segment=segment)
     rejected = _segment_rows(store.rejects, segment) if rej.get("skipped") else int(rej["written"])
+    step.release()
     return {"rejected": rejected, "written": written, "total": int(t.current()["rows"])}
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import is_truthy, json_kind, kind_of_schema, local_date_text, parse_json_text
 from tickerlake.functions.text import ends_with_upper_f
 from tickerlake.operators.loading import drop_copies
-from tickerlake.operators.relational import FENCE, fence, fenced_where
+from tickerlake.operators.relational import FENCE, fence, fenced_where, spread
 from tickerlake.plans.staging import INDICATOR_FIELDS, STOCK, STOCK_INDICATORS, STOCK_QUOTES
 
 REJECT_COLUMNS = ("source", "seq", "pos", "stage", "key", "reason")
@@ -48,7 +48,7 @@ def _response_checks(df: DataFrame, array_key: str | None, check_error_key: bool
     """Adds ``__v`` (parsed body), ``__arr`` (the array, when expected) and
     ``__reason`` (why the response fails, NULL when accepted)."""
     v = parse_json_text(F.col("body"))
-    out = df.withColumn("__v", v)
+    out = spread(df).withColumn("__v", v)
     v = F.col("__v")
     is_object = F.ltrim(F.col("body")).startswith("{") & v.isNotNull()
     checks: list[tuple[Column, str]] = [
@@ -67,17 +67,17 @@ def _response_checks(df: DataFrame, array_key: str | None, check_error_key: bool
     return fence(out.withColumn("__reason", _first_reason(checks)))
 
 
-def field_problems(fields: Column, spec: Sequence[tuple[str, str, str, int | None]]) -> list[Column]:
+def field_problems(obj: Column, spec: Sequence[tuple[str, str, str, int | None]]) -> list[Column]:
     """One column per declared field of a JSON object: its problem, or NULL.
 
-    ``fields`` is the object as ``map<string,variant>``; ``spec`` lists
+    ``obj`` is the object as VARIANT (fields are found by path); ``spec`` lists
     (json key, label, type, max length) with type ``string``, ``double`` or
     ``int``. Absent keys and JSON nulls are fine. Keeping one column per
     field keeps each generated method small.
     """
     out = []
     for key, label, type_name, max_length in spec:
-        v = F.try_element_at(fields, F.lit(key))
+        v = _field(obj, key)
         kind = json_kind(v)
         checks: list[tuple[Column, str]] = []
         if type_name == "string":
@@ -98,13 +98,13 @@ def field_problems(fields: Column, spec: Sequence[tuple[str, str, str, int | Non
     return out
 
 
-def _with_problems(df: DataFrame, early: Sequence[tuple[Column, str | Column]], fields: Column,
+def _with_problems(df: DataFrame, early: Sequence[tuple[Column, str | Column]], obj: Column,
                    spec: Sequence[tuple[str, str, str, int | None]], extra: Sequence[Column] = ()) -> DataFrame:
     """Adds ``__invalid``: the first of the ``early`` checks that holds, else
     the first field problem. Field problems are computed as separate columns
     behind a fence, then combined, so no single expression grows with the
     number of fields."""
-    probs = field_problems(fields, spec)
+    probs = field_problems(obj, spec)
     staged = fence(df.select("*", _first_reason(early).alias("__early"),
                              *[p.alias(f"__p{i}") for i, p in enumerate(probs)]))
     names = [f"__p{i}" for i in range(len(probs))]
@@ -201,7 +201,7 @@ def classify_quote_items(items: DataFrame) -> DataFrame:
     )
     m = F.col("__m")
     unknown = F.array_sort(F.array_except(F.map_keys(m), F.array(*[F.lit(k) for k in QUOTE_KEYS])))
-    sym = F.try_element_at(m, F.lit("symbol"))
+    sym = _field(item, "symbol")
     sym_kind = json_kind(sym)
     max_sym = STOCK_QUOTES.column("symbol").max_length
     spec = [(c.name, c.name, c.type, c.max_length) for c in STOCK_QUOTES.payload_columns if c.name != "symbol"]
@@ -212,8 +212,8 @@ def classify_quote_items(items: DataFrame) -> DataFrame:
         (sym_kind != "string", "symbol is not text"),
         (F.length(F.try_variant_get(sym, "$", "string")) > max_sym, f"symbol longer than {max_sym}"),
     ]
-    typed = [_typed(F.try_element_at(m, F.lit(c.name)), c.type).alias(c.name) for c in STOCK_QUOTES.payload_columns]
-    out = _with_problems(df, early, m, spec, typed)
+    typed = [_typed(_field(item, c.name), c.type).alias(c.name) for c in STOCK_QUOTES.payload_columns]
+    out = _with_problems(df, early, item, spec, typed)
     return out.select(
         *[c for c in out.columns if c not in ("__m", "__invalid")],
         F.when(F.col("__failed"), F.lit("item")).when(F.col("__invalid").isNotNull(), F.lit("validate"))
@@ -222,14 +222,31 @@ def classify_quote_items(items: DataFrame) -> DataFrame:
     )
 
 
-def quote_candidates(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid quote items with seq, pos and the 31 staging columns, all
-    rejects of the quote store)."""
-    classified = classify_quote_items(quote_items(responses))
+def classified_quotes(responses: DataFrame) -> DataFrame:
+    """Every quote response and item, parsed once: one row per rejected
+    response (``pos`` NULL) and one per item of an accepted response, with
+    ``__stage`` and ``__reason`` (NULL for valid items) and the typed
+    staging columns."""
+    checked = _response_checks(responses, "results", check_error_key=True)
+    rows = checked.select(
+        "seq", "request_symbol", "run_date", "fetched_at", F.col("__reason").alias("__response"), FENCE,
+        F.posexplode_outer(F.when(F.col("__reason").isNull(), F.col("__arr"))).alias("pos", "__item"),
+    )
+    rows = fenced_where(rows, F.col("__response").isNotNull() | F.col("pos").isNotNull())
+    classified = classify_quote_items(rows.withColumn("pos", F.col("pos").cast("int")))
+    return classified.withColumn(
+        "__stage", F.when(F.col("__response").isNotNull(), F.lit("response")).otherwise(F.col("__stage"))
+    ).withColumn("__reason", F.coalesce(F.col("__response"), F.col("__reason")))
+
+
+def quote_candidates(responses: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(valid quote items with seq, pos, run_date and the 31 staging
+    columns, all rejects of the quote store)."""
+    classified = classified_quotes(responses) if classified is None else classified
     good = fenced_where(classified, F.col("__stage").isNull()).select("seq", "pos", "run_date", *QUOTE_KEYS)
-    bad_items = _rejects(fenced_where(classified, F.col("__stage").isNotNull()), "quote_responses",
-                         F.col("__stage"), F.col("request_symbol"), F.col("pos"))
-    return good, quote_response_rejects(responses).unionByName(bad_items)
+    bad = _rejects(fenced_where(classified, F.col("__stage").isNotNull()), "quote_responses",
+                   F.col("__stage"), F.col("request_symbol"), F.col("pos"))
+    return good, bad
 
 
 # -- company documents ---------------------------------------------------------------
@@ -239,9 +256,7 @@ def indicator_documents(info: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = _response_checks(info, None, check_error_key=False)
     bad_resp = _rejects(fenced_where(checked, F.col("__reason").isNotNull()), "company_info", "response",
                         F.col("ticker"), None)
-    ok = fenced_where(checked, F.col("__reason").isNull()).withColumn(
-        "__m", F.try_variant_get(F.col("__v"), "$", "map<string,variant>"))
-    m = F.col("__m")
+    ok = fenced_where(checked, F.col("__reason").isNull())
     max_ticker = STOCK_INDICATORS.column("symbol").max_length
     spec = [(src, src, STOCK_INDICATORS.column(dst).type, STOCK_INDICATORS.column(dst).max_length)
             for src, dst in INDICATOR_FIELDS]
@@ -249,12 +264,13 @@ def indicator_documents(info: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.length("ticker") > max_ticker, f"ticker longer than {max_ticker}"),
     ]
     values = []
+    doc = F.col("__v")
     for src, dst in INDICATOR_FIELDS:
-        v = F.try_element_at(m, F.lit(src))
+        v = _field(doc, src)
         values.append(_typed(v, STOCK_INDICATORS.column(dst).type).alias(dst))
         values.append((v.isNotNull() & ~F.is_variant_null(v)).alias("__has_" + dst))
-    docs = _with_problems(ok.select("seq", "ticker", "run_date", "__m"), early, m, spec, values)
-    docs = docs.withColumnRenamed("__invalid", "__reason").drop("__m")
+    docs = _with_problems(ok.select("seq", "ticker", "run_date", "__v"), early, doc, spec, values)
+    docs = docs.withColumnRenamed("__invalid", "__reason").drop("__v")
     present = F.lit(False)
     for _, dst in INDICATOR_FIELDS:
         present = present | F.col("__has_" + dst)
