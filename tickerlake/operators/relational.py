@@ -125,6 +125,8 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy per-row work (such as parsing JSON). Inputs that already have
     that many partitions -- any large input -- are left as they are, so no
     shuffle is added where the scan already gives enough tasks."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
