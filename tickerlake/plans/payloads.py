@@ -98,17 +98,43 @@ def field_problems(obj: Column, spec: Sequence[tuple[str, str, str, int | None]]
     return out
 
 
+def plausible(obj: Column, spec: Sequence[tuple[str, str, str, int | None]]) -> Column:
+    """A cheap test that every declared field of ``obj`` is absent, null or
+    of its declared JSON type and length, with no non-finite number.
+
+    One ``schema_of_variant`` of the whole object is normalised (numeric
+    types read ``NUMBER``) and searched with one pattern for any declared
+    field of another type; text lengths are compared directly. Objects that
+    pass need no per-field checks; the others get exact reasons."""
+    schema = F.regexp_replace(F.schema_of_variant(obj), r"DECIMAL\(\d+,\d+\)|BIGINT", "NUMBER")
+    numbers = "|".join(k for k, _, t, _ in spec if t != "string")
+    texts = "|".join(k for k, _, t, _ in spec if t == "string")
+    wrong = []
+    if numbers:
+        wrong.append(rf"(?:<|, )(?:{numbers}): (?!NUMBER[,>]|VOID[,>])")
+    if texts:
+        wrong.append(rf"(?:<|, )(?:{texts}): (?!STRING[,>]|VOID[,>])")
+    ok = ~schema.rlike("|".join(wrong)) if wrong else F.lit(True)
+    for key, _, type_name, max_length in spec:
+        if type_name == "string" and max_length is not None:
+            ok = ok & F.coalesce(F.length(F.try_variant_get(obj, f"$.{key}", "string")) <= max_length, F.lit(True))
+    return ok
+
+
 def _with_problems(df: DataFrame, early: Sequence[tuple[Column, str | Column]], obj: Column,
                    spec: Sequence[tuple[str, str, str, int | None]], extra: Sequence[Column] = ()) -> DataFrame:
     """Adds ``__invalid``: the first of the ``early`` checks that holds, else
     the first field problem. Field problems are computed as separate columns
     behind a fence, then combined, so no single expression grows with the
-    number of fields."""
+    number of fields; they are evaluated only for objects that fail the
+    ``plausible`` fast path."""
+    quick = fence(df.select("*", plausible(obj, spec).alias("__quick")))
     probs = field_problems(obj, spec)
-    staged = fence(df.select("*", _first_reason(early).alias("__early"),
-                             *[p.alias(f"__p{i}") for i, p in enumerate(probs)]))
+    staged = fence(quick.drop(FENCE).select(
+        "*", _first_reason(early).alias("__early"),
+        *[F.when(~F.col("__quick"), p).alias(f"__p{i}") for i, p in enumerate(probs)]))
     names = [f"__p{i}" for i in range(len(probs))]
-    keep = [c for c in staged.columns if c not in names and c != "__early"]
+    keep = [c for c in staged.columns if c not in names and c not in ("__early", "__quick")]
     return staged.select(*keep, *extra, F.coalesce(F.col("__early"), *[F.col(n) for n in names]).alias("__invalid"))
 
 
