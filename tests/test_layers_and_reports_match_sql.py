@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tickerlake.plans import analytics, layers
+from tickerlake.plans import analytics, layers, monitoring
 
 CASES = [
     (layers.run_gold_stock, layers.GOLD_STOCK_SQL),
@@ -38,3 +38,18 @@ def test_job_matches_sql(spark, job, sql, which):
 
     folder = str(data_dir() / which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+JSON_CASES = [
+    (monitoring.run_extract_quotes, monitoring.EXTRACT_QUOTES_SQL),
+    (monitoring.run_unknown_payload_keys, monitoring.UNKNOWN_PAYLOAD_KEYS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", JSON_CASES, ids=[c[0].__name__ for c in JSON_CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_payload_job_matches_sql_with_another_json_parser(spark, job, sql, which):
+    from tests.compare import data_dir
+
+    folder = str(data_dir() / which)
+    assert_same_rows(job(spark, folder), folder, sql)

@@ -218,3 +218,57 @@ def run_run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_indicator_drift(spark: SparkSession, folder: str) -> DataFrame:
     return indicator_drift(load(spark, folder, "company_info"))
+
+
+# -- reference SQL (DuckDB, with its own JSON parser) ------------------------------------
+_ACCEPTED_ITEMS_CTE = """
+r AS (SELECT DISTINCT ON (seq) * FROM quote_responses),
+ok AS (
+  SELECT seq, request_symbol, fetched_at, body::JSON AS j FROM r
+  WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND coalesce(json_type(body::JSON, '$.error'), 'NULL') = 'NULL'
+    AND json_type(body::JSON, '$.results') = 'ARRAY'),
+items AS (
+  SELECT seq, request_symbol, fetched_at, CAST(p AS INTEGER) AS pos,
+         json_extract(j, '$.results[' || p || ']') AS item
+  FROM ok, range(CAST(json_array_length(j, '$.results') AS BIGINT)) t(p))
+"""
+
+_TRUTHY = """
+CASE json_type(item, '$.error')
+  WHEN 'BOOLEAN' THEN json_extract(item, '$.error')::BOOLEAN
+  WHEN 'VARCHAR' THEN length(json_extract_string(item, '$.error')) > 0
+  WHEN 'ARRAY' THEN json_array_length(item, '$.error') > 0
+  WHEN 'OBJECT' THEN len(json_keys(item, '$.error')) > 0
+  WHEN 'NULL' THEN false
+  WHEN 'BIGINT' THEN json_extract(item, '$.error')::DOUBLE <> 0
+  WHEN 'UBIGINT' THEN json_extract(item, '$.error')::DOUBLE <> 0
+  WHEN 'DOUBLE' THEN json_extract(item, '$.error')::DOUBLE <> 0
+  ELSE false END
+"""
+
+
+def _text_sql(key: str) -> str:
+    return f"CASE WHEN json_type(item, '$.{key}') = 'VARCHAR' THEN json_extract_string(item, '$.{key}') END"
+
+
+EXTRACT_QUOTES_SQL = "WITH " + _ACCEPTED_ITEMS_CTE + f"""
+SELECT seq, pos, request_symbol, fetched_at,
+       coalesce(CASE WHEN json_type(item) = 'OBJECT' THEN {_TRUTHY} END, false) AS failed,
+       {_text_sql('symbol')} AS symbol,
+       CASE WHEN json_type(item, '$.regularMarketPrice') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN json_extract(item, '$.regularMarketPrice')::DOUBLE END AS price,
+       TRY_CAST({_text_sql('regularMarketTime')} AS TIMESTAMPTZ) AS time,
+       {_text_sql('shortName')} AS shortName,
+       {_text_sql('longName')} AS longName,
+       {_text_sql('logourl')} AS logourl
+FROM items
+"""
+
+UNKNOWN_PAYLOAD_KEYS_SQL = "WITH " + _ACCEPTED_ITEMS_CTE + f"""
+, objs AS (SELECT seq, item FROM items WHERE json_type(item) = 'OBJECT' AND NOT coalesce({_TRUTHY}, false)),
+keys AS (SELECT seq, unnest(json_keys(item)) AS key FROM objs)
+SELECT key, count(*) AS items, min(seq) AS first_seq FROM keys
+WHERE key NOT IN ({", ".join("'" + k + "'" for k in payloads.QUOTE_KEYS)})
+GROUP BY key
+"""
