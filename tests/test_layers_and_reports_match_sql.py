@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tickerlake.plans import analytics, layers, monitoring
+from tickerlake.plans import analytics, ingest, layers, monitoring
 
 CASES = [
     (layers.run_gold_stock, layers.GOLD_STOCK_SQL),
@@ -53,3 +53,19 @@ def test_payload_job_matches_sql_with_another_json_parser(spark, job, sql, which
 
     folder = str(data_dir() / which)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+LOAD_CASES = [
+    (ingest.run_ingest_quotes, ingest.INGEST_QUOTES_SQL),
+    (ingest.run_ingest_dividends, ingest.INGEST_DIVIDENDS_SQL),
+    (ingest.run_ingest_symbols, ingest.INGEST_SYMBOLS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_load_matches_sql_with_another_json_parser(spark, job, sql, which):
+    from tests.compare import data_dir
+
+    folder = str(data_dir() / which)
+    assert_same_rows(job(spark, folder), folder, sql)

@@ -348,3 +348,121 @@ def run_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Per run date, rows appended and the indicator table size after it."""
     staged = {name: load(spark, folder, name) for name in ("stock", "stock_quotes", "stock_dividends")}
     return incremental_counts(_responses(spark, folder), staged)
+
+
+# -- reference SQL (DuckDB, with its own JSON parser) ------------------------------------
+def _key_sql(col: str) -> str:
+    return f"upper(strip_accents(rtrim({col}, ' ')))"
+
+
+def _quote_checks_sql() -> str:
+    known = ", ".join(f"'{k}'" for k in QUOTE_KEYS)
+    checks = [
+        "json_type(item) = 'OBJECT'",
+        f"len(list_filter(json_keys(item), lambda k: NOT list_contains([{known}], k))) = 0",
+        "json_type(item, '$.symbol') = 'VARCHAR'",
+        "length(json_extract_string(item, '$.symbol')) <= 10",
+    ]
+    for c in STOCK_QUOTES.payload_columns:
+        if c.name == "symbol":
+            continue
+        t = f"coalesce(json_type(item, '$.{c.name}'), 'NULL')"
+        if c.type == "string":
+            checks.append(f"{t} IN ('VARCHAR', 'NULL')")
+            checks.append(f"coalesce(length(json_extract_string(item, '$.{c.name}')), 0) <= {c.max_length}")
+        else:
+            checks.append(f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')")
+            checks.append(f"({t} <> 'DOUBLE' OR isfinite(json_extract(item, '$.{c.name}')::DOUBLE))")
+    return "\n    AND ".join(checks)
+
+
+def _quote_values_sql() -> str:
+    out = []
+    for c in STOCK_QUOTES.payload_columns:
+        if c.type == "string":
+            out.append(f"CASE WHEN json_type(item, '$.{c.name}') = 'VARCHAR' "
+                       f"THEN json_extract_string(item, '$.{c.name}') END AS {c.name}")
+        else:
+            out.append(f"CASE WHEN json_type(item, '$.{c.name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                       f"THEN json_extract(item, '$.{c.name}')::DOUBLE END AS {c.name}")
+    return ",\n       ".join(out)
+
+
+_TRUTHY_ERROR_SQL = """coalesce(CASE json_type(item, '$.error')
+  WHEN 'BOOLEAN' THEN json_extract(item, '$.error')::BOOLEAN
+  WHEN 'VARCHAR' THEN length(json_extract_string(item, '$.error')) > 0
+  WHEN 'ARRAY' THEN json_array_length(item, '$.error') > 0
+  WHEN 'OBJECT' THEN len(json_keys(item, '$.error')) > 0
+  WHEN 'BIGINT' THEN json_extract(item, '$.error')::DOUBLE <> 0
+  WHEN 'UBIGINT' THEN json_extract(item, '$.error')::DOUBLE <> 0
+  WHEN 'DOUBLE' THEN json_extract(item, '$.error')::DOUBLE <> 0
+  ELSE false END, false)"""
+
+INGEST_QUOTES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM quote_responses),
+ok AS (
+  SELECT seq, body::JSON AS j FROM r
+  WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND coalesce(json_type(body::JSON, '$.error'), 'NULL') = 'NULL'
+    AND json_type(body::JSON, '$.results') = 'ARRAY'),
+items AS (
+  SELECT seq, CAST(p AS INTEGER) AS pos, json_extract(j, '$.results[' || p || ']') AS item
+  FROM ok, range(CAST(json_array_length(j, '$.results') AS BIGINT)) t(p)),
+valid AS (
+  SELECT seq, pos, {_quote_values_sql()}
+  FROM items
+  WHERE NOT (json_type(item) = 'OBJECT' AND {_TRUTHY_ERROR_SQL})
+    AND {_quote_checks_sql()}),
+stored AS (SELECT {_key_sql('symbol')} AS k, regularMarketTime AS t FROM stock_quotes
+           WHERE regularMarketTime IS NOT NULL),
+dated AS (
+  SELECT * FROM valid v
+  WHERE regularMarketTime IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.k = {_key_sql('v.symbol')} AND s.t = v.regularMarketTime)
+  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, regularMarketTime ORDER BY seq, pos) = 1),
+appended AS (SELECT * FROM dated UNION ALL SELECT * FROM valid WHERE regularMarketTime IS NULL)
+SELECT seq, pos, (SELECT max(id) FROM stock_quotes) + row_number() OVER (ORDER BY seq, pos) AS id,
+       * EXCLUDE (seq, pos)
+FROM appended
+"""
+
+INGEST_DIVIDENDS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM dividend_series
+           WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL),
+p AS (SELECT seq, ticker, CAST(i - 1 AS INTEGER) AS pos, paid_at[i] AS t, amounts[i] AS a
+      FROM r, range(1, least(len(paid_at), len(amounts)) + 1) q(i)),
+valid AS (
+  SELECT seq, pos, ticker AS symbol, strftime(timezone('America/Sao_Paulo', t), '%Y-%m-%d') AS paymentDate,
+         a AS amount
+  FROM p WHERE length(ticker) <= 10 AND t IS NOT NULL AND (a IS NULL OR isfinite(a))),
+stored AS (SELECT {_key_sql('symbol')} AS k, paymentDate AS d FROM stock_dividends WHERE paymentDate IS NOT NULL),
+firsts AS (
+  SELECT * FROM valid v
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.k = {_key_sql('v.symbol')} AND s.d = v.paymentDate)
+  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, paymentDate ORDER BY seq, pos) = 1)
+SELECT seq, pos, (SELECT max(id) FROM stock_dividends) + row_number() OVER (ORDER BY seq, pos) AS id,
+       symbol, paymentDate, amount
+FROM firsts
+"""
+
+INGEST_SYMBOLS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM symbol_lists),
+ok AS (
+  SELECT seq, body::JSON AS j FROM r
+  WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND coalesce(json_type(body::JSON, '$.error'), 'NULL') = 'NULL'
+    AND json_type(body::JSON, '$.stocks') = 'ARRAY'),
+elems AS (
+  SELECT seq, CAST(p AS INTEGER) AS pos, json_extract(j, '$.stocks[' || p || ']') AS e
+  FROM ok, range(CAST(json_array_length(j, '$.stocks') AS BIGINT)) t(p)),
+valid AS (
+  SELECT seq, pos, json_extract_string(e, '$') AS symbol FROM elems
+  WHERE json_type(e) = 'VARCHAR' AND NOT suffix(json_extract_string(e, '$'), 'F')
+    AND length(json_extract_string(e, '$')) <= 10),
+firsts AS (
+  SELECT * FROM valid v
+  WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE {_key_sql('s.symbol')} = {_key_sql('v.symbol')})
+  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')} ORDER BY seq, pos) = 1)
+SELECT seq, pos, (SELECT max(id) FROM stock) + row_number() OVER (ORDER BY seq, pos) AS id, symbol
+FROM firsts
+"""
