@@ -59,6 +59,12 @@ LOAD_CASES = [
     (ingest.run_ingest_quotes, ingest.INGEST_QUOTES_SQL),
     (ingest.run_ingest_dividends, ingest.INGEST_DIVIDENDS_SQL),
     (ingest.run_ingest_symbols, ingest.INGEST_SYMBOLS_SQL),
+    (ingest.run_ingest_indicators, ingest.INGEST_INDICATORS_SQL),
+    (ingest.run_quote_replay, ingest.QUOTE_REPLAY_SQL),
+    (monitoring.run_duplicate_quotes, monitoring.DUPLICATE_QUOTES_SQL),
+    (monitoring.run_late_quotes, monitoring.LATE_QUOTES_SQL),
+    (monitoring.run_listing_changes, monitoring.LISTING_CHANGES_SQL),
+    (monitoring.run_reject_summary, monitoring.REJECT_SUMMARY_SQL),
 ]
 
 

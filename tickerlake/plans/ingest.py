@@ -26,9 +26,8 @@ from tickerlake.operators.loading import first_wins, key_winners, max_value, num
 from tickerlake.plans import payloads
 from tickerlake.plans.staging import (
     INDICATOR_COLUMNS,
+    INDICATOR_FIELDS,
     STAGING_TABLES,
-    STOCK,
-    STOCK_DIVIDENDS,
     STOCK_INDICATORS,
     STOCK_QUOTES,
     TableDecl,
@@ -372,7 +371,7 @@ def _quote_checks_sql() -> str:
             checks.append(f"coalesce(length(json_extract_string(item, '$.{c.name}')), 0) <= {c.max_length}")
         else:
             checks.append(f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')")
-            checks.append(f"({t} <> 'DOUBLE' OR isfinite(json_extract(item, '$.{c.name}')::DOUBLE))")
+            checks.append(f"({t} <> 'DOUBLE' OR isfinite(TRY_CAST(json_extract(item, '$.{c.name}') AS DOUBLE)))")
     return "\n    AND ".join(checks)
 
 
@@ -398,21 +397,31 @@ _TRUTHY_ERROR_SQL = """coalesce(CASE json_type(item, '$.error')
   WHEN 'DOUBLE' THEN json_extract(item, '$.error')::DOUBLE <> 0
   ELSE false END, false)"""
 
-INGEST_QUOTES_SQL = f"""
-WITH r AS (SELECT DISTINCT ON (seq) * FROM quote_responses),
+def quote_items_cte() -> str:
+    """DuckDB CTEs ``r`` (one row per seq), ``ok`` (accepted responses),
+    ``items`` (their elements with a ``failed`` flag and a ``valid`` flag)
+    and ``valid`` (typed valid items)."""
+    return f"""
+r AS (SELECT DISTINCT ON (seq) * FROM quote_responses),
 ok AS (
-  SELECT seq, body::JSON AS j FROM r
+  SELECT seq, run_date, body::JSON AS j FROM r
   WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
     AND coalesce(json_type(body::JSON, '$.error'), 'NULL') = 'NULL'
     AND json_type(body::JSON, '$.results') = 'ARRAY'),
-items AS (
-  SELECT seq, CAST(p AS INTEGER) AS pos, json_extract(j, '$.results[' || p || ']') AS item
+raw_items AS (
+  SELECT seq, run_date, CAST(p AS INTEGER) AS pos, json_extract(j, '$.results[' || p || ']') AS item
   FROM ok, range(CAST(json_array_length(j, '$.results') AS BIGINT)) t(p)),
+items AS (
+  SELECT *, json_type(item) = 'OBJECT' AND {_TRUTHY_ERROR_SQL} AS failed,
+         coalesce({_quote_checks_sql()}, false) AS is_valid
+  FROM raw_items),
 valid AS (
-  SELECT seq, pos, {_quote_values_sql()}
-  FROM items
-  WHERE NOT (json_type(item) = 'OBJECT' AND {_TRUTHY_ERROR_SQL})
-    AND {_quote_checks_sql()}),
+  SELECT seq, pos, run_date, {_quote_values_sql()}
+  FROM items WHERE NOT failed AND is_valid)"""
+
+
+INGEST_QUOTES_SQL = f"""
+WITH {quote_items_cte()},
 stored AS (SELECT {_key_sql('symbol')} AS k, regularMarketTime AS t FROM stock_quotes
            WHERE regularMarketTime IS NOT NULL),
 dated AS (
@@ -422,10 +431,15 @@ dated AS (
   QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, regularMarketTime ORDER BY seq, pos) = 1),
 appended AS (SELECT * FROM dated UNION ALL SELECT * FROM valid WHERE regularMarketTime IS NULL)
 SELECT seq, pos, (SELECT max(id) FROM stock_quotes) + row_number() OVER (ORDER BY seq, pos) AS id,
-       * EXCLUDE (seq, pos)
+       * EXCLUDE (seq, pos, run_date)
 FROM appended
 """
 
+QUOTE_REPLAY_SQL = f"""
+WITH {quote_items_cte()}
+SELECT seq, pos, symbol FROM valid WHERE regularMarketTime IS NULL
+"""
+
 INGEST_DIVIDENDS_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (seq) * FROM dividend_series
            WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL),
@@ -466,3 +480,52 @@ firsts AS (
 SELECT seq, pos, (SELECT max(id) FROM stock) + row_number() OVER (ORDER BY seq, pos) AS id, symbol
 FROM firsts
 """
+
+
+def company_docs_cte(latest_only: bool = True) -> str:
+    """DuckDB CTEs ``cr`` (one row per seq, latest run), ``cok`` (accepted
+    documents), ``cdoc`` (those with at least one indicator) with a
+    ``doc_valid`` flag."""
+    present = " OR ".join(f"coalesce(json_type(j, '$.{src}'), 'NULL') <> 'NULL'" for src, _ in INDICATOR_FIELDS)
+    checks = ["length(ticker) <= 10"]
+    for src, dst in INDICATOR_FIELDS:
+        c = STOCK_INDICATORS.column(dst)
+        t = f"coalesce(json_type(j, '$.{src}'), 'NULL')"
+        num = f"TRY_CAST(json_extract(j, '$.{src}') AS DOUBLE)"
+        if c.type == "string":
+            checks.append(f"{t} IN ('VARCHAR', 'NULL')")
+            checks.append(f"coalesce(length(json_extract_string(j, '$.{src}')), 0) <= {c.max_length}")
+        else:
+            checks.append(f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')")
+            checks.append(f"({t} = 'NULL' OR isfinite({num}))")
+            if c.type == "int":
+                checks.append(f"({t} = 'NULL' OR ({num} = floor({num}) AND {num} BETWEEN -2147483648 AND 2147483647))")
+    where = "WHERE run_date = (SELECT max(run_date) FROM company_info)" if latest_only else ""
+    return f"""
+cr AS (SELECT DISTINCT ON (seq) * FROM company_info {where}),
+cok AS (SELECT seq, ticker, run_date, body::JSON AS j FROM cr
+        WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+cdoc AS (SELECT *, coalesce({" AND ".join(checks)}, false) AS doc_valid FROM cok WHERE {present})"""
+
+
+def _indicator_values_sql() -> str:
+    out = []
+    for src, dst in INDICATOR_FIELDS:
+        c = STOCK_INDICATORS.column(dst)
+        if c.type == "string":
+            out.append(f"CASE WHEN json_type(j, '$.{src}') = 'VARCHAR' THEN json_extract_string(j, '$.{src}') END "
+                       f"AS {dst}")
+        else:
+            cast = "INTEGER" if c.type == "int" else "DOUBLE"
+            out.append(f"CASE WHEN json_type(j, '$.{src}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                       f"THEN CAST(json_extract(j, '$.{src}')::DOUBLE AS {cast}) END AS {dst}")
+    return ",\n       ".join(out)
+
+
+INGEST_INDICATORS_SQL = f"""
+WITH {company_docs_cte()},
+firsts AS (SELECT * FROM cdoc WHERE doc_valid
+           QUALIFY row_number() OVER (PARTITION BY {_key_sql('ticker')} ORDER BY seq) = 1)
+SELECT row_number() OVER (ORDER BY seq) AS id, ticker AS symbol, {_indicator_values_sql()}
+FROM firsts
+"""

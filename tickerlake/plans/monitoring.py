@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tickerlake.functions import is_truthy, json_kind, match_key, parse_instant
 from tickerlake.operators.loading import drop_copies
 from tickerlake.plans import payloads
-from tickerlake.plans.ingest import RESPONSE_STORES, new_indicators, new_quotes, quote_key_winners
+from tickerlake.plans.ingest import (
+    RESPONSE_STORES,
+    company_docs_cte,
+    new_indicators,
+    new_quotes,
+    quote_items_cte,
+    quote_key_winners,
+)
 from tickerlake.plans.staging import INDICATOR_COLUMNS
 from tickerlake.session import load
 
@@ -272,3 +279,78 @@ SELECT key, count(*) AS items, min(seq) AS first_seq FROM keys
 WHERE key NOT IN ({", ".join("'" + k + "'" for k in payloads.QUOTE_KEYS)})
 GROUP BY key
 """
+
+_KEY = "upper(strip_accents(rtrim({0}, ' ')))"
+
+DUPLICATE_QUOTES_SQL = f"""
+WITH {quote_items_cte()},
+dated AS (SELECT seq, pos, symbol, regularMarketTime, {_KEY.format('symbol')} AS k FROM valid
+          WHERE regularMarketTime IS NOT NULL),
+first_item AS (SELECT k, regularMarketTime AS t, seq AS winner_seq, pos AS winner_pos FROM dated
+               QUALIFY row_number() OVER (PARTITION BY k, regularMarketTime ORDER BY seq, pos) = 1),
+held AS (SELECT {_KEY.format('symbol')} AS k, regularMarketTime AS t, min(id) AS winner_id FROM stock_quotes
+         WHERE regularMarketTime IS NOT NULL GROUP BY ALL)
+SELECT d.seq, d.pos, d.symbol, d.regularMarketTime,
+       CASE WHEN h.winner_id IS NULL THEN f.winner_seq END AS winner_seq,
+       CASE WHEN h.winner_id IS NULL THEN f.winner_pos END AS winner_pos,
+       h.winner_id
+FROM dated d JOIN first_item f ON f.k = d.k AND f.t = d.regularMarketTime
+LEFT JOIN held h ON h.k = d.k AND h.t = d.regularMarketTime
+WHERE h.winner_id IS NOT NULL OR d.seq <> f.winner_seq OR d.pos <> f.winner_pos
+"""
+
+LATE_QUOTES_SQL = f"""
+WITH {quote_items_cte()},
+d AS (SELECT seq, pos, symbol, TRY_CAST(regularMarketTime AS TIMESTAMPTZ) AS time, {_KEY.format('symbol')} AS k
+      FROM valid),
+w AS (SELECT *, max(time) OVER (PARTITION BY k ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                AS newest_before
+      FROM d WHERE time IS NOT NULL)
+SELECT seq, pos, symbol, time, newest_before FROM w WHERE time < newest_before
+"""
+
+_LISTING_CTE = """
+sr AS (SELECT DISTINCT ON (seq) * FROM symbol_lists),
+sok AS (SELECT seq, page, body::JSON AS j FROM sr
+        WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+          AND coalesce(json_type(body::JSON, '$.error'), 'NULL') = 'NULL'
+          AND json_type(body::JSON, '$.stocks') = 'ARRAY'),
+sel AS (SELECT seq, json_extract(j, '$.stocks[' || p || ']') AS e
+        FROM sok, range(CAST(json_array_length(j, '$.stocks') AS BIGINT)) t(p))"""
+
+LISTING_CHANGES_SQL = f"""
+WITH {_LISTING_CTE},
+el AS (SELECT DISTINCT seq, json_extract_string(e, '$') AS symbol FROM sel WHERE json_type(e) = 'VARCHAR'),
+pairs AS (SELECT page, seq, lag(seq) OVER (PARTITION BY page ORDER BY seq) AS prev_seq FROM sok),
+pp AS (SELECT * FROM pairs WHERE prev_seq IS NOT NULL),
+cur AS (SELECT pp.page, pp.seq, pp.prev_seq, el.symbol FROM pp JOIN el ON el.seq = pp.seq),
+prv AS (SELECT pp.page, pp.seq, pp.prev_seq, el.symbol FROM pp JOIN el ON el.seq = pp.prev_seq)
+SELECT page, seq, prev_seq, symbol, 'added' AS change FROM (SELECT * FROM cur EXCEPT SELECT * FROM prv)
+UNION ALL
+SELECT page, seq, prev_seq, symbol, 'removed' AS change FROM (SELECT * FROM prv EXCEPT SELECT * FROM cur)
+"""
+
+REJECT_SUMMARY_SQL = f"""
+WITH {quote_items_cte()},
+{_LISTING_CTE},
+{company_docs_cte()},
+dr AS (SELECT DISTINCT ON (seq) * FROM dividend_series),
+counts AS (
+  SELECT 'quote_responses' AS source, 'response' AS stage, count(*) AS rejects
+  FROM r WHERE seq NOT IN (SELECT seq FROM ok)
+  UNION ALL SELECT 'quote_responses', 'item', count(*) FROM items WHERE failed
+  UNION ALL SELECT 'quote_responses', 'validate', count(*) FROM items WHERE NOT failed AND NOT is_valid
+  UNION ALL SELECT 'symbol_lists', 'response', count(*) FROM sr WHERE seq NOT IN (SELECT seq FROM sok)
+  UNION ALL SELECT 'symbol_lists', 'validate', count(*) FROM sel
+    WHERE NOT coalesce(json_type(e) = 'VARCHAR' AND suffix(json_extract_string(e, '$'), 'F'), false)
+      AND NOT coalesce(json_type(e) = 'VARCHAR' AND length(json_extract_string(e, '$')) <= 10, false)
+  UNION ALL SELECT 'company_info', 'response', count(*) FROM cr WHERE seq NOT IN (SELECT seq FROM cok)
+  UNION ALL SELECT 'company_info', 'validate', count(*) FROM cdoc WHERE NOT doc_valid
+  UNION ALL SELECT 'dividend_series', 'response', count(*) FROM dr
+    WHERE error IS NOT NULL OR paid_at IS NULL OR amounts IS NULL
+  UNION ALL SELECT 'dividend_series', 'validate', count(*)
+    FROM dr, range(1, least(len(paid_at), len(amounts)) + 1) q(i)
+    WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL
+      AND (length(ticker) > 10 OR paid_at[i] IS NULL OR NOT coalesce(isfinite(amounts[i]), true)))
+SELECT source, stage, rejects FROM counts WHERE rejects > 0
+"""

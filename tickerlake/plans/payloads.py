@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions import is_truthy, json_kind, kind_of_schema, local_date_text, parse_json_text
+from tickerlake.functions import is_truthy, json_kind, local_date_text, parse_json_text
 from tickerlake.functions.text import ends_with_upper_f
 from tickerlake.operators.loading import drop_copies
 from tickerlake.operators.relational import FENCE, fence, fenced_where, spread
