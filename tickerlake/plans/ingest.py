@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tickerlake.functions import match_key
 from tickerlake.operators.asof import asof_last
-from tickerlake.operators.loading import first_wins, key_winners, max_value, number_rows
+from tickerlake.operators.loading import drop_copies, first_wins, key_winners, max_value, number_rows
 from tickerlake.plans import payloads
 from tickerlake.plans.staging import (
     INDICATOR_COLUMNS,
@@ -52,6 +52,14 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
+REJECT_KEY = ["source", "seq", "pos", "stage"]
+
+
+def _once(rejects: DataFrame) -> DataFrame:
+    """Rejects of replayed copies of a response count once."""
+    return drop_copies(rejects, REJECT_KEY)
+
+
 @dataclass
 class Step:
     """Rows a loader would write (with ``seq`` and ``pos``) and its rejects.
@@ -82,7 +90,7 @@ def new_symbols(responses: DataFrame, stock: DataFrame, order: tuple[str, ...] =
     stored = stock.select(match_key("symbol").alias("__k"))
     won = first_wins(cand, ["__k"], list(order), stored).drop("__k")
     rows = number_rows(won, list(order), "id", max_value(stock, "id"))
-    return Step(rows.select(*order, "id", "symbol", *_run_date(order)), rejects)
+    return Step(rows.select(*order, "id", "symbol", *_run_date(order)), _once(rejects))
 
 
 def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] = ("seq", "pos")) -> Step:
@@ -93,7 +101,7 @@ def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] =
     stored = quotes.select(match_key("symbol").alias("__k"), F.col("regularMarketTime").alias("__t"))
     won = first_wins(cand, ["__k", "__t"], list(order), stored).drop("__k", "__t")
     rows = number_rows(won, list(order), "id", max_value(quotes, "id"))
-    return Step(rows.select(*order, "id", *QUOTE_KEYS, *_run_date(order)), rejects, (classified,))
+    return Step(rows.select(*order, "id", *QUOTE_KEYS, *_run_date(order)), _once(rejects), (classified,))
 
 
 def quote_key_winners(responses: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,7 +121,7 @@ def new_indicators(info: DataFrame) -> Step:
     cand = good.drop("run_date").withColumn("__k", match_key("ticker"))
     won = first_wins(cand, ["__k"], ["seq"]).drop("__k")
     rows = number_rows(won, ["seq"], "id", 0)
-    return Step(rows.select("seq", "id", F.col("ticker").alias("symbol"), *INDICATOR_COLUMNS), rejects)
+    return Step(rows.select("seq", "id", F.col("ticker").alias("symbol"), *INDICATOR_COLUMNS), _once(rejects))
 
 
 def new_dividends(series: DataFrame, dividends: DataFrame, order: tuple[str, ...] = ("seq", "pos")) -> Step:
@@ -123,7 +131,7 @@ def new_dividends(series: DataFrame, dividends: DataFrame, order: tuple[str, ...
     stored = dividends.select(match_key("symbol").alias("__k"), F.col("paymentDate").alias("__d"))
     won = first_wins(cand, ["__k", "__d"], list(order), stored).drop("__k", "__d")
     rows = number_rows(won, list(order), "id", max_value(dividends, "id"))
-    return Step(rows.select(*order, "id", "symbol", "paymentDate", "amount", *_run_date(order)), rejects)
+    return Step(rows.select(*order, "id", "symbol", "paymentDate", "amount", *_run_date(order)), _once(rejects))
 
 
 # -- the staging store ------------------------------------------------------------------
@@ -529,3 +537,58 @@ firsts AS (SELECT * FROM cdoc WHERE doc_valid
 SELECT row_number() OVER (ORDER BY seq) AS id, ticker AS symbol, {_indicator_values_sql()}
 FROM firsts
 """
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql.strip()}))"
+
+
+_SYMBOL_REJECTS_SQL = """
+WITH sr AS (SELECT DISTINCT ON (seq) * FROM symbol_lists),
+sok AS (SELECT seq, body::JSON AS j FROM sr
+        WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+          AND coalesce(json_type(body::JSON, '$.error'), 'NULL') = 'NULL'
+          AND json_type(body::JSON, '$.stocks') = 'ARRAY'),
+sel AS (SELECT seq, json_extract(j, '$.stocks[' || p || ']') AS e
+        FROM sok, range(CAST(json_array_length(j, '$.stocks') AS BIGINT)) t(p))
+SELECT seq FROM sr WHERE seq NOT IN (SELECT seq FROM sok)
+UNION ALL
+SELECT seq FROM sel
+WHERE NOT coalesce(json_type(e) = 'VARCHAR' AND suffix(json_extract_string(e, '$'), 'F'), false)
+  AND NOT coalesce(json_type(e) = 'VARCHAR' AND length(json_extract_string(e, '$')) <= 10, false)
+"""
+
+_QUOTE_REJECTS_SQL = f"""
+WITH {quote_items_cte()}
+SELECT seq FROM r WHERE seq NOT IN (SELECT seq FROM ok)
+UNION ALL SELECT seq FROM items WHERE failed OR NOT is_valid
+"""
+
+_INDICATOR_REJECTS_SQL = f"""
+WITH {company_docs_cte()}
+SELECT seq FROM cr WHERE seq NOT IN (SELECT seq FROM cok)
+UNION ALL SELECT seq FROM cdoc WHERE NOT doc_valid
+"""
+
+_DIVIDEND_REJECTS_SQL = """
+WITH dr AS (SELECT DISTINCT ON (seq) * FROM dividend_series)
+SELECT seq FROM dr WHERE error IS NOT NULL OR paid_at IS NULL OR amounts IS NULL
+UNION ALL
+SELECT seq FROM dr, range(1, least(len(paid_at), len(amounts)) + 1) q(i)
+WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL
+  AND (length(ticker) > 10 OR paid_at[i] IS NULL OR NOT coalesce(isfinite(amounts[i]), true))
+"""
+
+INGEST_RUN_SQL = f"""
+SELECT 'stock' AS table_name, 'ok' AS status, {_count(_SYMBOL_REJECTS_SQL)} AS rejected,
+       {_count(INGEST_SYMBOLS_SQL)} AS written, (SELECT count(*) FROM stock) + {_count(INGEST_SYMBOLS_SQL)} AS total
+UNION ALL
+SELECT 'stock_quotes', 'ok', {_count(_QUOTE_REJECTS_SQL)}, {_count(INGEST_QUOTES_SQL)},
+       (SELECT count(*) FROM stock_quotes) + {_count(INGEST_QUOTES_SQL)}
+UNION ALL
+SELECT 'stock_indicators', 'ok', {_count(_INDICATOR_REJECTS_SQL)}, {_count(INGEST_INDICATORS_SQL)},
+       {_count(INGEST_INDICATORS_SQL)}
+UNION ALL
+SELECT 'stock_dividends', 'ok', {_count(_DIVIDEND_REJECTS_SQL)}, {_count(INGEST_DIVIDENDS_SQL)},
+       (SELECT count(*) FROM stock_dividends) + {_count(INGEST_DIVIDENDS_SQL)}
+"""

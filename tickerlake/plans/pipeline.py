@@ -266,3 +266,56 @@ CLEAN_TABLES_SQL = """
 SELECT symbol, longName, shortName, currency, marketCap, regularMarketPrice, regularMarketVolume, regularMarketTime
 FROM stock_quotes
 """
+
+
+def _rows(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql.strip()}))"
+
+
+# Reference SQL (DuckDB): rows each layer table holds after a clean build.
+MEDALLION_RUN_SQL = f"""
+SELECT * FROM (VALUES
+  ('bronze', 'stock', 'ok', (SELECT count(*) FROM stock)),
+  ('bronze', 'stock_quotes', 'ok', (SELECT count(*) FROM stock_quotes)),
+  ('bronze', 'stock_indicators', 'ok', (SELECT count(*) FROM stock_indicators)),
+  ('bronze', 'stock_dividends', 'ok', (SELECT count(*) FROM stock_dividends)),
+  ('silver', 'stocks_quotes', 'ok', {_rows(layers.SILVER_QUOTES_SQL)}),
+  ('silver', 'stock_indicators', 'ok', (SELECT count(*) FROM stock_indicators)),
+  ('silver', 'stock_dividends', 'ok', (SELECT count(*) FROM stock_dividends)),
+  ('gold', 'stock', 'ok', {_rows(layers.GOLD_STOCK_SQL)}),
+  ('gold', 'stock_quotes', 'ok', (SELECT count(*) FROM stock_quotes)),
+  ('gold', 'stock_indicators', 'ok', (SELECT count(*) FROM stock_indicators)),
+  ('gold', 'stock_dividends', 'ok', (SELECT count(*) FROM stock_dividends))
+) t(layer, table_name, status, row_count)
+"""
+
+BRONZE_LOAD_SQL = """
+SELECT table_name, status, row_count FROM (VALUES
+  ('stock', 'ok', (SELECT count(*) FROM stock)),
+  ('stock_quotes', 'ok', (SELECT count(*) FROM stock_quotes)),
+  ('stock_indicators', 'ok', (SELECT count(*) FROM stock_indicators)),
+  ('stock_dividends', 'ok', (SELECT count(*) FROM stock_dividends))
+) t(table_name, status, row_count)
+"""
+
+LAYER_RECONCILE_SQL = f"""
+SELECT * FROM (VALUES
+  ('stock', (SELECT count(*) FROM stock), (SELECT count(*) FROM stock), CAST(NULL AS BIGINT),
+   {_rows(layers.GOLD_STOCK_SQL)}, true),
+  ('stock_quotes', (SELECT count(*) FROM stock_quotes), (SELECT count(*) FROM stock_quotes),
+   {_rows(layers.SILVER_QUOTES_SQL)}, (SELECT count(*) FROM stock_quotes), true),
+  ('stock_indicators', (SELECT count(*) FROM stock_indicators), (SELECT count(*) FROM stock_indicators),
+   (SELECT count(*) FROM stock_indicators), (SELECT count(*) FROM stock_indicators), true),
+  ('stock_dividends', (SELECT count(*) FROM stock_dividends), (SELECT count(*) FROM stock_dividends),
+   (SELECT count(*) FROM stock_dividends), (SELECT count(*) FROM stock_dividends), true)
+) t(table_name, staged, bronze, silver, gold, keys_equal)
+"""
+
+EXPORT_LANDING_SQL = """
+SELECT * FROM (VALUES
+  ('stock', (SELECT count(*) FROM stock), true),
+  ('stock_quotes', (SELECT count(*) FROM stock_quotes), true),
+  ('stock_indicators', (SELECT count(*) FROM stock_indicators), true),
+  ('stock_dividends', (SELECT count(*) FROM stock_dividends), true)
+) t(table_name, row_count, same)
+"""
