@@ -65,6 +65,9 @@ LOAD_CASES = [
     (monitoring.run_late_quotes, monitoring.LATE_QUOTES_SQL),
     (monitoring.run_listing_changes, monitoring.LISTING_CHANGES_SQL),
     (monitoring.run_reject_summary, monitoring.REJECT_SUMMARY_SQL),
+    (monitoring.run_run_report, monitoring.RUN_REPORT_SQL),
+    (monitoring.run_indicator_drift, monitoring.INDICATOR_DRIFT_SQL),
+    (ingest.run_incremental_runs, ingest.INCREMENTAL_RUNS_SQL),
 ]
 
 

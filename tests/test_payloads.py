@@ -122,3 +122,19 @@ def test_dividend_series_pairs_to_the_shorter_array(spark):
     assert got == [(1, 0, "2024-02-29", 0.5), (1, 1, "2024-06-01", 0.25)]
     rej = {(r.seq, r.stage, r.reason) for r in payloads.dividend_payments(df)[1].collect()}
     assert rej == {(3, "validate", "amount is not finite"), (4, "response", "transport error")}
+
+
+def test_employee_counts_must_be_32_bit_integers(spark):
+    # Made-up company documents.
+    docs = ['{"fullTimeEmployees": 3500000000}', '{"fullTimeEmployees": 12.5}', '{"fullTimeEmployees": 120}',
+            '{"fullTimeEmployees": 120.0}', '{"dividendYield": "Infinity"}', '{"dividendYield": 0}', '{"city": "x"}']
+    rows = [(i + 1, "AAAA3.SA", DAY, AT, d, None) for i, d in enumerate(docs)]
+    df = spark.createDataFrame(rows, "seq long, ticker string, run_date date, fetched_at timestamp, body string, "
+                                     "error string")
+    good, bad = payloads.indicator_documents(df)
+    assert sorted(r.seq for r in good.collect()) == [3, 4, 6]
+    assert {r.seq: r.reason for r in bad.collect()} == {
+        1: "fullTimeEmployees is not a 32-bit integer",
+        2: "fullTimeEmployees is not a 32-bit integer",
+        5: "dividendYield is not a number",
+    }

@@ -428,16 +428,22 @@ valid AS (
   FROM items WHERE NOT failed AND is_valid)"""
 
 
-INGEST_QUOTES_SQL = f"""
-WITH {quote_items_cte()},
+def quote_appended_cte(order: str = "seq, pos") -> str:
+    """``quote_items_cte`` plus ``appended``: valid items a first-wins load
+    in ``order`` appends (with their run date)."""
+    return f"""{quote_items_cte()},
 stored AS (SELECT {_key_sql('symbol')} AS k, regularMarketTime AS t FROM stock_quotes
            WHERE regularMarketTime IS NOT NULL),
 dated AS (
   SELECT * FROM valid v
   WHERE regularMarketTime IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.k = {_key_sql('v.symbol')} AND s.t = v.regularMarketTime)
-  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, regularMarketTime ORDER BY seq, pos) = 1),
-appended AS (SELECT * FROM dated UNION ALL SELECT * FROM valid WHERE regularMarketTime IS NULL)
+  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, regularMarketTime ORDER BY {order}) = 1),
+appended AS (SELECT * FROM dated UNION ALL SELECT * FROM valid WHERE regularMarketTime IS NULL)"""
+
+
+INGEST_QUOTES_SQL = f"""
+WITH {quote_appended_cte()}
 SELECT seq, pos, (SELECT max(id) FROM stock_quotes) + row_number() OVER (ORDER BY seq, pos) AS id,
        * EXCLUDE (seq, pos, run_date)
 FROM appended
@@ -592,3 +598,44 @@ UNION ALL
 SELECT 'stock_dividends', 'ok', {_count(_DIVIDEND_REJECTS_SQL)}, {_count(INGEST_DIVIDENDS_SQL)},
        (SELECT count(*) FROM stock_dividends) + {_count(INGEST_DIVIDENDS_SQL)}
 """
+
+
+INCREMENTAL_RUNS_SQL = f"""
+WITH {quote_appended_cte("run_date, seq, pos")},
+sr AS (SELECT DISTINCT ON (seq) * FROM symbol_lists),
+sok AS (SELECT seq, run_date, body::JSON AS j FROM sr
+        WHERE error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+          AND coalesce(json_type(body::JSON, '$.error'), 'NULL') = 'NULL'
+          AND json_type(body::JSON, '$.stocks') = 'ARRAY'),
+sel AS (SELECT seq, run_date, CAST(p AS INTEGER) AS pos, json_extract(j, '$.stocks[' || p || ']') AS e
+        FROM sok, range(CAST(json_array_length(j, '$.stocks') AS BIGINT)) t(p)),
+svalid AS (SELECT seq, run_date, pos, json_extract_string(e, '$') AS symbol FROM sel
+           WHERE json_type(e) = 'VARCHAR' AND NOT suffix(json_extract_string(e, '$'), 'F')
+             AND length(json_extract_string(e, '$')) <= 10),
+sfirst AS (SELECT * FROM svalid v
+           WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE {_key_sql('s.symbol')} = {_key_sql('v.symbol')})
+           QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')} ORDER BY run_date, seq, pos) = 1),
+dr AS (SELECT DISTINCT ON (seq) * FROM dividend_series
+       WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL),
+dp AS (SELECT seq, run_date, ticker, CAST(i - 1 AS INTEGER) AS pos, paid_at[i] AS t, amounts[i] AS a
+       FROM dr, range(1, least(len(paid_at), len(amounts)) + 1) q(i)),
+dvalid AS (SELECT seq, run_date, pos, ticker AS symbol,
+                  strftime(timezone('America/Sao_Paulo', t), '%Y-%m-%d') AS paymentDate
+           FROM dp WHERE length(ticker) <= 10 AND t IS NOT NULL AND (a IS NULL OR isfinite(a))),
+dfirst AS (SELECT * FROM dvalid v
+           WHERE NOT EXISTS (SELECT 1 FROM stock_dividends s WHERE s.paymentDate IS NOT NULL
+                             AND {_key_sql('s.symbol')} = {_key_sql('v.symbol')} AND s.paymentDate = v.paymentDate)
+           QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, paymentDate ORDER BY run_date, seq, pos) = 1),
+{company_docs_cte(latest_only=False)},
+refresh AS (SELECT d.run_date, count(DISTINCT {_key_sql('c.ticker')}) AS n
+            FROM (SELECT DISTINCT run_date FROM company_info) d
+            LEFT JOIN cdoc c ON c.run_date = d.run_date AND c.doc_valid GROUP BY d.run_date),
+dates AS (SELECT run_date FROM symbol_lists UNION SELECT run_date FROM quote_responses
+          UNION SELECT run_date FROM company_info UNION SELECT run_date FROM dividend_series),
+s AS (SELECT run_date, count(*) AS n FROM sfirst GROUP BY run_date),
+q AS (SELECT run_date, count(*) AS n FROM appended GROUP BY run_date),
+v AS (SELECT run_date, count(*) AS n FROM dfirst GROUP BY run_date)
+SELECT d.run_date, coalesce(s.n, 0) AS symbols, coalesce(q.n, 0) AS quotes, coalesce(v.n, 0) AS dividends,
+       (SELECT f.n FROM refresh f WHERE f.run_date <= d.run_date ORDER BY f.run_date DESC LIMIT 1) AS indicators
+FROM dates d LEFT JOIN s USING (run_date) LEFT JOIN q USING (run_date) LEFT JOIN v USING (run_date)
+"""

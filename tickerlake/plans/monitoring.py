@@ -18,10 +18,11 @@ from tickerlake.plans.ingest import (
     company_docs_cte,
     new_indicators,
     new_quotes,
+    quote_appended_cte,
     quote_items_cte,
     quote_key_winners,
 )
-from tickerlake.plans.staging import INDICATOR_COLUMNS
+from tickerlake.plans.staging import INDICATOR_COLUMNS, INDICATOR_FIELDS
 from tickerlake.session import load
 
 # Width, in seq units, of the arrival buckets used for running maxima.
@@ -354,3 +355,43 @@ counts AS (
       AND (length(ticker) > 10 OR paid_at[i] IS NULL OR NOT coalesce(isfinite(amounts[i]), true)))
 SELECT source, stage, rejects FROM counts WHERE rejects > 0
 """
+
+RUN_REPORT_SQL = f"""
+WITH {quote_appended_cte()},
+per AS (SELECT run_date, count(*) AS responses FROM r GROUP BY run_date),
+bad AS (SELECT run_date, count(*) AS failed_responses FROM r WHERE seq NOT IN (SELECT seq FROM ok) GROUP BY run_date),
+it AS (SELECT run_date, count(*) AS items, count(*) FILTER (WHERE failed) AS failed_items,
+              count(*) FILTER (WHERE NOT failed AND NOT is_valid) AS invalid_items
+       FROM items GROUP BY run_date),
+app AS (SELECT run_date, count(*) AS appended FROM appended GROUP BY run_date)
+SELECT per.run_date, per.responses, coalesce(bad.failed_responses, 0) AS failed_responses,
+       coalesce(it.items, 0) AS items, coalesce(it.failed_items, 0) AS failed_items,
+       coalesce(it.invalid_items, 0) AS invalid_items, coalesce(app.appended, 0) AS appended
+FROM per LEFT JOIN bad USING (run_date) LEFT JOIN it USING (run_date) LEFT JOIN app USING (run_date)
+"""
+
+
+def _drift_sql() -> str:
+    from tickerlake.plans.ingest import _indicator_values_sql
+
+    fields = [dst for _, dst in INDICATOR_FIELDS]
+    diffs = ", ".join(f"CASE WHEN a.{f} IS DISTINCT FROM b.{f} THEN '{f}' END" for f in fields)
+    per_run = f"""
+SELECT run_date, ticker, {_KEY.format('ticker')} AS k, {_indicator_values_sql()}
+FROM cdoc WHERE doc_valid
+QUALIFY row_number() OVER (PARTITION BY run_date, {_KEY.format('ticker')} ORDER BY seq) = 1"""
+    return f"""
+WITH {company_docs_cte(latest_only=False)},
+runs AS (SELECT DISTINCT run_date FROM company_info ORDER BY run_date DESC LIMIT 2),
+latest AS (SELECT max(run_date) AS d FROM runs),
+previous AS (SELECT min(run_date) AS d FROM runs),
+ind AS ({per_run}),
+a AS (SELECT * FROM ind WHERE run_date = (SELECT d FROM latest)),
+b AS (SELECT * FROM ind WHERE run_date = (SELECT d FROM previous) AND (SELECT count(*) FROM runs) = 2),
+changed AS (SELECT a.ticker, a.run_date, unnest(list_filter([{diffs}], lambda x: x IS NOT NULL)) AS field
+            FROM a JOIN b ON a.k = b.k)
+SELECT ticker, field, run_date FROM changed
+"""
+
+
+INDICATOR_DRIFT_SQL = _drift_sql()

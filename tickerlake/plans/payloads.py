@@ -118,6 +118,9 @@ def plausible(obj: Column, spec: Sequence[tuple[str, str, str, int | None]]) ->
     for key, _, type_name, max_length in spec:
         if type_name == "string" and max_length is not None:
             ok = ok & F.coalesce(F.length(F.try_variant_get(obj, f"$.{key}", "string")) <= max_length, F.lit(True))
+        elif type_name == "int":
+            d = F.try_variant_get(obj, f"$.{key}", "double")
+            ok = ok & F.coalesce((d == F.floor(d)) & d.between(INT_MIN, INT_MAX), F.lit(True))
     return ok
 
 
