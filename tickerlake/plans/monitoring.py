@@ -331,10 +331,13 @@ UNION ALL
 SELECT page, seq, prev_seq, symbol, 'removed' AS change FROM (SELECT * FROM prv EXCEPT SELECT * FROM cur)
 """
 
-REJECT_SUMMARY_SQL = f"""
+def reject_summary_sql(latest_info_only: bool = True) -> str:
+    """Reject counts per store and stage; company documents of the latest
+    refresh run only, or of every run."""
+    return f"""
 WITH {quote_items_cte()},
 {_LISTING_CTE},
-{company_docs_cte()},
+{company_docs_cte(latest_only=latest_info_only)},
 dr AS (SELECT DISTINCT ON (seq) * FROM dividend_series),
 counts AS (
   SELECT 'quote_responses' AS source, 'response' AS stage, count(*) AS rejects
@@ -356,6 +359,9 @@ counts AS (
 SELECT source, stage, rejects FROM counts WHERE rejects > 0
 """
 
+
+REJECT_SUMMARY_SQL = reject_summary_sql()
+
 RUN_REPORT_SQL = f"""
 WITH {quote_appended_cte()},
 per AS (SELECT run_date, count(*) AS responses FROM r GROUP BY run_date),

@@ -252,6 +252,14 @@ GROUP BY s.symbol
 """
 
 
+# The same computation in DuckDB SQL, as a reference for the job's result.
+QUOTES_PER_SYMBOL_REFERENCE_SQL = """
+SELECT s.symbol, count(q.id) AS quotes, max(TRY_CAST(q.regularMarketTime AS TIMESTAMPTZ)) AS last_time
+FROM stock s LEFT JOIN stock_quotes q ON q.symbol = s.symbol
+GROUP BY s.symbol
+"""
+
+
 def run_sql_transform(spark: SparkSession, folder: str) -> DataFrame:
     target = LakeTable(spark, new_workspace(spark, "sql_transform") + "/gold/quotes_per_symbol")
     return sql_transform(spark, QUOTES_PER_SYMBOL_SQL, _staging(spark, folder), target)
