@@ -28,6 +28,7 @@ CASES = [
     (analytics.run_order_by, analytics.ORDER_BY_SQL),
     (analytics.run_batch_keys, analytics.BATCH_KEYS_SQL),
     (analytics.run_filter_expr, analytics.FILTER_EXPR_SQL),
+    (analytics.run_request_url, analytics.REQUEST_URL_SQL),
 ]
 
 

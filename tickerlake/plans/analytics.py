@@ -407,3 +407,7 @@ FILTER_EXPR_SQL = """
 SELECT id, symbol, regularMarketChangePercent, regularMarketTime FROM stock_quotes
 WHERE regularMarketChangePercent <= -5
 """
+
+REQUEST_URL_SQL = f"""
+SELECT id, symbol, '{QUOTE_ENDPOINT}' || url_encode(symbol) AS url FROM stock
+"""
