@@ -67,64 +67,75 @@ def _response_checks(df: DataFrame, array_key: str | None, check_error_key: bool
     return fence(out.withColumn("__reason", _first_reason(checks)))
 
 
-def field_problems(obj: Column, spec: Sequence[tuple[str, str, str, int | None]]) -> list[Column]:
+def _kind_sql(v: str) -> str:
+    """SQL text of ``json_kind``: the JSON type of VARIANT expression ``v``."""
+    s = f"schema_of_variant({v})"
+    names = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
+    return f"(CASE WHEN {s} IS NULL THEN NULL ELSE coalesce(try_element_at({names}, substring_index({s}, '<', 1)), 'number') END)"
+
+
+def _field_problem_sql(obj: str, key: str, label: str, type_name: str, max_length: int | None) -> str:
+    v = f"variant_get({obj}, '$.{key}', 'variant')"
+    kind = _kind_sql(v)
+    if type_name == "string":
+        whens = [f"WHEN {kind} IS NOT NULL AND {kind} NOT IN ('string', 'null') THEN '{label} is not text'"]
+        if max_length is not None:
+            whens.append(f"WHEN {kind} = 'string' AND length(try_variant_get({v}, '$', 'string')) > {max_length} "
+                         f"THEN '{label} longer than {max_length}'")
+    else:
+        num = f"try_variant_get({v}, '$', 'double')"
+        whens = [
+            f"WHEN {kind} IS NOT NULL AND {kind} NOT IN ('number', 'null') THEN '{label} is not a number'",
+            f"WHEN {kind} = 'number' AND (isnan({num}) OR abs({num}) = CAST('Infinity' AS DOUBLE)) "
+            f"THEN '{label} is not finite'",
+        ]
+        if type_name == "int":
+            whens.append(f"WHEN {kind} = 'number' AND ({num} != floor({num}) OR {num} < {INT_MIN} OR {num} > {INT_MAX}) "
+                         f"THEN '{label} is not a 32-bit integer'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+def field_problems(obj: str, spec: Sequence[tuple[str, str, str, int | None]]) -> list[Column]:
     """One column per declared field of a JSON object: its problem, or NULL.
 
-    ``obj`` is the object as VARIANT (fields are found by path); ``spec`` lists
-    (json key, label, type, max length) with type ``string``, ``double`` or
-    ``int``. Absent keys and JSON nulls are fine. Keeping one column per
-    field keeps each generated method small.
+    ``obj`` names the VARIANT column holding the object (fields are found by
+    path); ``spec`` lists (json key, label, type, max length) with type
+    ``string``, ``double`` or ``int``. Absent keys and JSON nulls are fine.
+    Each column is one SQL expression, so building the plan takes one call
+    per field. Keeping one column per field keeps each generated method
+    small.
     """
-    out = []
-    for key, label, type_name, max_length in spec:
-        v = _field(obj, key)
-        kind = json_kind(v)
-        checks: list[tuple[Column, str]] = []
-        if type_name == "string":
-            checks.append((kind.isNotNull() & ~kind.isin("string", "null"), f"{label} is not text"))
-            if max_length is not None:
-                text = F.try_variant_get(v, "$", "string")
-                checks.append(((kind == "string") & (F.length(text) > max_length),
-                               f"{label} longer than {max_length}"))
-        else:
-            num = F.try_variant_get(v, "$", "double")
-            checks.append((kind.isNotNull() & ~kind.isin("number", "null"), f"{label} is not a number"))
-            checks.append(((kind == "number") & (F.isnan(num) | (F.abs(num) == float("inf"))),
-                           f"{label} is not finite"))
-            if type_name == "int":
-                checks.append(((kind == "number") & ((num != F.floor(num)) | (num < INT_MIN) | (num > INT_MAX)),
-                               f"{label} is not a 32-bit integer"))
-        out.append(_first_reason(checks))
-    return out
-
-
-def plausible(obj: Column, spec: Sequence[tuple[str, str, str, int | None]]) -> Column:
+    return [F.expr(_field_problem_sql(obj, *field)) for field in spec]
+
+
+def plausible(obj: str, spec: Sequence[tuple[str, str, str, int | None]]) -> Column:
     """A cheap test that every declared field of ``obj`` is absent, null or
     of its declared JSON type and length, with no non-finite number.
 
     One ``schema_of_variant`` of the whole object is normalised (numeric
     types read ``NUMBER``) and searched with one pattern for any declared
-    field of another type; text lengths are compared directly. Objects that
-    pass need no per-field checks; the others get exact reasons."""
-    schema = F.regexp_replace(F.schema_of_variant(obj), r"DECIMAL\(\d+,\d+\)|BIGINT", "NUMBER")
+    field of another type; text lengths and integer ranges are compared
+    directly. Objects that pass need no per-field checks; the others get
+    exact reasons."""
+    schema = f"regexp_replace(schema_of_variant({obj}), 'DECIMAL[(][0-9]+,[0-9]+[)]|BIGINT', 'NUMBER')"
     numbers = "|".join(k for k, _, t, _ in spec if t != "string")
     texts = "|".join(k for k, _, t, _ in spec if t == "string")
     wrong = []
     if numbers:
-        wrong.append(rf"(?:<|, )(?:{numbers}): (?!NUMBER[,>]|VOID[,>])")
+        wrong.append(f"(?:<|, )(?:{numbers}): (?!NUMBER[,>]|VOID[,>])")
     if texts:
-        wrong.append(rf"(?:<|, )(?:{texts}): (?!STRING[,>]|VOID[,>])")
-    ok = ~schema.rlike("|".join(wrong)) if wrong else F.lit(True)
+        wrong.append(f"(?:<|, )(?:{texts}): (?!STRING[,>]|VOID[,>])")
+    terms = [f"NOT ({schema} RLIKE '{'|'.join(wrong)}')"] if wrong else ["true"]
     for key, _, type_name, max_length in spec:
         if type_name == "string" and max_length is not None:
-            ok = ok & F.coalesce(F.length(F.try_variant_get(obj, f"$.{key}", "string")) <= max_length, F.lit(True))
+            terms.append(f"coalesce(length(try_variant_get({obj}, '$.{key}', 'string')) <= {max_length}, true)")
         elif type_name == "int":
-            d = F.try_variant_get(obj, f"$.{key}", "double")
-            ok = ok & F.coalesce((d == F.floor(d)) & d.between(INT_MIN, INT_MAX), F.lit(True))
-    return ok
+            d = f"try_variant_get({obj}, '$.{key}', 'double')"
+            terms.append(f"coalesce({d} = floor({d}) AND {d} BETWEEN {INT_MIN} AND {INT_MAX}, true)")
+    return F.expr(" AND ".join(terms))
 
 
-def _with_problems(df: DataFrame, early: Sequence[tuple[Column, str | Column]], obj: Column,
+def _with_problems(df: DataFrame, early: Sequence[tuple[Column, str | Column]], obj: str,
                    spec: Sequence[tuple[str, str, str, int | None]], extra: Sequence[Column] = ()) -> DataFrame:
     """Adds ``__invalid``: the first of the ``early`` checks that holds, else
     the first field problem. Field problems are computed as separate columns
@@ -242,7 +253,7 @@ def classify_quote_items(items: DataFrame) -> DataFrame:
         (F.length(F.try_variant_get(sym, "$", "string")) > max_sym, f"symbol longer than {max_sym}"),
     ]
     typed = [_typed(_field(item, c.name), c.type).alias(c.name) for c in STOCK_QUOTES.payload_columns]
-    out = _with_problems(df, early, item, spec, typed)
+    out = _with_problems(df, early, "__item", spec, typed)
     return out.select(
         *[c for c in out.columns if c not in ("__m", "__invalid")],
         F.when(F.col("__failed"), F.lit("item")).when(F.col("__invalid").isNotNull(), F.lit("validate"))
@@ -298,7 +309,7 @@ def indicator_documents(info: DataFrame) -> tuple[DataFrame, DataFrame]:
         v = _field(doc, src)
         values.append(_typed(v, STOCK_INDICATORS.column(dst).type).alias(dst))
         values.append((v.isNotNull() & ~F.is_variant_null(v)).alias("__has_" + dst))
-    docs = _with_problems(ok.select("seq", "ticker", "run_date", "__v"), early, doc, spec, values)
+    docs = _with_problems(ok.select("seq", "ticker", "run_date", "__v"), early, "__v", spec, values)
     docs = docs.withColumnRenamed("__invalid", "__reason").drop("__v")
     present = F.lit(False)
     for _, dst in INDICATOR_FIELDS:

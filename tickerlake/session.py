@@ -2,9 +2,10 @@
 
 The library never invents a machine-local folder. Lineage cuts and job
 workspaces live under the shared checkpoint directory the cluster names in
-``spark.checkpoint.dir`` (or one already set on the SparkContext). A lake
-root for written tables may be given as ``tickerlake.lake.root``; it
-defaults to a folder under the checkpoint directory.
+``spark.checkpoint.dir`` (or one already set on the SparkContext); when
+neither is set, under the session's warehouse directory. A lake root for
+written tables may be given as ``tickerlake.lake.root``; it defaults to a
+folder under the checkpoint directory.
 """
 
 from __future__ import annotations
