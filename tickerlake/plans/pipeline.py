@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,53 +79,81 @@ def _staging_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     return ";".join(f"{f}={fs.stamp(spark, f)}" for f in files)
 
 
+def _build_one(lake: Lakehouse, staging: dict[str, DataFrame], t: LayerTable) -> tuple[str, int | None]:
+    """Build one layer table (or keep it when its inputs did not change)."""
+    spark = lake.spark
+    key = f"{t.layer}/{t.name}"
+    try:
+        inputs, stamps = [], []
+        for d in t.inputs:
+            layer, name = d.split("/")
+            if layer == "staging":
+                df = staging[name]
+                stamps.append(_staging_fingerprint(spark, df))
+            else:
+                dep = lake.table(layer, name)
+                df = dep.read()
+                stamps.append(f"{d}@{dep.current()['version']}")
+            inputs.append(df)
+        fingerprint = hashlib.sha256("|".join(stamps).encode()).hexdigest()
+        target = lake.table(t.layer, t.name)
+        cur = target.current()
+        if cur is not None and cur.get("meta", {}).get("inputs") == fingerprint:
+            rows = int(cur["rows"])
+        else:
+            rows = int(target.replace(t.build(*inputs), meta={"inputs": fingerprint})["rows"])
+        if t.catalog:
+            publish(spark, target, t.catalog, f"{lake.root}/catalog")
+        return "ok", rows
+    except Exception:
+        log.exception("building %s failed; its dependants are skipped", key)
+        return "failed", None
+
+
 def medallion_run(
     lake: Lakehouse,
     staging: dict[str, DataFrame],
     tables: tuple[str, ...] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Build the layer tables (all, or those named ``layer/table``) and
-    return the report: layer, table_name, status, row_count."""
-    spark = lake.spark
-    status: dict[str, str] = {}
-    report = []
-    for t in LAYER_TABLES:
-        key = f"{t.layer}/{t.name}"
-        if tables is not None and key not in tables:
-            continue
-        deps = [d for d in t.inputs if not d.startswith("staging/")]
-        if any(status.get(d, "ok" if lake.table(*d.split("/")).exists() else "missing") != "ok" for d in deps):
-            status[key] = "skipped"
-            report.append((t.layer, t.name, "skipped", None))
-            continue
-        try:
-            inputs, stamps = [], []
-            for d in t.inputs:
-                layer, name = d.split("/")
-                if layer == "staging":
-                    df = staging[name]
-                    stamps.append(_staging_fingerprint(spark, df))
+    return the report: layer, table_name, status, row_count.
+
+    Tables whose inputs are ready are built concurrently (up to
+    ``parallelism`` Spark jobs at a time), wave by wave along the
+    dependencies; a table whose input failed or was skipped is skipped."""
+    wanted = [t for t in LAYER_TABLES if tables is None or f"{t.layer}/{t.name}" in tables]
+    status: dict[str, tuple[str, int | None]] = {}
+    pending = list(wanted)
+
+    def dep_state(d: str) -> str:
+        if d in status:
+            return status[d][0]
+        if any(f"{t.layer}/{t.name}" == d for t in pending):
+            return "pending"
+        return "ok" if lake.table(*d.split("/")).exists() else "missing"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        while pending:
+            wave, blocked = [], []
+            for t in pending:
+                deps = [dep_state(d) for d in t.inputs if not d.startswith("staging/")]
+                if any(s in ("failed", "skipped", "missing") for s in deps):
+                    status[f"{t.layer}/{t.name}"] = ("skipped", None)
+                elif any(s == "pending" for s in deps):
+                    blocked.append(t)
                 else:
-                    dep = lake.table(layer, name)
-                    df = dep.read()
-                    stamps.append(f"{d}@{dep.current()['version']}")
-                inputs.append(df)
-            fingerprint = hashlib.sha256("|".join(stamps).encode()).hexdigest()
-            target = lake.table(t.layer, t.name)
-            cur = target.current()
-            if cur is not None and cur.get("meta", {}).get("inputs") == fingerprint:
-                rows = int(cur["rows"])
-            else:
-                rows = int(target.replace(t.build(*inputs), meta={"inputs": fingerprint})["rows"])
-            if t.catalog:
-                publish(spark, target, t.catalog, f"{lake.root}/catalog")
-            status[key] = "ok"
-            report.append((t.layer, t.name, "ok", rows))
-        except Exception:
-            log.exception("building %s failed; its dependants are skipped", key)
-            status[key] = "failed"
-            report.append((t.layer, t.name, "failed", None))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+                    wave.append(t)
+            if not wave and blocked == pending:
+                break
+            futures = {f"{t.layer}/{t.name}": pool.submit(_build_one, lake, staging, t) for t in wave}
+            for key, fut in futures.items():
+                status[key] = fut.result()
+            pending = blocked
+    for t in pending:
+        status[f"{t.layer}/{t.name}"] = ("skipped", None)
+    report = [(t.layer, t.name, *status[f"{t.layer}/{t.name}"]) for t in wanted]
+    return lake.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def bronze_load(lake: Lakehouse, staging: dict[str, DataFrame]) -> DataFrame:
