@@ -88,12 +88,33 @@ def first_wins(
     ``order``) has the same key. Rows with a NULL key part never collide and
     are all accepted; exact copies (equal ``order``) count once. Returns
     the accepted candidates with their original columns.
+
+    One aggregation does all of it: rows with a NULL key part are grouped
+    by their own ``order`` values instead, so they only meet their copies.
     """
     payload = [c for c in candidates.columns if c not in keys and c not in order]
-    winners = key_winners(candidates, keys, order, stored, payload=payload).where(~F.col("stored"))
-    keyed = winners.select(*candidates.columns)
-    unkeyed = drop_copies(candidates.where(~_all_not_null(keys)), order)
-    return keyed.unionByName(unkeyed)
+    own = F.when(~_all_not_null(keys), F.struct(*[F.col(o) for o in order]))
+    fields = (
+        [F.lit(1).alias(_RANK)]
+        + [F.col(o).alias(o) for o in order]
+        + [F.col(p).alias(p) for p in payload]
+    )
+    rows = candidates.select(*keys, own.alias("__own"), F.struct(*fields).alias("__w"))
+    if stored is not None:
+        template = {f.name: f.dataType for f in candidates.schema.fields}
+        sfields = (
+            [F.lit(0).alias(_RANK)]
+            + [F.lit(None).cast(template[o]).alias(o) for o in order]
+            + [F.lit(None).cast(template[p]).alias(p) for p in payload]
+        )
+        own_type = rows.schema["__own"].dataType
+        srows = stored.where(_all_not_null(keys)).select(
+            *keys, F.lit(None).cast(own_type).alias("__own"), F.struct(*sfields).alias("__w"))
+        rows = rows.unionByName(srows)
+    best = rows.groupBy(*keys, "__own").agg(F.min("__w").alias("__w")).where(F.col("__w." + _RANK) == 1)
+    return best.select(
+        *[(F.col("__w." + c) if c not in keys else F.col(c)).alias(c) for c in candidates.columns]
+    )
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
