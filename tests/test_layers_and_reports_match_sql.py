@@ -29,6 +29,7 @@ CASES = [
     (analytics.run_batch_keys, analytics.BATCH_KEYS_SQL),
     (analytics.run_filter_expr, analytics.FILTER_EXPR_SQL),
     (analytics.run_request_url, analytics.REQUEST_URL_SQL),
+    (analytics.run_stale_symbols, analytics.STALE_SYMBOLS_SQL),
 ]
 
 

@@ -150,6 +150,28 @@ def symbols_without_quotes(stock: DataFrame, quotes: DataFrame) -> DataFrame:
     return flagged.select("id", "symbol", F.coalesce("__v", F.lit(False)).alias("variant"))
 
 
+def stale_symbols(stock: DataFrame, quotes: DataFrame, lag: int = 5) -> DataFrame:
+    """Staged symbols whose latest quote is ``lag`` or more trading dates
+    behind the latest trading date of all quotes, or that have no dated
+    quote at all: symbols the extraction stopped refreshing.
+
+    Trading dates are the local dates on which any quote exists. Per-symbol
+    latest dates come from an aggregation; dates are ranked on a table with
+    one row per trading date (bounded by the calendar), so no symbol-by-date
+    product is formed."""
+    q = quotes.select("symbol", local_date(parse_instant("regularMarketTime")).alias("d")).where(
+        F.col("d").isNotNull())
+    last = q.groupBy("symbol").agg(F.max("d").alias("last_date"))
+    # One row per trading date; the window below is bounded by the calendar.
+    days = q.select("d").distinct().withColumn("rank", F.row_number().over(Window.orderBy("d")))
+    newest = days.agg(F.max("rank").alias("r")).first()["r"] or 0
+    ranked = last.join(days.withColumnRenamed("d", "last_date"), on="last_date", how="left")
+    joined = stock.select("id", "symbol").join(ranked, on="symbol", how="left")
+    behind = F.when(F.col("rank").isNotNull(), F.lit(newest) - F.col("rank"))
+    return joined.select("id", "symbol", "last_date", behind.cast("int").alias("days_behind")).where(
+        F.col("days_behind").isNull() | (F.col("days_behind") >= lag))
+
+
 # -- ordering, batching, request building ------------------------------------------
 def quotes_in_time_order(quotes: DataFrame) -> DataFrame:
     """Quotes oldest first (undated first, ties by id) with a 1-based position."""
@@ -264,6 +286,10 @@ def run_symbols_without_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return symbols_without_quotes(load(spark, folder, "stock"), load(spark, folder, "stock_quotes"))
 
 
+def run_stale_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    return stale_symbols(load(spark, folder, "stock"), load(spark, folder, "stock_quotes"))
+
+
 def run_order_by(spark: SparkSession, folder: str) -> DataFrame:
     return quotes_in_time_order(load(spark, folder, "stock_quotes"))
 
@@ -411,3 +437,14 @@ WHERE regularMarketChangePercent <= -5
 REQUEST_URL_SQL = f"""
 SELECT id, symbol, '{QUOTE_ENDPOINT}' || url_encode(symbol) AS url FROM stock
 """
+
+STALE_SYMBOLS_SQL = """
+WITH q AS (SELECT symbol, CAST(timezone('America/Sao_Paulo', TRY_CAST(regularMarketTime AS TIMESTAMPTZ)) AS DATE) AS d
+           FROM stock_quotes),
+days AS (SELECT d, row_number() OVER (ORDER BY d) AS rank FROM (SELECT DISTINCT d FROM q WHERE d IS NOT NULL)),
+last AS (SELECT symbol, max(d) AS last_date FROM q WHERE d IS NOT NULL GROUP BY symbol),
+r AS (SELECT s.id, s.symbol, l.last_date,
+             CAST((SELECT max(rank) FROM days) - dd.rank AS INTEGER) AS days_behind
+      FROM stock s LEFT JOIN last l ON l.symbol = s.symbol LEFT JOIN days dd ON dd.d = l.last_date)
+SELECT * FROM r WHERE days_behind IS NULL OR days_behind >= 5
+"""
