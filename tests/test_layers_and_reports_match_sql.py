@@ -70,6 +70,7 @@ LOAD_CASES = [
     (monitoring.run_run_report, monitoring.RUN_REPORT_SQL),
     (monitoring.run_indicator_drift, monitoring.INDICATOR_DRIFT_SQL),
     (ingest.run_incremental_runs, ingest.INCREMENTAL_RUNS_SQL),
+    (ingest.run_ingest_rejects, ingest.INGEST_REJECTS_SQL),
 ]
 
 

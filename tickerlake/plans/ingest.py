@@ -639,3 +639,104 @@ SELECT d.run_date, coalesce(s.n, 0) AS symbols, coalesce(q.n, 0) AS quotes, coal
        (SELECT f.n FROM refresh f WHERE f.run_date <= d.run_date ORDER BY f.run_date DESC LIMIT 1) AS indicators
 FROM dates d LEFT JOIN s USING (run_date) LEFT JOIN q USING (run_date) LEFT JOIN v USING (run_date)
 """
+
+
+def _field_reason_sql(obj: str, key: str, label: str, type_name: str, max_length: int | None) -> str:
+    t = f"coalesce(json_type({obj}, '$.{key}'), 'NULL')"
+    num = f"TRY_CAST(json_extract({obj}, '$.{key}') AS DOUBLE)"
+    if type_name == "string":
+        whens = [f"WHEN {t} NOT IN ('VARCHAR', 'NULL') THEN '{label} is not text'"]
+        if max_length is not None:
+            whens.append(f"WHEN {t} = 'VARCHAR' AND length(json_extract_string({obj}, '$.{key}')) > {max_length} "
+                         f"THEN '{label} longer than {max_length}'")
+    else:
+        whens = [f"WHEN {t} NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL') THEN '{label} is not a number'",
+                 f"WHEN {t} <> 'NULL' AND NOT isfinite({num}) THEN '{label} is not finite'"]
+        if type_name == "int":
+            whens.append(f"WHEN {t} <> 'NULL' AND ({num} <> floor({num}) OR {num} NOT BETWEEN -2147483648 AND "
+                         f"2147483647) THEN '{label} is not a 32-bit integer'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+def _response_reason_sql(array_key: str | None, error_key: bool) -> str:
+    whens = ["WHEN error IS NOT NULL THEN 'transport error'", "WHEN body IS NULL THEN 'no body'",
+             "WHEN NOT json_valid(body) THEN 'body is not JSON'",
+             "WHEN json_type(body::JSON) <> 'OBJECT' THEN 'body is not a JSON object'"]
+    if error_key:
+        whens.append("WHEN coalesce(json_type(body::JSON, '$.error'), 'NULL') <> 'NULL' THEN 'error flag set'")
+    if array_key:
+        whens.append(f"WHEN coalesce(json_type(body::JSON, '$.{array_key}'), 'NULL') <> 'ARRAY' "
+                     f"THEN '{array_key} array missing'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+def _ingest_rejects_sql() -> str:
+    known = ", ".join(f"'{k}'" for k in QUOTE_KEYS)
+    item_fields = [_field_reason_sql("item", c.name, c.name, c.type, c.max_length)
+                   for c in STOCK_QUOTES.payload_columns if c.name != "symbol"]
+    item_reason = f"""coalesce(
+      CASE WHEN json_type(item) <> 'OBJECT' THEN 'item is not a JSON object' END,
+      CASE WHEN len(list_filter(json_keys(item), lambda k: NOT list_contains([{known}], k))) > 0
+           THEN 'unknown key: ' || array_to_string(list_sort(list_filter(json_keys(item),
+                lambda k: NOT list_contains([{known}], k))), ', ') END,
+      CASE WHEN coalesce(json_type(item, '$.symbol'), 'NULL') = 'NULL' THEN 'missing symbol'
+           WHEN json_type(item, '$.symbol') <> 'VARCHAR' THEN 'symbol is not text'
+           WHEN length(json_extract_string(item, '$.symbol')) > 10 THEN 'symbol longer than 10' END,
+      {", ".join(item_fields)})"""
+    doc_fields = [_field_reason_sql("j", src, src, STOCK_INDICATORS.column(dst).type,
+                                    STOCK_INDICATORS.column(dst).max_length) for src, dst in INDICATOR_FIELDS]
+    present = " OR ".join(f"coalesce(json_type(j, '$.{src}'), 'NULL') <> 'NULL'" for src, _ in INDICATOR_FIELDS)
+    return f"""
+WITH qr AS (SELECT DISTINCT ON (seq) * FROM quote_responses),
+q_resp AS (SELECT seq, request_symbol AS key, {_response_reason_sql('results', True)} AS reason FROM qr),
+q_items AS (
+  SELECT seq, key, CAST(p AS INTEGER) AS pos, json_extract(body::JSON, '$.results[' || p || ']') AS item
+  FROM (SELECT q.seq, q.key, r.body FROM q_resp q JOIN qr r USING (seq) WHERE q.reason IS NULL),
+       range(CAST(json_array_length(body::JSON, '$.results') AS BIGINT)) t(p)),
+q_item_rej AS (
+  SELECT seq, pos, key,
+         CASE WHEN json_type(item) = 'OBJECT' AND {_TRUTHY_ERROR_SQL} THEN 'item' ELSE 'validate' END AS stage,
+         CASE WHEN json_type(item) = 'OBJECT' AND {_TRUTHY_ERROR_SQL} THEN 'item error flag set'
+              ELSE {item_reason} END AS reason
+  FROM q_items),
+sr AS (SELECT DISTINCT ON (seq) * FROM symbol_lists),
+s_resp AS (SELECT seq, {_response_reason_sql('stocks', True)} AS reason FROM sr),
+s_elems AS (
+  SELECT seq, CAST(p AS INTEGER) AS pos, json_extract(body::JSON, '$.stocks[' || p || ']') AS e
+  FROM (SELECT s.seq, r.body FROM s_resp s JOIN sr r USING (seq) WHERE s.reason IS NULL),
+       range(CAST(json_array_length(body::JSON, '$.stocks') AS BIGINT)) t(p)),
+s_rej AS (
+  SELECT seq, pos, CASE WHEN json_type(e) = 'NULL' THEN 'element is null'
+                        WHEN json_type(e) <> 'VARCHAR' THEN 'element is not text'
+                        WHEN length(json_extract_string(e, '$')) > 10 THEN 'symbol longer than 10' END AS reason
+  FROM s_elems
+  WHERE NOT coalesce(json_type(e) = 'VARCHAR' AND suffix(json_extract_string(e, '$'), 'F'), false)),
+cr AS (SELECT DISTINCT ON (seq) * FROM company_info WHERE run_date = (SELECT max(run_date) FROM company_info)),
+c_resp AS (SELECT seq, ticker AS key, {_response_reason_sql(None, False)} AS reason FROM cr),
+c_docs AS (SELECT c.seq, c.key, r.body::JSON AS j FROM c_resp c JOIN cr r USING (seq) WHERE c.reason IS NULL),
+c_rej AS (SELECT seq, key, coalesce(CASE WHEN length(key) > 10 THEN 'ticker longer than 10' END,
+                                    {", ".join(doc_fields)}) AS reason
+          FROM c_docs WHERE {present}),
+dr AS (SELECT DISTINCT ON (seq) * FROM dividend_series),
+d_resp AS (SELECT seq, ticker AS key, CASE WHEN error IS NOT NULL THEN 'transport error'
+                                          WHEN paid_at IS NULL OR amounts IS NULL THEN 'series missing' END AS reason
+           FROM dr),
+d_pay AS (SELECT seq, ticker AS key, CAST(i - 1 AS INTEGER) AS pos,
+                 CASE WHEN length(ticker) > 10 THEN 'ticker longer than 10'
+                      WHEN paid_at[i] IS NULL THEN 'missing payment time'
+                      WHEN NOT isfinite(amounts[i]) THEN 'amount is not finite' END AS reason
+          FROM dr, range(1, least(len(paid_at), len(amounts)) + 1) q(i)
+          WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL)
+SELECT 'symbol_lists' AS source, seq, CAST(NULL AS INTEGER) AS pos, 'response' AS stage,
+       CAST(NULL AS VARCHAR) AS key, reason FROM s_resp WHERE reason IS NOT NULL
+UNION ALL SELECT 'symbol_lists', seq, pos, 'validate', NULL, reason FROM s_rej WHERE reason IS NOT NULL
+UNION ALL SELECT 'quote_responses', seq, NULL, 'response', key, reason FROM q_resp WHERE reason IS NOT NULL
+UNION ALL SELECT 'quote_responses', seq, pos, stage, key, reason FROM q_item_rej WHERE reason IS NOT NULL
+UNION ALL SELECT 'company_info', seq, NULL, 'response', key, reason FROM c_resp WHERE reason IS NOT NULL
+UNION ALL SELECT 'company_info', seq, NULL, 'validate', key, reason FROM c_rej WHERE reason IS NOT NULL
+UNION ALL SELECT 'dividend_series', seq, NULL, 'response', key, reason FROM d_resp WHERE reason IS NOT NULL
+UNION ALL SELECT 'dividend_series', seq, pos, 'validate', key, reason FROM d_pay WHERE reason IS NOT NULL
+"""
+
+
+INGEST_REJECTS_SQL = _ingest_rejects_sql()
