@@ -97,3 +97,20 @@ def test_rerun_rebuilds_only_stale_tables(spark):
     second = {(r.layer, r.table_name): r.row_count for r in medallion_run(lake, staging).collect()}
     assert first == second
     assert versions == {k: lake.table(*k).current()["version"] for k in first}
+
+
+def test_replay_commits_one_staging_version_per_run_date(spark):
+    from tickerlake.plans.ingest import RESPONSE_STORES, StagingStore, replay_by_run_date
+
+    folder = str(data_dir() / "sf0.001")
+    store = StagingStore(spark, _root() + "/staging").seed(folder)
+    responses = {n: load(spark, folder, n) for n in RESPONSE_STORES}
+    before = {n: store.table(n).current()["version"] for n in ("stock_quotes", "stock_indicators")}
+    report = replay_by_run_date(store, responses, "replay").orderBy("run_date").collect()
+    quotes = store.table("stock_quotes").current()
+    assert quotes["version"] - before["stock_quotes"] == sum(1 for r in report if r.quotes > 0)
+    assert quotes["rows"] == load(spark, folder, "stock_quotes").count() + sum(r.quotes for r in report)
+    assert quotes["meta"]["run_date"] == max(r.run_date for r in report if r.quotes > 0).isoformat()
+    refreshes = {r.indicators for r in report if r.indicators is not None}
+    assert store.table("stock_indicators").current()["rows"] == report[-1].indicators
+    assert store.table("stock_indicators").current()["version"] > before["stock_indicators"] and refreshes

@@ -16,12 +16,11 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions import match_key
-from tickerlake.operators.asof import asof_last
 from tickerlake.operators.loading import drop_copies, first_wins, key_winners, max_value, number_rows
 from tickerlake.plans import payloads
 from tickerlake.plans.staging import (
@@ -306,55 +305,78 @@ def run_quote_replay(spark: SparkSession, folder: str) -> DataFrame:
     return second.rows.select("seq", "pos", "symbol")
 
 
-def incremental_counts(responses: dict[str, DataFrame], staged: dict[str, DataFrame]) -> DataFrame:
-    """Replay of extraction run date by run date, in one distributed pass.
+def _commit_by_run_date(store: StagingStore, decl: TableDecl, rows: DataFrame, run_id: str,
+                        replace: bool, dates: list | None = None) -> dict:
+    """Write ``rows`` once, partitioned by run date, then commit each date's
+    partition to the staging table as its own version, oldest date first
+    (appended, or replacing the table for indicators). Returns the rows
+    committed per run date."""
+    table = store.table(decl.name)
+    folder = f"replay-{run_id}"
+    counts = {r["run_date"]: int(r["n"]) for r in rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # One row per run date reaches the driver: bounded by the calendar.
+    rows.select(*decl.names, "run_date").write.mode("overwrite").partitionBy("run_date").parquet(
+        f"{table.path}/{folder}")
+    record = table.current()
+    for day in sorted(set(counts) | set(dates or ())):
+        part = f"{folder}/run_date={day.isoformat()}" if day in counts else None
+        record = table.commit_existing(part, counts.get(day, 0), None if replace else f"{run_id}-{day.isoformat()}",
+                                       meta={"run_date": day.isoformat()}, base=record)
+    return counts
+
+
+def replay_by_run_date(store: StagingStore, responses: dict[str, DataFrame], run_id: str) -> DataFrame:
+    """Replay extraction run date by run date in one distributed pass.
 
     Loading each run date's responses against the state the previous dates
-    left is the same as first-wins over all responses ordered by
-    (run_date, seq, pos), since staging tables only grow. Indicators after a
-    date are the result of the latest refresh run on or before it.
-    """
-    sym = new_symbols(responses["symbol_lists"], staged["stock"], order=("run_date", "seq", "pos"))
-    q = new_quotes(responses["quote_responses"], staged["stock_quotes"], order=("run_date", "seq", "pos"))
-    d = new_dividends(responses["dividend_series"], staged["stock_dividends"], order=("run_date", "seq", "pos"))
-    counts = {
-        "symbols": sym.rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("symbols")),
-        "quotes": q.rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("quotes")),
-        "dividends": d.rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("dividends")),
-    }
-    info = responses["company_info"]
-    good, _ = payloads.indicator_documents(info)
-    per_refresh = good.select("run_date", match_key("ticker").alias("__k")).distinct().groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("indicators")
-    )
-    refresh_dates = info.select("run_date").distinct()
-    per_refresh = refresh_dates.join(per_refresh, "run_date", "left").select(
-        "run_date", F.coalesce("indicators", F.lit(0)).cast("long").alias("indicators"))
-    dates = None
+    left equals first-wins over all responses ordered by (run_date, seq,
+    pos), since the append-only tables only grow. The appended rows are
+    computed once, then committed to the staging tables date by date, so
+    every run date leaves its own table version. Indicators are rebuilt
+    from each refresh run's documents and replace the table on that date.
+
+    Returns per run date the rows appended to symbols, quotes and dividends
+    and the size of the indicator table afterwards (NULL before the first
+    refresh)."""
+    spark = store.spark
+    store.ensure_tables()
+    order = ("run_date", "seq", "pos")
+    appended = {}
+    for name, loader, source in (("stock", new_symbols, "symbol_lists"),
+                                 ("stock_quotes", new_quotes, "quote_responses"),
+                                 ("stock_dividends", new_dividends, "dividend_series")):
+        step = loader(responses[source], store.read(name), order=order)
+        appended[name] = _commit_by_run_date(store, STAGING_TABLES[name], step.rows, run_id, replace=False)
+        step.release()
+    good, _ = payloads.indicator_documents(responses["company_info"])
+    keyed = good.withColumn("__k", match_key("ticker"))
+    first = first_wins(keyed, ["run_date", "__k"], ["seq"]).drop("__k")
+    # Per refresh date at most one document per ticker: windows bounded by the ticker count.
+    per_date = Window.partitionBy("run_date").orderBy("seq")
+    indicators = first.select(
+        "run_date", F.row_number().over(per_date).cast("long").alias("id"), F.col("ticker").alias("symbol"),
+        *INDICATOR_COLUMNS)
+    refresh_dates = [r["run_date"] for r in responses["company_info"].select("run_date").distinct().collect()]
+    refreshed = _commit_by_run_date(store, STAGING_TABLES["stock_indicators"], indicators, run_id, replace=True,
+                                    dates=refresh_dates)
+    dates = set(refresh_dates)
     for name in RESPONSE_STORES:
-        ds = responses[name].select("run_date").distinct()
-        dates = ds if dates is None else dates.unionByName(ds)
-    dates = dates.distinct()
-    out = dates
-    for name, c in counts.items():
-        out = out.join(c, "run_date", "left")
-    # One row per run date: the as-of window over it is bounded by the calendar.
-    out = out.withColumn("__one", F.lit(1))
-    refresh = per_refresh.withColumn("__one", F.lit(1))
-    out = asof_last(out, refresh, by="__one", key="run_date", payload=["indicators"])
-    return out.select(
-        "run_date",
-        F.coalesce("symbols", F.lit(0)).cast("long").alias("symbols"),
-        F.coalesce("quotes", F.lit(0)).cast("long").alias("quotes"),
-        F.coalesce("dividends", F.lit(0)).cast("long").alias("dividends"),
-        F.col("indicators").cast("long"),
-    )
+        dates |= {r["run_date"] for r in responses[name].select("run_date").distinct().collect()}
+    report, size = [], None
+    for day in sorted(dates):
+        if day in set(refresh_dates):
+            size = refreshed.get(day, 0)
+        report.append((day, appended["stock"].get(day, 0), appended["stock_quotes"].get(day, 0),
+                       appended["stock_dividends"].get(day, 0), size))
+    return spark.createDataFrame(
+        report, "run_date date, symbols bigint, quotes bigint, dividends bigint, indicators bigint")
 
 
 def run_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run date, rows appended and the indicator table size after it."""
-    staged = {name: load(spark, folder, name) for name in ("stock", "stock_quotes", "stock_dividends")}
-    return incremental_counts(_responses(spark, folder), staged)
+    """Replay extraction run date by run date; per run date, rows appended
+    and the indicator table size after it."""
+    store = _fresh_store(spark, folder, "incremental_runs")
+    return replay_by_run_date(store, _responses(spark, folder), f"run-{uuid.uuid4().hex[:8]}")
 
 
 # -- reference SQL (DuckDB, with its own JSON parser) ------------------------------------

@@ -143,7 +143,8 @@ class LakeTable:
         writer committed first (the caller rebuilds from the new state)."""
         n = 0 if base is None else int(base["version"]) + 1
         record = dict(record, version=n)
-        fs.mkdirs(self.spark, f"{self.path}/{_COMMITS}")
+        if base is None:
+            fs.mkdirs(self.spark, f"{self.path}/{_COMMITS}")
         if not fs.create_text(self.spark, self._commit_path(n), json.dumps(record)):
             return None
         return record
@@ -192,6 +193,35 @@ class LakeTable:
             cur = self.current()
         raise RuntimeError(f"table {self.path}: could not commit segment {segment}")
 
+    def commit_existing(self, folder: str | None, rows: int, segment: str | None = None,
+                        meta: dict | None = None, base: dict | None = None) -> dict:
+        """Commit an already written folder (relative to the table, or
+        absolute): appended under ``segment``, or replacing the contents when
+        ``segment`` is None (``folder`` None replaces them with nothing). A
+        committed segment is skipped. ``base``, the record of the previous
+        commit when the caller holds it, saves re-reading the log; if another
+        writer committed since, the commit is retried on the newer version."""
+        cur = base if base is not None else self.current()
+        if segment is not None and cur is not None and segment in cur.get("segments", []):
+            return dict(cur, written=0, skipped=True)
+        schema = T.StructType.fromJson(json.loads(cur["schema"])) if cur else self.spark.read.parquet(
+            self._resolve(folder)).schema
+        for _ in range(100):
+            if segment is None:
+                record = {"folders": [] if folder is None else [folder], "segments": [], "schema": schema.json(),
+                          "rows": rows,
+                          "written": rows, "meta": meta or {}}
+            else:
+                record = {"folders": ([] if cur is None else list(cur["folders"])) + [folder],
+                          "segments": ([] if cur is None else list(cur.get("segments", []))) + [segment],
+                          "schema": schema.json(), "rows": (0 if cur is None else int(cur["rows"])) + rows,
+                          "written": rows, "meta": meta or {}}
+            done = self._commit(record, cur)
+            if done is not None:
+                return done
+            cur = self.current()
+        raise RuntimeError(f"table {self.path}: could not commit {folder}")
+
     def adopt(self, location: str, schema: T.StructType, meta: dict | None = None) -> dict:
         """Make existing Parquet data at ``location`` the table's contents
         without copying it (it must not change afterwards)."""

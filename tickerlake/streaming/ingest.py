@@ -35,7 +35,7 @@ from tickerlake.plans.ingest import (
     new_symbols,
 )
 from tickerlake.plans.staging import STAGING_TABLES
-from tickerlake.sources.lake import LakeTable
+from tickerlake.sources.lake import LakeTable, publish
 
 LOADERS: dict[str, Callable[[DataFrame, DataFrame], Step]] = {
     "stock": new_symbols,
@@ -106,9 +106,16 @@ class LatestQuoteView:
     rule, and the result replaces their rows in the published view.
     """
 
-    def __init__(self, store: StagingStore, view_path: str):
+    def __init__(self, store: StagingStore, view_path: str, catalog_name: str | None = None,
+                 catalog_root: str | None = None):
         self.store = store
         self.view = LakeTable(store.spark, view_path)
+        self.catalog_name = catalog_name
+        self.catalog_root = catalog_root
+
+    def _publish(self) -> None:
+        if self.catalog_name:
+            publish(self.store.spark, self.view, self.catalog_name, self.catalog_root or self.view.path)
 
     def _stock(self) -> DataFrame:
         return layers.bronze("stock", self.store.read("stock"))
@@ -119,6 +126,7 @@ class LatestQuoteView:
     def initialise(self) -> None:
         if not self.view.exists():
             self.view.replace(layers.gold_stock(self._stock(), self._quotes()))
+        self._publish()
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         touched = rows.select("symbol").distinct()
@@ -127,6 +135,7 @@ class LatestQuoteView:
         fresh = layers.gold_stock(stock, quotes)
         kept = self.view.read().join(touched, on="symbol", how="left_anti")
         self.view.replace(kept.unionByName(fresh))
+        self._publish()
 
     def read(self) -> DataFrame:
         return self.view.read()
