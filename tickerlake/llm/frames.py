@@ -24,16 +24,18 @@ def map_rows(
 ) -> DataFrame:
     """Apply ``function`` to the batches of each partition.
 
-    It gets an iterator of ``{column: list of values}`` and yields one tuple of
+    It gets an iterator of ``{column: list of values}``, or of the Arrow array for
+    columns that hold arrays, and yields one tuple of
     columns (lists or arrays) for each batch of results, in the order of ``schema``.
     """
     types = _arrow_schema(df, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ({n: b.column(n).to_pylist() for n in b.schema.names} for b in batches)
+        columns = ({f.name: b.column(f.name) if pa.types.is_list(f.type) else b.column(f.name).to_pylist()
+                    for f in b.schema} for b in batches)
         for result in function(columns):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, type=t.type) for v, t in zip(result, types, strict=True)], schema=types)
+                [v if isinstance(v, pa.Array) else pa.array(v, type=t.type) for v, t in zip(result, types, strict=True)], schema=types)
 
     return df.mapInArrow(run, schema)
 
