@@ -23,7 +23,7 @@ from tickerlake.session import load
 
 CAPACITY = 4096
 #: Pieces that are divided among sequences at a time, on average.
-GROUP_PIECES = 2048
+GROUP_PIECES = 1024
 
 
 def balance(sizes: list[int], count: int) -> list[tuple[int, list[int]]]:
@@ -54,9 +54,10 @@ def pack(sizes: list[int], capacity: int) -> list[list[int]]:
     count = -(-sum(sizes) // capacity)
     while True:
         windows = balance(sizes, count)
-        if all(size <= capacity for size, _ in windows):
+        excess = max((size for size, _ in windows), default=0) - capacity
+        if excess <= 0:
             return [items for _, items in windows]
-        count += 1
+        count += max(1, excess * count // (2 * capacity))
 
 
 def cut_documents(
@@ -74,8 +75,7 @@ def cut_documents(
         encoder = word_encoder(definition.value)
         for b in batches:
             rows = []
-            for key, value in zip(b["doc_id"], b["text"]):
-                ids = encoder.encode(value)
+            for key, ids in zip(b["doc_id"], encoder.encode(b["text"])):
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
                     rows.append((key, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

@@ -45,7 +45,7 @@ def write_tokens(
     def encode(batches):
         encoder, part, before = word_encoder(definition.value), TaskContext.get().partitionId(), 0
         for b in batches:
-            ids = [encoder.encode(t) for t in b["text"]]
+            ids = list(encoder.encode(b["text"]))
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
             values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
             yield (b["doc_id"], np.full(len(ids), part), before + ends[:-1],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -10,15 +11,17 @@ from pyspark.sql import SparkSession
 
 #: Id that ends every document.
 END_ID = 2
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 400_000
 _KEPT_LENGTH = 64
+_TEXTS_AT_ONCE = 200
 
 
-class WordEncoder(dict):
-    """Ids of words as little-endian 32-bit integers, remembered per word.
+class WordEncoder:
+    """Token ids of texts as little-endian 32-bit integers, remembered per word.
 
     For tokenizers that drop white space and never join text across it, such as
-    BPE with word ends: the ids of a text are those of its words in order.
+    BPE with word ends: the ids of a text are those of its words in order. Words
+    are kept in two generations, so that frequent ones stay when room is made.
     """
 
     def __init__(self, tokenizer: str):
@@ -26,19 +29,40 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
-
-    def __missing__(self, word: bytes) -> bytes:
-        encoded = self._tokenizer.encode(word.decode(), add_special_tokens=False)
+        self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, encoded together: an id's offset tells its word."""
+        texts = [w.decode() for w in words]
+        encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        begins = np.fromiter((o[0] for o in encoded.offsets), np.int64, len(encoded))
+        cuts = 4 * np.searchsorted(begins, ends)
         ids = np.array(encoded.ids, dtype="<u4").tobytes()
-        if len(word) <= _KEPT_LENGTH:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes | None) -> bytes:
-        """Ids of a text in UTF-8 and the end id; null counts as empty."""
-        if len(self) > _KEPT_WORDS:
-            self.clear()
-        return b"".join([*map(self.__getitem__, (text or b"").split()), END_ID.to_bytes(4, "little")])
+        return [ids[i:j] for i, j in zip([0, *cuts[:-1]], cuts)]
+
+    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        """Ids of each text in UTF-8, and the end id; null counts as empty."""
+        end = END_ID.to_bytes(4, "little")
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            split = [(t or b"").split() for t in texts[at:at + _TEXTS_AT_ONCE]]
+            if len(self._known) > _KEPT_WORDS:
+                self._known, self._older = {}, self._known
+            new = []
+            for word in set().union(*split):
+                if word in self._known:
+                    continue
+                if word in self._older:
+                    self._known[word] = self._older[word]
+                else:
+                    new.append(word)
+            self._known.update(zip(new, self._encode_words(new)))
+            for words in split:
+                yield b"".join([*map(self._known.__getitem__, words), end])
+            for word in new:
+                if len(word) > _KEPT_LENGTH:
+                    del self._known[word]
 
 
 @lru_cache(maxsize=2)
