@@ -29,9 +29,23 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._merges = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
+    def _encode_plain(self, word: bytes) -> bytes | None:
+        """Ids of ASCII letters with at most one other character at the end, which
+        need no normalising and splitting; None for other words."""
+        if word.isalpha():
+            return np.array([t.id for t in self._merges.tokenize(word.lower().decode())], dtype="<u4").tobytes()
+        if word[:-1].isalpha():
+            letters, mark = word[:-1], word[-1:]
+            for part in (letters, mark):
+                if part not in self._known:
+                    self._known[part] = self._encode_plain(part) or self._encode_words([part])[0]
+            return self._known[letters] + self._known[mark]
+        return None
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, encoded together: an id's offset tells its word."""
         texts = [w.decode() for w in words]
@@ -53,16 +67,17 @@ class WordEncoder:
             for word in set().union(*split):
                 if word in self._known:
                     continue
-                if word in self._older:
-                    self._known[word] = self._older[word]
-                else:
+                ids = self._older.get(word) or self._encode_plain(word)
+                if ids is None:
                     new.append(word)
+                else:
+                    self._known[word] = ids
             self._known.update(zip(new, self._encode_words(new)))
             for words in split:
                 yield b"".join([*map(self._known.__getitem__, words), end])
             for word in new:
                 if len(word) > _KEPT_LENGTH:
-                    del self._known[word]
+                    self._known.pop(word)
 
 
 @lru_cache(maxsize=2)
