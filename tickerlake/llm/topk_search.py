@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tickerlake.llm.frames import map_rows
 from tickerlake.session import load
 
-QUERY_BLOCK = 512
+QUERY_BLOCK = 256
+CANDIDATE_BLOCK = 4096
 DIMENSIONS_AT_ONCE = 16
 
 
@@ -55,15 +56,47 @@ def best_products(
 def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the rows of ``vectors`` that are queries.
 
-    ``vectors`` has vec_id and ``vector``, an array of whole numbers of one length. Queries go in
-    blocks to every partition of the candidates, where each finds its best, and of these
-    the best ``k`` are taken. Rows without a vec_id take no part; an empty table gives an empty result.
+    ``vectors`` has vec_id (long) and ``vector``, whole numbers as doubles, of one length. Rows are
+    dealt to blocks of candidates. Each block gets all queries, also in blocks, and finds the best
+    ``k`` of its own rows; the best of these are the result. An empty table gives an empty result.
     """
-    vectors = vectors.where("vec_id is not null")
-    parts = vectors.rdd.getNumPartitions()
-    asked = vectors.where(is_query).withColumn("block", F.floor(F.monotonically_increasing_id() / QUERY_BLOCK))
-    blocks = asked.groupBy("block").agg(
-        F.collect_list("vec_id").alias("query_ids"), F.flatten(F.collect_list("vector")).alias("queries"))
-    columns = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).groupBy("part").agg(
-        F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("vector")).alias("vectors"))
-    return columns, blocks
+    blocks = -(-vectors.count() // CANDIDATE_BLOCK) or 1
+    query_blocks = -(-vectors.where(is_query).count() // QUERY_BLOCK) or 1
+
+    def packed(rows: DataFrame, count: int, name: str) -> DataFrame:
+        dealt = rows.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)))
+        return dealt.groupBy(name).agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows")).select(
+            name, F.col("rows.vec_id").alias(name + "_ids"), F.flatten("rows.vector").alias(name + "_vectors"))
+
+    asked = packed(vectors.where(is_query), query_blocks, "query").withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    met = asked.join(packed(vectors, blocks, "block"), "block")
+
+    def compare(batches):
+        for b in batches:
+            for parts in zip(*(b[c] for c in ("query_vectors", "query_ids", "block_vectors", "block_ids"))):
+                queries, query_ids, candidates, ids = (p.values.to_numpy() for p in parts)
+                found = best_products(queries.reshape(len(query_ids), -1).T, query_ids,
+                                      candidates.reshape(len(ids), -1).T, ids, k)
+                if found:
+                    yield zip(*found)
+
+    found = map_rows(met.select("query_vectors", "query_ids", "block_vectors", "block_ids"), compare,
+                     "query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")  # k rows a block at most
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def whole_vectors(table: DataFrame, scale: int = 1024) -> DataFrame:
+    """``vec_id`` and ``vector``: each component times ``scale``, rounded down. Rows without an id or a
+    vector, and vectors with null or non-finite components, are left out."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return table.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.transform("embedding", lambda x: F.floor(scale * x.cast("double")).cast("double")).alias("vector"))
+
+
+def run_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return search(whole_vectors(load(spark, folder, "embeddings")), F.col("vec_id") % 100 == 0)
