@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ DROPOUT = 0.1
 #: Segmentations drawn for each word; its occurrences take turns with them.
 VARIANTS = 4
 SEED = 17
-_KEPT_WORDS = 150_000
+_KEPT_WORDS = 400_000
 _KEPT_LENGTH = 64
 _SPACE = "▁"
 #: Spaces and the word after them: no piece has a space after another character.
@@ -42,64 +43,63 @@ class PieceEncoder:
         pieces = SentencePieceProcessor(model_proto=model)
         numbers = range(pieces.get_piece_size())
         plain = [i for i in numbers if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
-        self._scores = {pieces.id_to_piece(i): (pieces.get_score(i), i) for i in plain}
+        self._merges = {pieces.id_to_piece(i): (-pieces.get_score(i), i) for i in plain}
         self._bytes = {int(pieces.id_to_piece(i)[3:5], 16): i for i in numbers if pieces.is_byte(i)}
         self._text = [b""] * len(numbers)
-        for piece, (_, i) in self._scores.items():
+        for piece, (_, i) in self._merges.items():
             self._text[i] = piece.replace(_SPACE, " ").encode()
         for value, i in self._bytes.items():
             self._text[i] = bytes([value])
         self._limit, self._seed = int(dropout * 2**32), seed
-        self._known: dict[str, list[bytes]] = {}
+        self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
     def segment(self, word: str, variant: int) -> list[int]:
         """Ids of a word's pieces. The best-scored merge comes first, the leftmost of equals."""
         parts: list[str] = list(word.replace(" ", _SPACE))
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        agenda: list[tuple[float, int, str]] = []
-
-        def propose(left: int) -> None:
-            if left >= 0 and after[left] < len(parts):
-                merged = parts[left] + parts[after[left]]
-                if merged in self._scores:
-                    heapq.heappush(agenda, (-self._scores[merged][0], left, merged))
-
-        for left in range(len(parts) - 1):
-            propose(left)
+        count, merges, limit = len(parts), self._merges, self._limit
+        key = zlib.crc32(word.encode(), self._seed * VARIANTS + variant)
+        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+        agenda = [(*merges[pair], left, pair) for left, pair in enumerate(map(add, parts, parts[1:])) if pair in merges]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, merged = heapq.heappop(agenda)
+            _, number, left, merged = heapq.heappop(agenda)
             right = after[left]
-            if not parts[left] or right >= len(parts) or parts[left] + parts[right] != merged:
-                continue
-            if self._limit and zlib.crc32(f"{self._seed},{variant},{left},{merged},{word}".encode()) < self._limit:
+            if right >= count or not parts[left] or parts[left] + parts[right] != merged:
+                continue  # one of the two has been merged with another since
+            if ((key ^ (number * 0x9E3779B1 + left * 0x85EBCA6B)) * 0xC2B2AE3D >> 7) & 0xFFFFFFFF < limit:
                 continue
             parts[left], parts[right] = merged, ""
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            propose(before[left])
-            propose(left)
+            after[left] = right = after[right]
+            if right < count:
+                before[right] = left
+                pair = merged + parts[right]
+                if pair in merges:
+                    heapq.heappush(agenda, (*merges[pair], left, pair))
+            if (first := before[left]) >= 0:
+                pair = parts[first] + merged
+                if pair in merges:
+                    heapq.heappush(agenda, (*merges[pair], first, pair))
         ids = []
         for part in filter(None, parts):
-            if part in self._scores:
-                ids.append(self._scores[part][1])
+            if part in merges:
+                ids.append(merges[part][1])
             else:
                 ids += [self._bytes[value] for value in part.encode()]
         return ids
 
     def encode(self, text: str, turn: int) -> bytes:
         """Ids of a text as little-endian 16-bit integers; ``turn`` chooses the first word's variant."""
-        if len(self._known) > _KEPT_WORDS:
-            self._known.clear()
-        known, ids = self._known, []
+        if sum(map(len, self._known)) > _KEPT_WORDS:
+            self._known = [{} for _ in range(VARIANTS)]
+        ids = []
         for turn, word in enumerate(_WORD.findall(text), turn):
-            found = known.get(word)
+            variant = turn % VARIANTS
+            found = self._known[variant].get(word)
             if found is None:
-                found = [np.array(self.segment(word, v), dtype="<u2").tobytes() for v in range(VARIANTS)]
+                found = np.array(self.segment(word, variant), dtype="<u2").tobytes()
                 if len(word) <= _KEPT_LENGTH:
-                    known[word] = found
-            ids.append(found[turn % VARIANTS])
+                    self._known[variant][word] = found
+            ids.append(found)
         return b"".join(ids)
 
     def decode(self, ids: np.ndarray) -> bytes:

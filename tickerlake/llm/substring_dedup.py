@@ -161,7 +161,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
 def remove_repeats(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 13
 ) -> DataFrame:
-    """``(doc_id, n_words, n_removed, kept)``, a row for each row of ``docs``.
+    """``(doc_id, mark, n_words, n_removed, kept)``, a row for each row of ``docs``; mark is its text's hash.
 
     Words are runs of anything but ASCII white space. A word goes if it is covered by a window
     of ``length`` words that also starts in a document with a smaller doc_id; ``kept`` has the
@@ -173,7 +173,7 @@ def remove_repeats(
     rows = texts(docs, F.col(doc_id).alias("doc_id"), number, F.hash(text).alias("mark"), text=text)
     spans = repeated_spans(rows.select("doc", "mark", "text"), length)
     found = rows.join(spans, ["doc", "mark"], "left").select(
-        "doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
+        "doc_id", "mark", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
 
     def cut(batches):
         for b in batches:
@@ -189,10 +189,26 @@ def remove_repeats(
                     words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode())
-            yield b["doc_id"], counts, removed, kept
+            yield b["doc_id"], b["mark"], counts, removed, kept
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return map_rows(found, cut, f"doc_id {kind}, n_words long, n_removed long, kept string")
+    return map_rows(found, cut, f"doc_id {kind}, mark int, n_words long, n_removed long, kept string")
+
+
+def cut_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` brought up to date.
+
+    Texts without repeats stay as they are; documents of which nothing is left are dropped.
+    """
+    cut = remove_repeats(docs, length=length).where("n_removed > 0").select(
+        F.col("doc_id").alias("__doc"), F.col("mark").alias("__mark"), F.col("kept").alias("__kept"))
+    cut = cut.dropDuplicates(["__doc", "__mark"])
+    same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.hash("text") == F.col("__mark"))
+    text = F.coalesce("__kept", "text")
+    values = {"text": text, "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(
+        F.length("__kept")) if "n_chars" in docs.columns else None}
+    return docs.join(cut, same, "left").where("__kept is null or __kept <> ''").select(
+        *[values[c].cast(docs.schema[c].dataType).alias(c) if c in values else F.col(c) for c in docs.columns])
 
 
 def run_remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
