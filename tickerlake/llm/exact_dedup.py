@@ -18,8 +18,12 @@ from tickerlake.llm.frames import stored
 from tickerlake.session import load, new_workspace
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-_STATE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; its many small stores don't reserve space ahead.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: str) -> Column:
@@ -41,13 +45,15 @@ def track(arrivals: DataFrame, state: str) -> DataFrame:
     spark = arrivals.sparkSession
     best = F.struct("points", (-F.col("doc_id")).alias("minus_id"), "locator")
     groups = arrivals.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), F.max(best).alias("best"))
-    before = spark.conf.get(_STATE, None)
-    spark.conf.set(_STATE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         groups.writeStream.format("noop").outputMode("update").trigger(availableNow=True).option(
             "checkpointLocation", state).start().awaitTermination()
     finally:
-        spark.conf.unset(_STATE) if before is None else spark.conf.set(_STATE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     held = spark.read.format("statestore").load(state)
     return held.select("key.digest", F.col("value.count").alias("group_size"), F.col("value.max").alias("best"))
 
