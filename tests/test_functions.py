@@ -53,3 +53,14 @@ def test_json_kind_and_truthiness(spark):
     assert [r.k for r in rows] == ["boolean", "boolean", "number", "number", "string", "string", "array",
                                    "array", "object", "object", "null", None]
     assert [r.t for r in rows] == [True, False, False, True, False, True, False, True, False, True, False, False]
+
+
+def test_instants_need_a_full_date_and_dates_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([("2024-04-07T03:30:00Z",), ("2024-04-07 03:30:00",), ("12:30",), ("2024",)], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        got = [str(r[0]) for r in df.select(local_date(parse_instant("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2024-04-07", "2024-04-07", "None", "None"]

@@ -138,3 +138,16 @@ def test_employee_counts_must_be_32_bit_integers(spark):
         2: "fullTimeEmployees is not a 32-bit integer",
         5: "dividendYield is not a number",
     }
+
+
+def test_a_body_is_one_json_object(spark):
+    from pyspark.sql import functions as F
+
+    from tickerlake.plans.payloads import _response_checks
+
+    good = ['{"results": []}', '\n\t{"results": []} ']
+    bad = ['{"results": []} x', '{"results": []}{"results": []}', '{"results": []}, {"a": 1}', "[1]", "", "<html>"]
+    rows = [(b, None) for b in good + bad]
+    df = spark.createDataFrame(rows, "body string, error string")
+    got = {r[0]: r[1] for r in _response_checks(df, "results", True).select("body", F.col("__reason")).collect()}
+    assert [b for b, reason in got.items() if reason is None] == good

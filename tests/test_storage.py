@@ -88,13 +88,31 @@ def test_failed_table_skips_only_its_dependants(spark):
     assert set(report.values()) == {"ok"} and len(report) == 8
 
 
-def test_rerun_rebuilds_only_stale_tables(spark):
+def test_bronze_holds_the_rows_of_the_latest_load(spark):
+    staging = {n: load(spark, str(data_dir() / "sf0.001"), n) for n in STAGING}
+    lake = Lakehouse(spark, _root())
+    for count in (3, 7):
+        few = staging | {"stock": spark.createDataFrame([(i, f"S{i}") for i in range(count)], "id bigint, symbol string")}
+        medallion_run(lake, few, ("bronze/stock",)).collect()
+        assert lake.table("bronze", "stock").read().count() == count
+
+
+def test_text_like_the_null_marker_survives_csv(spark):
+    from tickerlake.sources.files import csv_scan, csv_sink
+
+    df = spark.createDataFrame([("\\N",), ("\\\\N",), (None,), ("",), ("a\\",)], "s string")
+    path = _root() + "/csv"
+    csv_sink(df, path)
+    assert sorted(map(str, csv_scan(spark, path, df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_same_run_id_continues_a_run(spark):
     folder = str(data_dir() / "sf0.001")
     staging = {n: load(spark, folder, n) for n in STAGING}
     lake = Lakehouse(spark, _root())
-    first = {(r.layer, r.table_name): r.row_count for r in medallion_run(lake, staging).collect()}
+    first = {(r.layer, r.table_name): r.row_count for r in medallion_run(lake, staging, run_id="a").collect()}
     versions = {k: lake.table(*k).current()["version"] for k in first}
-    second = {(r.layer, r.table_name): r.row_count for r in medallion_run(lake, staging).collect()}
+    second = {(r.layer, r.table_name): r.row_count for r in medallion_run(lake, staging, run_id="a").collect()}
     assert first == second
     assert versions == {k: lake.table(*k).current()["version"] for k in first}
 

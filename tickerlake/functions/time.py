@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 MARKET_ZONE = "America/Sao_Paulo"
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_NO_ZONE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:.]+$"
+_ZONE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:.]+ ?[A-Za-z+-].*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,8 +19,15 @@ def _col(c: Column | str) -> Column:
 
 def parse_instant(c: Column | str) -> Column:
     """ISO-8601 text to a timestamp: the instant the text denotes (a trailing
-    ``Z`` means UTC); NULL when the text is NULL or does not parse."""
-    return F.try_to_timestamp(_col(c))
+    ``Z`` means UTC, and so does text without a zone); NULL when the text is
+    NULL, has no full date or does not parse."""
+    s = _col(c)
+    zoned = (
+        F.when(s.rlike(_ZONE_TEXT), s)
+        .when(s.rlike(_NO_ZONE_TEXT), F.concat(s, F.lit("Z")))
+        .when(s.rlike(_DATE_TEXT), F.concat(s, F.lit("T00:00:00Z")))
+    )
+    return F.try_to_timestamp(zoned)
 
 
 def parse_date(c: Column | str) -> Column:
@@ -30,7 +39,9 @@ def parse_date(c: Column | str) -> Column:
 
 def market_time(c: Column | str, zone: str = MARKET_ZONE) -> Column:
     """Wall-clock time of an instant in ``zone`` (a timestamp without zone)."""
-    return F.convert_timezone(None, F.lit(zone), _col(c).cast("timestamp"))
+    seconds = (F.unix_micros(_col(c).cast("timestamp")).cast("decimal(18,0)") / 1000000).cast("decimal(18,6)")
+    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_date(c: Column | str, zone: str = MARKET_ZONE) -> Column:

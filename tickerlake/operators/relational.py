@@ -118,16 +118,3 @@ def fence(df: DataFrame) -> DataFrame:
 def fenced_where(df: DataFrame, condition: Column) -> DataFrame:
     """Filter a ``fence``d frame on its computed columns."""
     return df.where(condition & (F.col(FENCE) >= 0)).drop(FENCE)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism before
-    CPU-heavy per-row work (such as parsing JSON). Inputs that already have
-    that many partitions -- any large input -- are left as they are, so no
-    shuffle is added where the scan already gives enough tasks."""
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -8,7 +8,7 @@ since downstream readers depend on them.
 Plans are Catalyst-friendly: the symbol table joins the quote history with
 no forced broadcast (Spark broadcasts it when its size is known to be small,
 and adaptive execution splits a skewed symbol otherwise), the latest quote
-per symbol comes from a map-side-combined ``max`` joined back on the symbol,
+per symbol is found among the few distinct names and logos that quotes have,
 and every projection prunes the Parquet scan.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions import parse_date, parse_instant, strip_suffix
-from tickerlake.operators.relational import distinct_rows, latest_per_key, prepend_column, project
+from tickerlake.operators.relational import distinct_rows, max_per_key, prepend_column, project
 from tickerlake.plans.staging import INDICATOR_COLUMNS, STAGING_TABLES
 from tickerlake.session import load, new_workspace
 from tickerlake.sources.lake import LakeTable, publish
@@ -73,9 +73,14 @@ def silver_with_suffixless(table: DataFrame) -> DataFrame:
 def gold_stock(stock: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each symbol with names and logo of its latest and of its undated
     quotes; a symbol without quotes gives one row of NULLs. Not unique on
-    symbol: identical rows are merged, distinct ones all kept."""
-    q = quotes.select("symbol", "shortName", "longName", "logourl", "regularMarketTime")
-    latest = latest_per_key(q, "symbol", "regularMarketTime")
+    symbol: identical rows are merged, distinct ones all kept.
+
+    Quotes are grouped by what is returned before anything is joined, so the
+    joins see a few rows per symbol, however long its history is."""
+    named = quotes.groupBy("symbol", "shortName", "longName", "logourl").agg(
+        F.max("regularMarketTime").alias("time"), F.max(F.col("regularMarketTime").isNull()).alias("undated"))
+    latest = named.join(max_per_key(named, ["symbol"], "time", "latest"), on="symbol")
+    latest = latest.where("undated or time = latest")
     joined = stock.select("symbol").join(latest, on="symbol", how="left")
     return distinct_rows(joined.select("symbol", "shortName", "longName", "logourl"))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import is_truthy, json_kind, local_date_text, parse_json_text
 from tickerlake.functions.text import ends_with_upper_f
 from tickerlake.operators.loading import drop_copies
-from tickerlake.operators.relational import FENCE, fence, fenced_where, spread
+from tickerlake.operators.relational import FENCE, fence, fenced_where
 from tickerlake.plans.staging import INDICATOR_FIELDS, STOCK, STOCK_INDICATORS, STOCK_QUOTES
 
 REJECT_COLUMNS = ("source", "seq", "pos", "stage", "key", "reason")
@@ -47,10 +47,12 @@ def _field(v: Column, key: str) -> Column:
 def _response_checks(df: DataFrame, array_key: str | None, check_error_key: bool) -> DataFrame:
     """Adds ``__v`` (parsed body), ``__arr`` (the array, when expected) and
     ``__reason`` (why the response fails, NULL when accepted)."""
-    v = parse_json_text(F.col("body"))
-    out = spread(df).withColumn("__v", v)
+    # As the only element of an array, a body can't be followed by anything else.
+    out = df.withColumn("__all", parse_json_text(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
+    only = F.try_variant_get("__all", "$[1]", "variant").isNull()
+    out = out.withColumn("__v", F.when(only, F.try_variant_get("__all", "$[0]", "variant"))).drop("__all")
     v = F.col("__v")
-    is_object = F.ltrim(F.col("body")).startswith("{") & v.isNotNull()
+    is_object = json_kind(v) == "object"
     checks: list[tuple[Column, str]] = [
         (F.col("error").isNotNull(), "transport error"),
         (F.col("body").isNull(), "no body"),

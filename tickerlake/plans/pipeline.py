@@ -4,15 +4,15 @@
 session. A table that fails is reported ``failed``; tables depending on it
 are ``skipped`` and keep their old contents; the rest still run. Every table
 is replaced whole through a commit (readers never see a partial table).
-Each commit records a fingerprint of the inputs it was built from, so a
-rerun after a stop rebuilds only what is missing or stale and reports the
-same rows as one clean run.
+Each commit records the id of its run. A run started again with the same id
+after a stop builds only what is missing and reports the same rows as one
+clean run; a new id builds everything anew.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.plans import layers
 from tickerlake.plans.staging import STAGING_TABLES
 from tickerlake.session import load, new_workspace
-from tickerlake.sources import fs
-from tickerlake.sources.files import csv_scan, csv_sink, parquet_scan
+from tickerlake.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
 from tickerlake.sources.lake import LakeTable, publish
 
 log = logging.getLogger(__name__)
@@ -74,34 +73,20 @@ class Lakehouse:
         return LakeTable(self.spark, f"{self.root}/{layer}/{name}")
 
 
-def _staging_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    files = sorted(df.inputFiles())
-    return ";".join(f"{f}={fs.stamp(spark, f)}" for f in files)
-
-
-def _build_one(lake: Lakehouse, staging: dict[str, DataFrame], t: LayerTable) -> tuple[str, int | None]:
-    """Build one layer table (or keep it when its inputs did not change)."""
+def _build_one(
+    lake: Lakehouse, staging: dict[str, DataFrame], t: LayerTable, run_id: str
+) -> tuple[str, int | None]:
+    """Build one layer table, unless this run has built it before it was stopped."""
     spark = lake.spark
     key = f"{t.layer}/{t.name}"
     try:
-        inputs, stamps = [], []
-        for d in t.inputs:
-            layer, name = d.split("/")
-            if layer == "staging":
-                df = staging[name]
-                stamps.append(_staging_fingerprint(spark, df))
-            else:
-                dep = lake.table(layer, name)
-                df = dep.read()
-                stamps.append(f"{d}@{dep.current()['version']}")
-            inputs.append(df)
-        fingerprint = hashlib.sha256("|".join(stamps).encode()).hexdigest()
         target = lake.table(t.layer, t.name)
         cur = target.current()
-        if cur is not None and cur.get("meta", {}).get("inputs") == fingerprint:
-            rows = int(cur["rows"])
-        else:
-            rows = int(target.replace(t.build(*inputs), meta={"inputs": fingerprint})["rows"])
+        if cur is None or cur.get("meta", {}).get("run") != run_id:
+            inputs = [staging[name] if layer == "staging" else lake.table(layer, name).read()
+                      for layer, name in (d.split("/") for d in t.inputs)]
+            cur = target.replace(t.build(*inputs), meta={"run": run_id})
+        rows = int(cur["rows"])
         if t.catalog:
             publish(spark, target, t.catalog, f"{lake.root}/catalog")
         return "ok", rows
@@ -115,13 +100,17 @@ def medallion_run(
     staging: dict[str, DataFrame],
     tables: tuple[str, ...] | None = None,
     parallelism: int = 4,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Build the layer tables (all, or those named ``layer/table``) and
     return the report: layer, table_name, status, row_count.
 
+    To go on with a run that was stopped, pass the same ``run_id`` again.
+
     Tables whose inputs are ready are built concurrently (up to
     ``parallelism`` Spark jobs at a time), wave by wave along the
     dependencies; a table whose input failed or was skipped is skipped."""
+    run_id = run_id or uuid.uuid4().hex
     wanted = [t for t in LAYER_TABLES if tables is None or f"{t.layer}/{t.name}" in tables]
     status: dict[str, tuple[str, int | None]] = {}
     pending = list(wanted)
@@ -146,7 +135,7 @@ def medallion_run(
                     wave.append(t)
             if not wave and blocked == pending:
                 break
-            futures = {f"{t.layer}/{t.name}": pool.submit(_build_one, lake, staging, t) for t in wave}
+            futures = {f"{t.layer}/{t.name}": pool.submit(_build_one, lake, staging, t, run_id) for t in wave}
             for key, fut in futures.items():
                 status[key] = fut.result()
             pending = blocked
@@ -175,12 +164,12 @@ def layer_reconcile(lake: Lakehouse, staging: dict[str, DataFrame]) -> DataFrame
         bronze_ids = bronze.read().select("id")
         keys_equal = (staged_ids.exceptAll(bronze_ids).limit(1).count() == 0
                       and bronze_ids.exceptAll(staged_ids).limit(1).count() == 0)
-        silver = lake.table("silver", silver_of[name]).current() if name in silver_of else None
-        gold = lake.table("gold", name).current()
+        silver = lake.table("silver", silver_of[name]) if name in silver_of else None
+        gold = lake.table("gold", name)
         out.append((
-            name, staging[name].count(), int(bronze.current()["rows"]),
-            None if silver is None else int(silver["rows"]), None if gold is None else int(gold["rows"]),
-            keys_equal,
+            name, staging[name].count(), bronze.read().count(),
+            silver.read().count() if silver and silver.exists() else None,
+            gold.read().count() if gold.exists() else None, keys_equal,
         ))
     schema = "table_name string, staged bigint, bronze bigint, silver bigint, gold bigint, keys_equal boolean"
     return lake.spark.createDataFrame(out, schema)
@@ -216,15 +205,13 @@ def inferred_landing_types(spark: SparkSession, root: str) -> DataFrame:
 def clean_tables(staging: dict[str, DataFrame], root: str) -> DataFrame:
     """Replace the cleaned columnar copies of the symbol table (symbol only)
     and of the quote table (eight columns); returns the cleaned quotes."""
-    spark = staging["stock"].sparkSession
-    stock = LakeTable(spark, f"{root.rstrip('/')}/stock")
-    quotes = LakeTable(spark, f"{root.rstrip('/')}/stock_quotes")
-    stock.replace(staging["stock"].select("symbol"))
-    quotes.replace(staging["stock_quotes"].select(
+    quotes = f"{root.rstrip('/')}/stock_quotes"
+    parquet_sink(staging["stock"].select("symbol"), f"{root.rstrip('/')}/stock")
+    parquet_sink(staging["stock_quotes"].select(
         "symbol", "longName", "shortName", "currency", "marketCap", "regularMarketPrice", "regularMarketVolume",
         "regularMarketTime",
-    ))
-    return quotes.read()
+    ), quotes)
+    return parquet_scan(staging["stock_quotes"].sparkSession, quotes)
 
 
 def sql_transform(spark: SparkSession, sql_text: str, inputs: dict[str, DataFrame], target: LakeTable) -> DataFrame:

@@ -4,6 +4,7 @@ CSV options."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options under which every value survives a write and a read: a
@@ -33,7 +34,11 @@ def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """Write CSV with a header that reads back to exactly the same rows with
-    ``csv_scan`` and the table's schema."""
+    ``csv_scan`` and the table's schema. A text that starts with a backslash
+    gets another in front, so that none is taken for the NULL marker."""
+    df = df.select(*[
+        F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
     writer = df.write.mode(mode).options(**_CSV_COMMON).option("quoteAll", "false")
     if compression:
         writer = writer.option("compression", compression)
@@ -49,7 +54,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[
+        F.when(F.col(f.name).startswith("\\"), F.substr(F.col(f.name), F.lit(2))).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
 
 
 def rows_source(spark: SparkSession, rows: list, schema: T.StructType | str | None = None) -> DataFrame:

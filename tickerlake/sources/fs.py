@@ -6,6 +6,8 @@ these helpers; table data is always read and written by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,19 +34,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text`` unless it already exists.
 
     Returns False when the file exists. Creation without overwrite is how a
-    writer claims a commit number: of two writers only one succeeds.
+    writer claims a commit number: of two writers only one succeeds. The text
+    is complete before it appears under its name.
     """
     fs, p = _fs(spark, path)
     if fs.exists(p):
         return False
-    try:
-        out = fs.create(p, False)
-    except Exception:
-        return False
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    part = hadoop.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(part, p, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Exception:
+        fs.delete(part, False)
+        if fs.exists(p):
+            return False
+        raise
     return True
 
 
@@ -61,10 +72,3 @@ def read_text(spark: SparkSession, path: str) -> str:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
-
-
-def stamp(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file, to tell whether it changed."""
-    fs, p = _fs(spark, path)
-    st = fs.getFileStatus(p)
-    return f"{st.getLen()}:{st.getModificationTime()}"

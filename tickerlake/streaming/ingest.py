@@ -72,8 +72,9 @@ class MicroBatchLoader:
         seg = _segment(batch_id)
         if seg not in self.log.segments():
             step = LOADERS[self.table](batch, self.store.read(self.table))
-            self.log.append(step.rows, segment=seg)
+            # A batch counts as done once its rows are logged, so its rejects go first.
             self.store.rejects.append(step.rejects, segment=f"{seg}-{SOURCE_OF[self.table]}")
+            self.log.append(step.rows, segment=seg)
         return self._logged(seg)
 
     def _logged(self, seg: str) -> DataFrame:
