@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake.llm.frames import map_rows, stored, texts
-from tickerlake.llm.words import runs, word_hashes
+from tickerlake.llm.frames import map_rows, texts
+from tickerlake.llm.words import mix, runs, word_hashes
 from tickerlake.session import load
 
 #: Words of the run that stands for a window in the sketch.
@@ -103,10 +103,11 @@ def _spans(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def candidate_windows(rows: DataFrame, sketch: np.ndarray, length: int) -> DataFrame:
-    """Windows estimated repeated: ``window`` (hash), ``doc``, ``mark``, ``start`` and ``stop``.
+    """Windows estimated repeated: ``window`` (hash), ``doc``, ``mark`` and ``start``.
 
     Of equal windows in one batch only those of the smallest document are left to
-    compare. The others are certain to be repeats; they come as spans without ``window``.
+    compare. The others are certain to be repeats; they come as spans, with a ``stop``, and a
+    hash of their own.
     """
     shared = rows.sparkSession.sparkContext.broadcast(sketch)
     bits = int(np.log2(len(sketch) * 4))
@@ -138,23 +139,24 @@ def candidate_windows(rows: DataFrame, sketch: np.ndarray, length: int) -> DataF
             later = np.zeros(len(windows), dtype=bool)
             later[order] = docs[owner[order]] > least
             kept = ~later
-            yield (windows[kept].view(np.int64), docs[owner[kept]], marks[owner[kept]], at[kept], at[kept] + length)
+            yield (windows[kept].view(np.int64), docs[owner[kept]], marks[owner[kept]], at[kept], [None] * int(kept.sum()))
             owner, at = owner[later], at[later]
             for group in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1):
                 if len(group):
                     starts, stops = _spans(at[group], length)
                     k, n = owner[group[0]], len(starts)
-                    yield [None] * n, np.full(n, docs[k]), np.full(n, marks[k]), starts, stops
+                    own = mix(starts.astype(np.uint64) ^ np.uint64(int(docs[k]) << 20 & _LAST)).view(np.int64)
+                    yield own, np.full(n, docs[k]), np.full(n, marks[k]), starts, stops
 
     return map_rows(rows, find, "window long, doc long, mark int, start int, stop int")
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """``(doc, mark, spans)``: words covered by windows that a document of smaller number has too."""
-    windows = stored(candidate_windows(rows, repeated_cells(rows, length), length), "windows")
-    first = F.min("doc").over(Window.partitionBy("window"))  # a row a document, batch and place
-    repeats = windows.where("window is not null").withColumn("first", first).where("doc > first")
-    spans = windows.where("window is null").union(repeats.drop("first"))
+    windows = candidate_windows(rows, repeated_cells(rows, length), length)
+    first = F.min("doc").over(Window.partitionBy("window"))  # one document a batch has rows here
+    spans = windows.withColumn("first", first).where("stop is not null or doc > first").withColumn(
+        "stop", F.coalesce("stop", F.col("start") + length))
     return spans.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
