@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import zlib
 from functools import lru_cache
 from operator import add
@@ -32,6 +33,12 @@ _KEPT_LENGTH = 64
 _SPACE = "▁"
 #: Spaces and the word after them: no piece has a space after another character.
 _WORD = re.compile(" *[^ ]+| +")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: The same, with letters and marks apart: for models that have no piece with both.
+_PART = re.compile(f" *[{_LATIN}]+| *[^ {_LATIN}]+| +")
+#: Agenda entries are whole numbers: a piece's rank, and below it this many bits for the place.
+_PLACE_BITS = 32
+_PLACES = (1 << _PLACE_BITS) - 1
 
 
 class PieceEncoder:
@@ -43,26 +50,33 @@ class PieceEncoder:
         pieces = SentencePieceProcessor(model_proto=model)
         numbers = range(pieces.get_piece_size())
         plain = [i for i in numbers if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
-        self._merges = {pieces.id_to_piece(i): (-pieces.get_score(i), i) for i in plain}
+        plain.sort(key=lambda i: (-pieces.get_score(i), i))
+        self._pieces = [(pieces.id_to_piece(i), i) for i in plain]
+        self._merges = {piece: rank << _PLACE_BITS for rank, (piece, _) in enumerate(self._pieces)}
         self._bytes = {int(pieces.id_to_piece(i)[3:5], 16): i for i in numbers if pieces.is_byte(i)}
         self._text = [b""] * len(numbers)
-        for piece, (_, i) in self._merges.items():
+        for piece, i in self._pieces:
             self._text[i] = piece.replace(_SPACE, " ").encode()
         for value, i in self._bytes.items():
             self._text[i] = bytes([value])
         self._limit, self._seed = int(dropout * 2**32), seed
+        apart = all(_PART.fullmatch(piece.replace(_SPACE, " ")) for piece, _ in self._pieces)
+        self._split = (_PART if apart else _WORD).findall
         self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+        self._older = self._known
 
     def segment(self, word: str, variant: int) -> list[int]:
         """Ids of a word's pieces. The best-scored merge comes first, the leftmost of equals."""
         parts: list[str] = list(word.replace(" ", _SPACE))
-        count, merges, limit = len(parts), self._merges, self._limit
+        count, merges, pieces, limit = len(parts), self._merges, self._pieces, self._limit
         key = zlib.crc32(word.encode(), self._seed * VARIANTS + variant)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        agenda = [(*merges[pair], left, pair) for left, pair in enumerate(map(add, parts, parts[1:])) if pair in merges]
+        agenda = [merges[pair] + left for left, pair in enumerate(map(add, parts, parts[1:])) if pair in merges]
         heapq.heapify(agenda)
         while agenda:
-            _, number, left, merged = heapq.heappop(agenda)
+            entry = heapq.heappop(agenda)
+            left = entry & _PLACES
+            merged, number = pieces[entry >> _PLACE_BITS]
             right = after[left]
             if right >= count or not parts[left] or parts[left] + parts[right] != merged:
                 continue  # one of the two has been merged with another since
@@ -72,31 +86,34 @@ class PieceEncoder:
             after[left] = right = after[right]
             if right < count:
                 before[right] = left
-                pair = merged + parts[right]
-                if pair in merges:
-                    heapq.heappush(agenda, (*merges[pair], left, pair))
+                rank = merges.get(merged + parts[right])
+                if rank is not None:
+                    heapq.heappush(agenda, rank + left)
             if (first := before[left]) >= 0:
-                pair = parts[first] + merged
-                if pair in merges:
-                    heapq.heappush(agenda, (*merges[pair], first, pair))
+                rank = merges.get(parts[first] + merged)
+                if rank is not None:
+                    heapq.heappush(agenda, rank + first)
         ids = []
         for part in filter(None, parts):
             if part in merges:
-                ids.append(merges[part][1])
+                ids.append(pieces[merges[part] >> _PLACE_BITS][1])
             else:
                 ids += [self._bytes[value] for value in part.encode()]
         return ids
 
     def encode(self, text: str, turn: int) -> bytes:
         """Ids of a text as little-endian 16-bit integers; ``turn`` chooses the first word's variant."""
-        if sum(map(len, self._known)) > _KEPT_WORDS:
-            self._known = [{} for _ in range(VARIANTS)]
+        if sum(map(len, self._known)) > _KEPT_WORDS:  # words in use stay for another generation
+            self._known, self._older = [{} for _ in range(VARIANTS)], self._known
         ids = []
-        for turn, word in enumerate(_WORD.findall(text), turn):
+        for turn, word in enumerate(self._split(text), turn):
             variant = turn % VARIANTS
             found = self._known[variant].get(word)
             if found is None:
-                found = np.array(self.segment(word, variant), dtype="<u2").tobytes()
+                found = self._older[variant].get(word)
+                if found is None:
+                    numbers = self.segment(word, variant)
+                    found = struct.pack(f"<{len(numbers)}H", *numbers)
                 if len(word) <= _KEPT_LENGTH:
                     self._known[variant][word] = found
             ids.append(found)
