@@ -31,7 +31,7 @@ from tickerlake.plans.staging import (
     STOCK_QUOTES,
     TableDecl,
 )
-from tickerlake.session import load, new_workspace
+from tickerlake.session import cut_lineage, load, new_workspace
 from tickerlake.sources.lake import LakeTable
 
 log = logging.getLogger(__name__)
@@ -92,9 +92,11 @@ def new_symbols(responses: DataFrame, stock: DataFrame, order: tuple[str, ...] =
     return Step(rows.select(*order, "id", "symbol", *_run_date(order)), _once(rejects))
 
 
-def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] = ("seq", "pos")) -> Step:
-    """Valid quote items whose (symbol, time text) key is new."""
-    classified = payloads.classified_quotes(responses).persist()
+def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] = ("seq", "pos"),
+               on_unknown: str = "reject") -> Step:
+    """Valid quote items whose (symbol, time text) key is new. With
+    ``on_unknown="ignore"`` keys the provider has added don't reject an item."""
+    classified = payloads.classified_quotes(responses, on_unknown).persist()
     good, rejects = payloads.quote_candidates(responses, classified)
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__t", F.col("regularMarketTime"))
     stored = quotes.select(match_key("symbol").alias("__k"), F.col("regularMarketTime").alias("__t"))
@@ -105,7 +107,7 @@ def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] =
 
 def quote_key_winners(responses: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid dated items keyed, winner per key) for duplicate reports."""
-    good = payloads.quote_candidates(responses)[0].persist()
+    good = cut_lineage(payloads.quote_candidates(responses)[0])
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__t", F.col("regularMarketTime"))
     stored = quotes.select("id", match_key("symbol").alias("__k"), F.col("regularMarketTime").alias("__t"))
     winners = key_winners(cand, ["__k", "__t"], ["seq", "pos"], stored, stored_payload=["id"])
@@ -189,6 +191,19 @@ def _commit_step(store: StagingStore, decl: TableDecl, step: Step, run_id: str,
     return {"rejected": rejected, "written": written, "total": int(t.current()["rows"])}
 
 
+def _committed_counts(store: StagingStore, name: str, run_id: str, replace: bool) -> dict | None:
+    """What a step that ``run_id`` has already completed wrote, else None. A
+    step's rejects are committed after its rows, so they show that it is complete."""
+    t, segment = store.table(name), f"{run_id}-{SOURCE_OF[name]}"
+    current = t.current()
+    present = current.get("meta", {}).get("step") == f"{run_id}/{name}" if replace else run_id in t.segments()
+    if not present or segment not in store.rejects.segments():
+        return None
+    total = int(current["rows"])
+    return {"rejected": _segment_rows(store.rejects, segment),
+            "written": total if replace else _segment_rows(t, run_id), "total": total}
+
+
 def _segment_rows(t: LakeTable, segment: str) -> int:
     """Rows committed under ``segment`` (appended folders follow adopted or
     replaced ones, in segment order)."""
@@ -215,8 +230,12 @@ def run_extraction(
     store.ensure_tables()
     report = []
     for name in tables:
-        decl = STAGING_TABLES[name]
+        decl, replace = STAGING_TABLES[name], name == "stock_indicators"
         try:
+            counts = _committed_counts(store, name, run_id, replace)
+            if counts is not None:
+                report.append((name, "ok", counts["rejected"], counts["written"], counts["total"]))
+                continue
             if name == "stock":
                 step = new_symbols(responses["symbol_lists"], store.read("stock"))
             elif name == "stock_quotes":
@@ -225,7 +244,7 @@ def run_extraction(
                 step = new_indicators(responses["company_info"])
             else:
                 step = new_dividends(responses["dividend_series"], store.read("stock_dividends"))
-            counts = _commit_step(store, decl, step, run_id, replace=name == "stock_indicators")
+            counts = _commit_step(store, decl, step, run_id, replace)
             report.append((name, "ok", counts["rejected"], counts["written"], counts["total"]))
         except Exception:
             log.exception("loading %s failed; the run goes on with the next table", name)
@@ -346,9 +365,11 @@ def replay_by_run_date(store: StagingStore, responses: dict[str, DataFrame], run
                                  ("stock_quotes", new_quotes, "quote_responses"),
                                  ("stock_dividends", new_dividends, "dividend_series")):
         step = loader(responses[source], store.read(name), order=order)
+        store.rejects.append(step.rejects, segment=f"{run_id}-{source}")
         appended[name] = _commit_by_run_date(store, STAGING_TABLES[name], step.rows, run_id, replace=False)
         step.release()
-    good, _ = payloads.indicator_documents(responses["company_info"])
+    good, bad = payloads.indicator_documents(responses["company_info"])
+    store.rejects.append(_once(bad), segment=f"{run_id}-company_info")
     keyed = good.withColumn("__k", match_key("ticker"))
     first = first_wins(keyed, ["run_date", "__k"], ["seq"]).drop("__k")
     # Per refresh date at most one document per ticker: windows bounded by the ticker count.

@@ -154,7 +154,9 @@ def run_report(responses: DataFrame, quotes: DataFrame, rejects: DataFrame) -> D
         F.count(F.when(F.col("stage") == "item", 1)).alias("failed_items"),
         F.count(F.when(F.col("stage") == "validate", 1)).alias("invalid_items"),
     )
-    appended = new_quotes(responses, quotes).rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("appended"))
+    step = new_quotes(responses, quotes)
+    step.release()  # its rows are written already
+    appended = step.rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("appended"))
     out = resp
     for part in (n_items, stages, appended):
         out = out.join(part, on="run_date", how="left")

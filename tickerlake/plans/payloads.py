@@ -233,9 +233,12 @@ def quote_response_rejects(responses: DataFrame) -> DataFrame:
                     F.col("request_symbol"), None)
 
 
-def classify_quote_items(items: DataFrame) -> DataFrame:
+def classify_quote_items(items: DataFrame, on_unknown: str = "reject") -> DataFrame:
     """Adds ``__stage`` (NULL, ``item`` or ``validate``), ``__reason`` and a
-    typed column per staging quote column."""
+    typed column per staging quote column. Items with undeclared keys are
+    rejected, or keep their declared ones if ``on_unknown`` is ``ignore``."""
+    if on_unknown not in ("reject", "ignore"):
+        raise ValueError(f"on_unknown must be 'reject' or 'ignore', not {on_unknown!r}")
     item = F.col("__item")
     df = items.select(
         "*", F.try_variant_get(item, "$", "map<string,variant>").alias("__m"),
@@ -249,7 +252,8 @@ def classify_quote_items(items: DataFrame) -> DataFrame:
     spec = [(c.name, c.name, c.type, c.max_length) for c in STOCK_QUOTES.payload_columns if c.name != "symbol"]
     early = [
         (m.isNull(), "item is not a JSON object"),
-        (F.size(unknown) > 0, F.concat(F.lit("unknown key: "), F.array_join(unknown, ", "))),
+        *([(F.size(unknown) > 0, F.concat(F.lit("unknown key: "), F.array_join(unknown, ", ")))]
+          if on_unknown == "reject" else []),
         (sym_kind.isNull() | (sym_kind == "null"), "missing symbol"),
         (sym_kind != "string", "symbol is not text"),
         (F.length(F.try_variant_get(sym, "$", "string")) > max_sym, f"symbol longer than {max_sym}"),
@@ -264,7 +268,7 @@ def classify_quote_items(items: DataFrame) -> DataFrame:
     )
 
 
-def classified_quotes(responses: DataFrame) -> DataFrame:
+def classified_quotes(responses: DataFrame, on_unknown: str = "reject") -> DataFrame:
     """Every quote response and item, parsed once: one row per rejected
     response (``pos`` NULL) and one per item of an accepted response, with
     ``__stage`` and ``__reason`` (NULL for valid items) and the typed
@@ -275,7 +279,7 @@ def classified_quotes(responses: DataFrame) -> DataFrame:
         F.posexplode_outer(F.when(F.col("__reason").isNull(), F.col("__arr"))).alias("pos", "__item"),
     )
     rows = fenced_where(rows, F.col("__response").isNotNull() | F.col("pos").isNotNull())
-    classified = classify_quote_items(rows.withColumn("pos", F.col("pos").cast("int")))
+    classified = classify_quote_items(rows.withColumn("pos", F.col("pos").cast("int")), on_unknown)
     return classified.withColumn(
         "__stage", F.when(F.col("__response").isNotNull(), F.lit("response")).otherwise(F.col("__stage"))
     ).withColumn("__reason", F.coalesce(F.col("__response"), F.col("__reason")))

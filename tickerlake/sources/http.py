@@ -5,7 +5,8 @@ concurrent requests); each task calls the transport for its keys and emits
 one row per request: the body, or the transport error. The fetched rows
 are materialised once in the shared checkpoint folder before anything else
 reads them, so a request is not repeated by later stages; each row then
-gets its arrival order ``seq``.
+gets its arrival order ``seq``, which continues that of the store it goes to.
+The loaders can read the result as it is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickerlake.operators.loading import number_rows
 from tickerlake.session import cut_lineage
@@ -45,6 +47,9 @@ class HttpTransport:
                 with urllib.request.urlopen(target, timeout=self.timeout) as resp:
                     return resp.status, resp.read().decode("utf-8", errors="replace")
             except urllib.error.HTTPError as exc:
+                if attempt < self.retries and (exc.code == 429 or exc.code >= 500):
+                    time.sleep(self.backoff * (2**attempt))
+                    continue
                 return exc.code, exc.read().decode("utf-8", errors="replace")
             except Exception as exc:
                 last = exc
@@ -68,10 +73,15 @@ def _fetcher(transport: Transport):
     return fetch
 
 
-def api_fetch(keys: DataFrame, key: str, url: Column, transport: Transport, concurrency: int = 8) -> DataFrame:
-    """One request per key; returns seq, request_symbol, url, fetched_at,
-    status, body, error. ``seq`` follows completion time (then key)."""
+def api_fetch(keys: DataFrame, key: str, url: Column, transport: Transport, concurrency: int = 8,
+              after: int = 0, run_date: dt.date | None = None) -> DataFrame:
+    """One request per key; returns seq, request_symbol, run_date, url,
+    fetched_at, status, body, error. ``seq`` follows request time (then key)
+    and starts above ``after``, the greatest one stored so far: loaders take
+    equal ones for copies. All rows have the same ``run_date``, by default
+    today's (UTC)."""
+    day = run_date or dt.datetime.now(dt.timezone.utc).date()
     requests = keys.select(keys[key].alias("request_symbol"), url.alias("url")).repartition(concurrency)
     fetched = cut_lineage(requests.mapInPandas(_fetcher(transport), FETCH_SCHEMA))
-    return number_rows(fetched, ["fetched_at", "request_symbol", "url"], "seq").select(
-        "seq", "request_symbol", "url", "fetched_at", "status", "body", "error")
+    return number_rows(fetched, ["fetched_at", "request_symbol", "url"], "seq", after).select(
+        "seq", "request_symbol", F.lit(day).alias("run_date"), "url", "fetched_at", "status", "body", "error")

@@ -75,6 +75,7 @@ class MicroBatchLoader:
             # A batch counts as done once its rows are logged, so its rejects go first.
             self.store.rejects.append(step.rejects, segment=f"{seg}-{SOURCE_OF[self.table]}")
             self.log.append(step.rows, segment=seg)
+            step.release()
         return self._logged(seg)
 
     def _logged(self, seg: str) -> DataFrame:
