@@ -160,6 +160,15 @@ def test_pieces_vary_and_decode_to_the_text(docs):
     assert len({varied.encode(text, k) for k in range(4)}) > 1
 
 
+def test_a_frequent_word_is_cut_anew_at_every_place(spark):
+    model = piece_encoding.shared_model(spark).value
+    encoder = piece_encoding.PieceEncoder(model, 0.1, 1)
+    ids = np.frombuffer(encoder.encode(" considerable\n" * 2000, 0), "<u2")
+    ways = [tuple(way) for way in np.split(ids, np.flatnonzero(ids == ids[-1]) + 1)[:-1]]
+    assert len(ways) == 2000 and len(set(ways)) > 10
+    assert encoder.decode(ids).decode() == " considerable\n" * 2000
+
+
 def test_models_learn_from_labels(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}  # two invented languages
     random = np.random.default_rng(2)

@@ -1,20 +1,17 @@
-"""SentencePiece segmentations that vary from word to word, by merge dropout.
+"""SentencePiece segmentations that vary from place to place, by merge dropout.
 
-Pieces are merged by their scores, as in byte-pair encoding, from an agenda of
-neighbouring pairs. Each candidate merge is skipped with a given probability, decided by a keyed
-hash of the merge, its place and the word's variant. So a text is cut in ever new ways, the
-same ones whenever the job runs again, and every way decodes to the same text.
+Pieces are merged by their scores, as in byte-pair encoding, and each candidate merge is skipped
+with a given probability, anew at every place of every text. The draws are seeded by the text.
+So words are cut in ever new ways, the same ones whenever the job runs again, and every way
+decodes to the same text.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
-import re
-import struct
 import zlib
 from functools import lru_cache
-from operator import add
+from threading import Thread
 
 import numpy as np
 import pyarrow as pa
@@ -25,99 +22,38 @@ from tickerlake.llm.frames import map_rows, texts
 from tickerlake.session import load
 
 DROPOUT = 0.1
-#: Segmentations drawn for each word; its occurrences take turns with them.
-VARIANTS = 4
 SEED = 17
-_KEPT_WORDS = 400_000
-_KEPT_LENGTH = 64
 _SPACE = "▁"
-#: Spaces and the word after them: no piece has a space after another character.
-_WORD = re.compile(" *[^ ]+| +")
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-#: The same, with letters and marks apart: for models that have no piece with both.
-_PART = re.compile(f" *[{_LATIN}]+| *[^ {_LATIN}]+| +")
-#: Agenda entries are whole numbers: a piece's rank, and below it this many bits for the place.
-_PLACE_BITS = 32
-_PLACES = (1 << _PLACE_BITS) - 1
+#: A normalizer_spec that leaves texts as they are. Fields at the end of a serialised model replace earlier ones.
+_AS_IS = b"\x1a\x12\x0a\x08identity\x12\x00\x18\x00\x20\x00\x28\x01"
 
 
 class PieceEncoder:
-    """Segments words with the pieces and scores of a SentencePiece BPE model with byte fallback."""
+    """Segments texts with the pieces and scores of a SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model: bytes, dropout: float, seed: int):
         from sentencepiece import SentencePieceProcessor
 
-        pieces = SentencePieceProcessor(model_proto=model)
-        numbers = range(pieces.get_piece_size())
-        plain = [i for i in numbers if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
-        plain.sort(key=lambda i: (-pieces.get_score(i), i))
-        self._pieces = [(pieces.id_to_piece(i), i) for i in plain]
-        self._merges = {piece: rank << _PLACE_BITS for rank, (piece, _) in enumerate(self._pieces)}
-        self._bytes = {int(pieces.id_to_piece(i)[3:5], 16): i for i in numbers if pieces.is_byte(i)}
-        self._text = [b""] * len(numbers)
-        for piece, i in self._pieces:
-            self._text[i] = piece.replace(_SPACE, " ").encode()
-        for value, i in self._bytes.items():
-            self._text[i] = bytes([value])
-        self._limit, self._seed = int(dropout * 2**32), seed
-        apart = all(_PART.fullmatch(piece.replace(_SPACE, " ")) for piece, _ in self._pieces)
-        self._split = (_PART if apart else _WORD).findall
-        self._known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-        self._older = self._known
-
-    def segment(self, word: str, variant: int) -> list[int]:
-        """Ids of a word's pieces. The best-scored merge comes first, the leftmost of equals."""
-        parts: list[str] = list(word.replace(" ", _SPACE))
-        count, merges, pieces, limit = len(parts), self._merges, self._pieces, self._limit
-        key = zlib.crc32(word.encode(), self._seed * VARIANTS + variant)
-        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        agenda = [merges[pair] + left for left, pair in enumerate(map(add, parts, parts[1:])) if pair in merges]
-        heapq.heapify(agenda)
-        while agenda:
-            entry = heapq.heappop(agenda)
-            left = entry & _PLACES
-            merged, number = pieces[entry >> _PLACE_BITS]
-            right = after[left]
-            if right >= count or not parts[left] or parts[left] + parts[right] != merged:
-                continue  # one of the two has been merged with another since
-            if ((key ^ (number * 0x9E3779B1 + left * 0x85EBCA6B)) * 0xC2B2AE3D >> 7) & 0xFFFFFFFF < limit:
-                continue
-            parts[left], parts[right] = merged, ""
-            after[left] = right = after[right]
-            if right < count:
-                before[right] = left
-                rank = merges.get(merged + parts[right])
-                if rank is not None:
-                    heapq.heappush(agenda, rank + left)
-            if (first := before[left]) >= 0:
-                rank = merges.get(parts[first] + merged)
-                if rank is not None:
-                    heapq.heappush(agenda, rank + first)
-        ids = []
-        for part in filter(None, parts):
-            if part in merges:
-                ids.append(pieces[merges[part] >> _PLACE_BITS][1])
-            else:
-                ids += [self._bytes[value] for value in part.encode()]
-        return ids
-
-    def encode(self, text: str, turn: int) -> bytes:
-        """Ids of a text as little-endian 16-bit integers; ``turn`` chooses the first word's variant."""
-        if sum(map(len, self._known)) > _KEPT_WORDS:  # words in use stay for another generation
-            self._known, self._older = [{} for _ in range(VARIANTS)], self._known
+        self._pieces = pieces = SentencePieceProcessor(model_proto=model + _AS_IS)
+        self._text = [b""] * pieces.get_piece_size()
+        for i in range(len(self._text)):
+            if pieces.is_byte(i):
+                self._text[i] = bytes([int(pieces.id_to_piece(i)[3:5], 16)])
+            elif not (pieces.is_control(i) or pieces.is_unknown(i)):
+                self._text[i] = pieces.id_to_piece(i).replace(_SPACE, " ").encode()
+        self._dropout, self._seed = dropout, seed
+
+    def encode(self, text: str, key: int) -> bytes:
+        """Ids of a text as little-endian 16-bit integers; ``key`` and the seed choose the skipped merges."""
+        from sentencepiece import set_random_generator_seed
+
         ids = []
-        for turn, word in enumerate(self._split(text), turn):
-            variant = turn % VARIANTS
-            found = self._known[variant].get(word)
-            if found is None:
-                found = self._older[variant].get(word)
-                if found is None:
-                    numbers = self.segment(word, variant)
-                    found = struct.pack(f"<{len(numbers)}H", *numbers)
-                if len(word) <= _KEPT_LENGTH:
-                    self._known[variant][word] = found
-            ids.append(found)
-        return b"".join(ids)
+        # The library seeds its generator once in each thread, so every text gets a thread of its own.
+        set_random_generator_seed(zlib.crc32(key.to_bytes(8, "little"), self._seed) >> 1)
+        thread = Thread(target=lambda: ids.append(self._pieces.sample_encode_as_numpy(text, -1, self._dropout)))
+        thread.start()
+        thread.join()
+        return ids[0].astype("<u2").tobytes()
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of any segmentation, in UTF-8."""
