@@ -149,8 +149,11 @@ def test_archives_return_every_page(spark):
 
 
 def test_pieces_vary_and_decode_to_the_text(docs):
-    decoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs, dropout=0.3))
-    assert {r.doc_id: r.text for r in decoded.collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
+    blocks = ["▁", "a▁b ▁ c", "▁▂▃ ▁▁"]  # the character that stands for spaces in pieces
+    more = docs.sparkSession.createDataFrame([(100 + i, t, "en", i, "x") for i, t in enumerate(blocks)], COLUMNS)
+    decoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs.union(more), dropout=0.3))
+    want = {i: t or "" for i, t in enumerate(TEXTS)} | {100 + i: t for i, t in enumerate(blocks)}
+    assert {r.doc_id: r.text for r in decoded.collect()} == want
     model = piece_encoding.shared_model(docs.sparkSession).value
     plain, varied = (piece_encoding.PieceEncoder(model, rate, 1) for rate in (0.0, 0.3))
     from sentencepiece import SentencePieceProcessor

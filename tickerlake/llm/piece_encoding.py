@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
-from threading import Thread
 
 import numpy as np
 import pyarrow as pa
@@ -42,18 +42,21 @@ class PieceEncoder:
             elif not (pieces.is_control(i) or pieces.is_unknown(i)):
                 self._text[i] = pieces.id_to_piece(i).replace(_SPACE, " ").encode()
         self._dropout, self._seed = dropout, seed
+        # Pieces have this character for a space, so one in the text itself is written byte by byte.
+        self._mark = np.array([self._text.index(bytes([value])) for value in _SPACE.encode()], "<u2")
 
     def encode(self, text: str, key: int) -> bytes:
         """Ids of a text as little-endian 16-bit integers; ``key`` and the seed choose the skipped merges."""
         from sentencepiece import set_random_generator_seed
 
-        ids = []
+        def draw() -> list[np.ndarray]:
+            parts = [self._pieces.sample_encode_as_numpy(part, -1, self._dropout) for part in text.split(_SPACE)]
+            return [ids for part in parts for ids in (self._mark, part)][1:]
+
         # The library seeds its generator once in each thread, so every text gets a thread of its own.
         set_random_generator_seed(zlib.crc32(key.to_bytes(8, "little"), self._seed) >> 1)
-        thread = Thread(target=lambda: ids.append(self._pieces.sample_encode_as_numpy(text, -1, self._dropout)))
-        thread.start()
-        thread.join()
-        return ids[0].astype("<u2").tobytes()
+        with ThreadPoolExecutor(1) as thread:
+            return np.concatenate(thread.submit(draw).result()).astype("<u2").tobytes()
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of any segmentation, in UTF-8."""
