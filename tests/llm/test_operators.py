@@ -188,3 +188,6 @@ def test_models_learn_from_labels(spark):
     scores = {r.doc_id: r.predicted for r in quality.score_quality(docs, quality.learn_quality(docs, labels)).collect()}
     assert sum(scores[i] == int(i % 5 > 0) for i in range(150, 200)) >= 48
     assert quality.score_quality(docs, None).where("predicted = 1").count() == 0
+    assert quality.drop_poor(docs, labels).count() < docs.count()
+    for unusable in (labels.where("false"), labels.withColumn("doc_id", F.col("doc_id") + 5000)):
+        assert quality.drop_poor(docs, unusable).count() == docs.count()

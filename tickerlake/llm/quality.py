@@ -120,8 +120,14 @@ def score_quality(docs: DataFrame, model: NeighbourVote | None, doc_id: str = "d
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to be of poor quality; rows without a doc_id stay."""
-    poor = score_quality(docs, learn_quality(docs, labels)).where("predicted = 0")
+    """``docs`` without those predicted to be of poor quality; rows without a doc_id stay.
+
+    If no document has a label, nothing can be predicted and all documents stay.
+    """
+    model = learn_quality(docs, labels)
+    if model is None:
+        return docs
+    poor = score_quality(docs, model).where("predicted = 0")
     return docs.join(poor.select(F.col("doc_id").alias("__poor")), F.col("doc_id") == F.col("__poor"), "left_anti")
 
 
