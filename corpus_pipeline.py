@@ -1,6 +1,7 @@
 """From raw documents to training sequences, in five stages.
 
-Each stage gets what the one before has kept. ``run`` writes every stage's result as Parquet in
+Each stage gets what the one before has kept. The first one gives every row a number, in the order of
+doc_id, by which the others tell rows apart: a doc_id may be missing or occur more than once. ``run`` writes every stage's result as Parquet in
 the shared workspace and reads it back for the next.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.llm.exact_dedup import drop_copies
-from tickerlake.llm.frames import stored
+from tickerlake.llm.frames import numbered, stored
 from tickerlake.llm.ngram_join import drop_similar
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.quality import drop_poor
@@ -18,23 +19,23 @@ from tickerlake.session import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that look like those labelled as poor."""
-    return drop_poor(docs, load(spark, folder, "labels"))
+    """Number the rows and drop documents that look like those labelled as poor."""
+    return drop_poor(numbered(docs, "doc_id", "row"), load(spark, folder, "labels"), "row")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of documents that are equal but for white space."""
-    return drop_copies(docs)
+    return drop_copies(docs, "row")
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of documents that share four fifths of their runs of five words."""
-    return drop_similar(docs)
+    return drop_similar(docs, "row")
 
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
-    return cut_repeats(docs)
+    return cut_repeats(docs, doc_id="row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -172,6 +172,20 @@ def test_a_frequent_word_is_cut_anew_at_every_place(spark):
     assert encoder.decode(ids).decode() == " considerable\n" * 2000
 
 
+def test_rows_without_an_id_of_their_own_are_packed_once(spark):
+    import corpus_pipeline
+
+    other = " ".join(_words(60, 6))
+    near = " ".join([*_BASE[:59], "end"])
+    rows = [(7, TEXTS[5]), (7, TEXTS[5]), (None, TEXTS[5]), (None, near), (7, other), (None, other), (3, "one")]
+    folder = new_workspace(spark, "repeated_ids")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert sorted(r.doc_id for r in packed) == [3, 7, 7]
+    assert len({r.ids_crc32 for r in packed}) == 3
+
+
 def test_models_learn_from_labels(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}  # two invented languages
     random = np.random.default_rng(2)

@@ -19,6 +19,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, order: str, name: str) -> DataFrame:
+    """Store ``df`` with a number of its own for each row, in the column ``name``.
+
+    Numbers follow the column ``order``, nulls last; they are unique but have gaps.
+    """
+    keys = [F.col(order).asc_nulls_last(), F.col(name)]
+    placed = df.withColumn(name, F.monotonically_increasing_id())
+    return stored(placed.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
+        name, F.monotonically_increasing_id()), "numbered")
+
+
 def map_rows(
     df: DataFrame, function: Callable[[Iterable[dict]], Iterable[tuple]], schema: str
 ) -> DataFrame:

@@ -119,16 +119,17 @@ def score_quality(docs: DataFrame, model: NeighbourVote | None, doc_id: str = "d
                     f"doc_id {kind}, score double, predicted int")
 
 
-def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those predicted to be of poor quality; rows without a doc_id stay.
+def drop_poor(docs: DataFrame, labels: DataFrame, row: str = "doc_id") -> DataFrame:
+    """``docs`` without those predicted to be of poor quality; rows without a value in ``row`` stay.
 
+    ``row`` is the column that tells rows apart; labels are found by doc_id.
     If no document has a label, nothing can be predicted and all documents stay.
     """
     model = learn_quality(docs, labels)
     if model is None:
         return docs
-    poor = score_quality(docs, model).where("predicted = 0")
-    return docs.join(poor.select(F.col("doc_id").alias("__poor")), F.col("doc_id") == F.col("__poor"), "left_anti")
+    poor = score_quality(docs, model, row).where("predicted = 0")
+    return docs.join(poor.select(F.col("doc_id").alias("__poor")), F.col(row) == F.col("__poor"), "left_anti")
 
 
 def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,15 +197,15 @@ def remove_repeats(
     return map_rows(found, cut, f"doc_id {kind}, mark int, n_words long, n_removed long, kept string")
 
 
-def cut_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_chars`` brought up to date.
 
     Texts without repeats stay as they are; documents of which nothing is left are dropped.
     """
-    cut = remove_repeats(docs, length=length).where("n_removed > 0").select(
+    cut = remove_repeats(docs, doc_id, length=length).where("n_removed > 0").select(
         F.col("doc_id").alias("__doc"), F.col("mark").alias("__mark"), F.col("kept").alias("__kept"))
     cut = cut.dropDuplicates(["__doc", "__mark"])
-    same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.hash("text") == F.col("__mark"))
+    same = F.col(doc_id).eqNullSafe(F.col("__doc")) & (F.hash("text") == F.col("__mark"))
     text = F.coalesce("__kept", "text")
     values = {"text": text, "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(
         F.length("__kept")) if "n_chars" in docs.columns else None}
