@@ -64,6 +64,15 @@ def test_similar_documents_are_linked(docs, empty):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_similar_documents_without_an_id_of_their_own_are_linked(spark):
+    near = [" ".join([*_BASE[:59], end]) for end in ("end", "stop")]
+    rows = [(None, near[0]), (None, near[0]), (4, near[1]), (9, " ".join(_words(60, 7))), (9, " ".join(_words(60, 8)))]
+    docs = spark.createDataFrame([*rows, (12, " ".join([*_words(60, 8)[:59], "end"]))], "doc_id long, text string")
+    linked = ngram_join.link_documents(docs).collect()
+    assert [r.component_id for r in linked if r.doc_id is None] == [4, 4]
+    assert [r.component_id for r in linked if r.doc_id == 12] == [9]
+
+
 def test_blocks_connect_what_all_pairs_connect():
     random = np.random.default_rng(0)
     sets = [np.sort(random.choice(120, random.integers(60, 100), replace=False)).astype(np.uint64) for _ in range(120)]
