@@ -157,6 +157,15 @@ def test_archives_return_every_page(spark):
         assert i == 3 or bytes(got[i].payload) == data
 
 
+def test_archives_keep_both_payloads_of_a_repeated_page(spark):
+    first, second = "<p>" + "invented page " * 100, "<p>" + "another page " * 100
+    pages = spark.createDataFrame([(1, "", first), (1, "", second), (2, "", first)], "page_id long, url string, html string")
+    path = new_workspace(spark, "archives") + "/warc"
+    warc.write_archives(pages, path)
+    got = sorted((r.page_id, r.record_type, r.refers_to or 0, bytes(r.payload).decode()) for r in warc.read_archives(spark, path).collect())
+    assert got == [(1, "response", 0, second), (1, "revisit", 2, ""), (2, "response", 0, first)]
+
+
 def test_pieces_vary_and_decode_to_the_text(docs):
     blocks = ["▁", "a▁b ▁ c", "▁▂▃ ▁▁"]  # the character that stands for spaces in pieces
     more = docs.sparkSession.createDataFrame([(100 + i, t, "en", i, "x") for i, t in enumerate(blocks)], COLUMNS)

@@ -77,11 +77,11 @@ def read_archive(data: bytes) -> Iterator[bytes]:
 
 
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """``(revisit, refers_to)``: pages whose payload the page with the largest id has too."""
+    """``(revisit, revisit_digest, refers_to)``: pages whose payload the page with the largest id has too."""
     long = pages.where(F.octet_length("html") >= LEAST_REVISIT).select("page_id", F.sha1("html").alias("digest"))
     held = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies"))
     return long.join(held.where("copies > 1"), "digest").where("page_id < refers_to").select(
-        F.col("page_id").alias("revisit"), "refers_to").distinct()
+        F.col("page_id").alias("revisit"), F.col("digest").alias("revisit_digest"), "refers_to").distinct()
 
 
 def build_dictionary(pages: DataFrame) -> bytes:
@@ -98,9 +98,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html; a null html is empty) to
     archives in the folder ``path``, one for each partition."""
     dictionary = pages.sparkSession.sparkContext.broadcast(build_dictionary(pages))
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).join(
-        find_revisits(pages), F.col("page_id") == F.col("revisit"), "left")
-    rows = rows.select("page_id", "url", F.col("html").cast("binary").alias("html"), F.sha1("html").alias("digest"), "refers_to")
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", "url", html.cast("binary").alias("html"), F.sha1(html).alias("digest")).join(
+        find_revisits(pages), F.expr("page_id = revisit and digest = revisit_digest"), "left")
+    rows = rows.select("page_id", "url", "html", "digest", "refers_to")
 
     def frames(batches):
         data = dictionary.value
