@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import exact_dedup, language_id, ngram_join, packing, piece_encoding, quality, substring_dedup
 from tickerlake.llm import token_store, topk_search, warc
-from tickerlake.session import new_workspace
+from tickerlake.session import lake_root, new_workspace
 
 COLUMNS = "doc_id long, text string, lang string, doc long, window string"  # the last two clash with inner names
 
@@ -204,6 +205,27 @@ def test_rows_without_an_id_of_their_own_are_packed_once(spark):
     assert len({r.ids_crc32 for r in packed}) == 3
 
 
+def test_the_pipeline_leaves_its_result_only(spark):
+    import corpus_pipeline
+
+    folder = new_workspace(spark, "clashing_names")
+    rows = [(i, " ".join(_words(40, i)), f"r{i}", i) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string, mark int")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+
+    def tables():
+        return {p.parent for p in Path(lake_root(spark).removeprefix("file:")).rglob("*.parquet") if p.is_file()}
+
+    before = tables()
+    packed = corpus_pipeline.run(spark, folder)
+    assert {p.name for p in tables() - before} == {"packing"} and packed.count() == 4
+    kept = corpus_pipeline.keep_good(spark, docs, folder)
+    for stage in (corpus_pipeline.keep_distinct, corpus_pipeline.keep_dissimilar, corpus_pipeline.keep_first_passages):
+        kept = stage(spark, kept, folder)
+    assert sorted(kept.select("row", "mark").collect()) == [(r, m) for _, _, r, m in rows]
+
+
 def test_models_learn_from_labels(spark):
     letters = {"aa": "abcde", "bb": "vwxyz"}  # two invented languages
     random = np.random.default_rng(2)

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.frames import stored
-from tickerlake.session import load, new_workspace
+from tickerlake.llm.frames import stored, working_folder
+from tickerlake.session import load
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: State on disk; its many small stores don't reserve space ahead.
@@ -74,7 +74,7 @@ def find_copies(
         F.col(doc_id).alias("doc_id"), digest(normalised(text)).alias("digest"),
         F.length(F.coalesce(F.col(text), F.lit(""))).alias("points"), F.input_file_name().alias("locator")), "arrivals")
     stream = spark.readStream.schema(arrived.schema).parquet(arrived.inputFiles()[0].rpartition("/")[0])
-    groups = stored(track(stream, state or f"{new_workspace(spark, 'copies')}/state"), "groups")
+    groups = stored(track(stream, state or f"{working_folder(spark, 'copies')}/state"), "groups")
     copies = arrived.join(groups, "digest").select(
         "doc_id", "digest", "group_size", (-F.col("best.minus_id")).alias("keep_id"))
     hits = copies.where("group_size > 1").select(F.col("doc_id").alias("hit"), F.col("digest").alias("hit_digest"))

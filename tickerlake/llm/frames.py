@@ -3,22 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.session import new_workspace
 
+_working: ContextVar[list[str] | None] = ContextVar("working folders", default=None)
+
+
+def working_folder(spark: SparkSession, name: str) -> str:
+    """A new folder of the shared workspace; inside ``finished`` it lasts until that ends."""
+    path = new_workspace(spark, name)
+    if (folders := _working.get()) is not None:
+        folders.append(path)
+    return path
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder of the shared workspace
     and read it back: later steps neither repeat its work nor see it change."""
-    path = f"{new_workspace(df.sparkSession, name)}/{name}"
+    path = f"{working_folder(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def finished(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, then delete all tables that were stored on the way."""
+    folders: list[str] = []
+    before = _working.set(folders)
+    try:
+        result = build()
+        _working.reset(before)
+        return stored(result, name)
+    finally:
+        if _working.get() is folders:
+            _working.reset(before)
+        for path in folders:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def numbered(df: DataFrame, order: str, name: str) -> DataFrame:
     """Store ``df`` with a number of its own for each row, in the column ``name``.
 

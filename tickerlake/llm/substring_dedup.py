@@ -14,7 +14,8 @@ mostly have the same one, so far fewer have to be counted.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.frames import map_rows, texts
@@ -116,7 +117,7 @@ def candidate_windows(rows: DataFrame, sketch: np.ndarray, length: int) -> DataF
         cells = shared.value
         for b in batches:
             docs = np.array(b["doc"], dtype=np.int64)
-            marks = np.array(b["mark"], dtype=np.int32)
+            marks = np.array(b["mark"], dtype=np.int64)
             found, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for k, words in enumerate(word_hashes(b["text"])):
                 keys = anchors(words, length)
@@ -148,7 +149,7 @@ def candidate_windows(rows: DataFrame, sketch: np.ndarray, length: int) -> DataF
                     own = mix(starts.astype(np.uint64) ^ np.uint64(int(docs[k]) << 20 & _LAST)).view(np.int64)
                     yield own, np.full(n, docs[k]), np.full(n, marks[k]), starts, stops
 
-    return map_rows(rows, find, "window long, doc long, mark int, start int, stop int")
+    return map_rows(rows, find, "window long, doc long, mark long, start int, stop int")
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
@@ -171,8 +172,7 @@ def remove_repeats(
     Documents without a doc_id count as last, and don't take words from each other. Null and
     blank texts have no words. ``doc_id`` must be an integer column.
     """
-    number = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("doc")
-    rows = texts(docs, F.col(doc_id).alias("doc_id"), number, F.hash(text).alias("mark"), text=text)
+    rows = texts(docs, F.col(doc_id).alias("doc_id"), *_identity(doc_id, text), text=text)
     spans = repeated_spans(rows.select("doc", "mark", "text"), length)
     found = rows.join(spans, ["doc", "mark"], "left").select(
         "doc_id", "mark", "text", F.col("spans.start").alias("starts"), F.col("spans.stop").alias("stops"))
@@ -184,32 +184,51 @@ def remove_repeats(
             for value, begin, end in zip(b["text"], starts, stops):
                 words = (value or b"").split()
                 counts.append(len(words))
-                if begin:
-                    depth = np.zeros(len(words) + 1, dtype=np.int64)
-                    np.add.at(depth, begin, 1)
-                    np.add.at(depth, end, -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
+                words = _outside(words, begin, end)
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode())
             yield b["doc_id"], b["mark"], counts, removed, kept
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return map_rows(found, cut, f"doc_id {kind}, mark int, n_words long, n_removed long, kept string")
+    return map_rows(found, cut, f"doc_id {kind}, mark long, n_words long, n_removed long, kept string")
+
+
+def _identity(doc_id: str, text: str) -> tuple[Column, Column]:
+    """``doc``, by which documents are ordered, and ``mark``, a hash that tells those without a doc_id apart."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64(text).alias("mark")
+
+
+def _outside(words: list[bytes], starts: list[int] | None, stops: list[int] | None) -> list[bytes]:
+    """The words that no span covers."""
+    if not starts:
+        return words
+    depth = np.zeros(len(words) + 1, dtype=np.int64)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, stops, -1)
+    return [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
+
+
+def _cut(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+    return pd.Series([None if value is None else b" ".join(_outside(value.encode().split(), begin, end)).decode()
+                      for value, begin, end in zip(text, starts, stops)], dtype=object)
 
 
 def cut_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_chars`` brought up to date.
 
     Texts without repeats stay as they are; documents of which nothing is left are dropped.
+    Each document meets its repeated spans once, with all its columns.
     """
-    cut = remove_repeats(docs, doc_id, length=length).where("n_removed > 0").select(
-        F.col("doc_id").alias("__doc"), F.col("mark").alias("__mark"), F.col("kept").alias("__kept"))
-    cut = cut.dropDuplicates(["__doc", "__mark"])
-    same = F.col(doc_id).eqNullSafe(F.col("__doc")) & (F.hash("text") == F.col("__mark"))
-    text = F.coalesce("__kept", "text")
-    values = {"text": text, "n_chars": F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(
-        F.length("__kept")) if "n_chars" in docs.columns else None}
-    return docs.join(cut, same, "left").where("__kept is null or __kept <> ''").select(
+    spans = repeated_spans(texts(docs, *_identity(doc_id, "text")), length).select(
+        F.col("doc").alias("__doc"), F.col("mark").alias("__mark"), F.col("spans").alias("__spans"))
+    number, mark = _identity(doc_id, "text")
+    found = docs.join(spans, (number == F.col("__doc")) & (mark == F.col("__mark")), "left")
+    repeats = F.when(F.col("__spans").isNotNull(), F.col("text"))  # other texts don't go through Python
+    found = found.withColumn("__kept", F.pandas_udf(_cut, "string")(repeats, F.col("__spans.start"), F.col("__spans.stop")))
+    values = {"text": F.coalesce("__kept", "text")}
+    if "n_chars" in docs.columns:
+        values["n_chars"] = F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("__kept"))
+    return found.where("__kept is null or __kept <> ''").select(
         *[values[c].cast(docs.schema[c].dataType).alias(c) if c in values else F.col(c) for c in docs.columns])
 
 
