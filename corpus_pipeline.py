@@ -1,8 +1,9 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage gets what the one before has kept. The first one gives every row a number, in the order of
-doc_id, by which the others tell rows apart: a doc_id may be missing or occur more than once. ``run`` writes every stage's result as Parquet in
-the shared workspace and reads it back for the next.
+doc_id, by which the others tell rows apart: a doc_id may be missing or occur more than once. ``run`` writes every
+stage's result as Parquet in the shared workspace and reads it back for the next; what a stage has worked with is
+deleted as soon as its result is written.
 """
 
 from __future__ import annotations
@@ -10,32 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.llm.exact_dedup import drop_copies
-from tickerlake.llm.frames import numbered, stored
+from tickerlake.llm.frames import finished, numbered
 from tickerlake.llm.ngram_join import drop_similar
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.quality import drop_poor
 from tickerlake.llm.substring_dedup import cut_repeats
 from tickerlake.session import load
 
+#: The column that holds a row's number; documents may not have one of this name.
+ROW = "__row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Number the rows and drop documents that look like those labelled as poor."""
-    return drop_poor(numbered(docs, "doc_id", "row"), load(spark, folder, "labels"), "row")
+    return drop_poor(numbered(docs, "doc_id", ROW), load(spark, folder, "labels"), ROW)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of documents that are equal but for white space."""
-    return drop_copies(docs, "row")
+    return drop_copies(docs, ROW)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of each group of documents that share four fifths of their runs of five words."""
-    return drop_similar(docs, "row")
+    return drop_similar(docs, ROW)
 
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
-    return cut_repeats(docs, doc_id="row")
+    return cut_repeats(docs, doc_id=ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to the table ``documents``. Of the tables written on the way none is left."""
+    def result(stages: list) -> DataFrame:
+        if not stages:
+            return load(spark, sf_dir, "documents")
+        *before, (name, stage) = stages
+        return finished(spark, lambda: stage(spark, result(before), sf_dir), name.replace(" ", "_"))
+
+    return result(STAGES)
