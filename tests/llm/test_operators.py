@@ -101,8 +101,11 @@ def test_repeated_passages_are_cut(docs, empty):
         seen.update(windows)
         assert (got[i].n_words, got[i].n_removed) == (len(words), len(gone))
         assert got[i].kept == " ".join(w for k, w in enumerate(words) if k not in gone)
-    assert substring_dedup.cut_repeats(docs).columns == docs.columns
+    cut = substring_dedup.cut_repeats(docs)
+    want = {i: got[i].kept if got[i].n_removed else t for i, t in enumerate(TEXTS) if got[i].kept or not got[i].n_removed}
+    assert cut.columns == docs.columns and {r.doc_id: r.text for r in cut.collect()} == want != dict(enumerate(TEXTS))
     assert substring_dedup.remove_repeats(empty).count() == 0
+    assert substring_dedup.cut_repeats(empty).count() == 0
 
 
 def test_tokens_are_stored_and_packed_whole(spark, docs, empty):

@@ -13,6 +13,8 @@ mostly have the same one, so far fewer have to be counted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -198,9 +200,9 @@ def _identity(doc_id: str, text: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64(text).alias("mark")
 
 
-def _outside(words: list[bytes], starts: list[int] | None, stops: list[int] | None) -> list[bytes]:
+def _outside(words: list[bytes], starts: Sequence[int] | None, stops: Sequence[int] | None) -> list[bytes]:
     """The words that no span covers."""
-    if not starts:
+    if starts is None:
         return words
     depth = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(depth, starts, 1)
@@ -223,8 +225,9 @@ def cut_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id") -> Da
         F.col("doc").alias("__doc"), F.col("mark").alias("__mark"), F.col("spans").alias("__spans"))
     number, mark = _identity(doc_id, "text")
     found = docs.join(spans, (number == F.col("__doc")) & (mark == F.col("__mark")), "left")
-    repeats = F.when(F.col("__spans").isNotNull(), F.col("text"))  # other texts don't go through Python
-    found = found.withColumn("__kept", F.pandas_udf(_cut, "string")(repeats, F.col("__spans.start"), F.col("__spans.stop")))
+    cut = F.pandas_udf(_cut, "string").asNondeterministic()  # or the filter below would cut each text again
+    found = found.withColumn("__kept", cut(
+        F.when(F.col("__spans").isNotNull(), F.col("text")), F.col("__spans.start"), F.col("__spans.stop")))
     values = {"text": F.coalesce("__kept", "text")}
     if "n_chars" in docs.columns:
         values["n_chars"] = F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.length("__kept"))
