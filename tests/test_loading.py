@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickerlake.functions import match_key
-from tickerlake.operators.loading import first_wins, number_rows
+from tickerlake.operators.loading import first_wins, number_rows, with_keys_of
 from tickerlake.plans.monitoring import prefix_max_before
 
 SYMBOLS = ["AAAA3", "aaaa3", "AAAA3 ", "ÀAAA3", "BBBB4", " BBBB4", None]
@@ -77,3 +77,18 @@ def test_prefix_max_before_equals_brute_force(spark):
     for k, seq, _ in rows:
         earlier = [v for kk, s, v in rows if kk == k and s < seq]
         assert got[(k, seq)] == (max(earlier) if earlier else None)
+
+
+def test_stored_rows_are_reduced_before_they_are_shuffled(spark, tmp_path):
+    stored = spark.range(1000).select(F.concat(F.lit("S"), "id").alias("symbol"), F.lit("t1").alias("t"))
+    stored.write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored")).select(match_key("symbol").alias("k"), "t")
+    new = spark.createDataFrame([(1, "s5", "t1"), (2, "S6 ", "t2"), (3, "S7", None), (4, "new", "t1")], "seq int, symbol string, t string")
+    new = new.withColumn("k", match_key("symbol"))
+    held = with_keys_of(stored, new, ["k", "t"])
+    assert [tuple(r) for r in held.collect()] == [("S5", "t1")]
+    assert with_keys_of(stored, new, ["k", "t"], most=1).count() == 1000
+    won = first_wins(new, ["k", "t"], ["seq"], held)
+    assert sorted(r.seq for r in won.collect()) == [2, 3, 4]
+    plan = won._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")  # the join comes first: plans print upwards

@@ -9,15 +9,19 @@ from tests.compare import data_dir
 from tickerlake.plans.pipeline import STAGING, Lakehouse, medallion_run
 from tickerlake.session import load
 from tickerlake.sources.files import csv_scan, csv_sink
-from tickerlake.sources.lake import LakeTable, SchemaConflict
+from tickerlake.sources.tables import CatalogTable, SchemaConflict, load_path, read_loads, write_once
 
 
 def _root():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def _table(spark, name):
+    return CatalogTable(spark, f"test_storage.{name}", _root() + "/t")
+
+
 def test_replace_keeps_old_columns_and_only_new_rows(spark):
-    t = LakeTable(spark, _root() + "/t")
+    t = _table(spark, "columns")
     t.replace(spark.createDataFrame([(1, "x")], "a int, b string"))
     t.replace(spark.createDataFrame([(2, 3.5)], "a int, c double"))
     df = t.read()
@@ -26,7 +30,7 @@ def test_replace_keeps_old_columns_and_only_new_rows(spark):
 
 
 def test_incompatible_type_change_fails_and_keeps_old_rows(spark):
-    t = LakeTable(spark, _root() + "/t")
+    t = _table(spark, "types")
     t.replace(spark.createDataFrame([(1,)], "a int"))
     with pytest.raises(SchemaConflict):
         t.replace(spark.createDataFrame([("one",)], "a string"))
@@ -34,27 +38,39 @@ def test_incompatible_type_change_fails_and_keeps_old_rows(spark):
 
 
 def test_lossless_widening_is_allowed(spark):
-    t = LakeTable(spark, _root() + "/t")
+    t = _table(spark, "wider")
     t.replace(spark.createDataFrame([(1,)], "a int"))
     t.replace(spark.createDataFrame([(2**40,)], "a bigint"))
     assert t.read().schema["a"].dataType.simpleString() == "bigint"
 
 
-def test_full_refresh_drops_vanished_rows(spark):
-    t = LakeTable(spark, _root() + "/t")
-    t.replace(spark.createDataFrame([("A",), ("B",)], "k string"))
-    t.replace(spark.createDataFrame([("B",)], "k string"))
+def test_a_stopped_replacement_leaves_the_old_rows(spark):
+    t = _table(spark, "stopped")
+    old = t.replace(spark.createDataFrame([("A",), ("B",)], "k string"), "one")
+    with pytest.raises(Exception, match="export missing"):
+        t.replace(spark.createDataFrame([("C",)], "k string").withColumn("k", F.raise_error(F.lit("export missing")).cast("string")), "two")
+    assert t.version() == "one" and sorted(r.k for r in t.read().collect()) == ["A", "B"]
+    t.replace(spark.createDataFrame([("B",)], "k string"), "two")
     assert [r.k for r in t.read().collect()] == ["B"]
+    assert old.count() == 2  # a reader that began before still sees the rows of then
+
+
+def test_a_name_taken_over_from_another_folder_starts_anew(spark):
+    first, second = _table(spark, "moved"), _table(spark, "moved")
+    first.replace(spark.createDataFrame([(1,)], "a int"))
+    assert not second.exists()
+    second.replace(spark.createDataFrame([("x",)], "a string"))
+    assert [tuple(r) for r in second.read().collect()] == [("x",)] and not first.exists()
 
 
-def test_append_is_idempotent_per_segment(spark):
-    t = LakeTable(spark, _root() + "/t")
-    rows = spark.createDataFrame([(1,), (2,)], "a int")
-    t.append(rows, "s1")
-    again = t.append(rows, "s1")
-    assert again.get("skipped") and t.read().count() == 2
-    t.append(rows, "s2")
-    assert t.read().count() == 4
+def test_a_load_is_written_once_and_whole(spark):
+    table, rows = _root() + "/t", spark.createDataFrame([(1,), (2,)], "a int")
+    assert read_loads(spark, table, rows.schema).count() == 0
+    for load_name in ("one", "one", "two"):
+        write_once(rows, load_path(table, load_name))
+    rows.write.parquet(f"{table}/_load-three-stopped")  # what a stopped writer leaves
+    assert sorted(tuple(r) for r in read_loads(spark, table, rows.schema).collect()) == [
+        (1, "one"), (1, "two"), (2, "one"), (2, "two")]
 
 
 def test_csv_round_trip_keeps_every_value(spark):
@@ -111,24 +127,22 @@ def test_same_run_id_continues_a_run(spark):
     staging = {n: load(spark, folder, n) for n in STAGING}
     lake = Lakehouse(spark, _root())
     first = {(r.layer, r.table_name): r.row_count for r in medallion_run(lake, staging, run_id="a").collect()}
-    versions = {k: lake.table(*k).current()["version"] for k in first}
+    files = {k: lake.table(*k).read().inputFiles() for k in first}
     second = {(r.layer, r.table_name): r.row_count for r in medallion_run(lake, staging, run_id="a").collect()}
     assert first == second
-    assert versions == {k: lake.table(*k).current()["version"] for k in first}
+    assert files == {k: lake.table(*k).read().inputFiles() for k in first}
 
 
-def test_replay_commits_one_staging_version_per_run_date(spark):
+def test_replay_adds_one_load_per_run_date(spark):
     from tickerlake.plans.ingest import RESPONSE_STORES, StagingStore, replay_by_run_date
 
     folder = str(data_dir() / "sf0.001")
-    store = StagingStore(spark, _root() + "/staging").seed(folder)
+    store = StagingStore(spark, _root() + "/staging", folder, "replayed")
     responses = {n: load(spark, folder, n) for n in RESPONSE_STORES}
-    before = {n: store.table(n).current()["version"] for n in ("stock_quotes", "stock_indicators")}
     report = replay_by_run_date(store, responses, "replay").orderBy("run_date").collect()
-    quotes = store.table("stock_quotes").current()
-    assert quotes["version"] - before["stock_quotes"] == sum(1 for r in report if r.quotes > 0)
-    assert quotes["rows"] == load(spark, folder, "stock_quotes").count() + sum(r.quotes for r in report)
-    assert quotes["meta"]["run_date"] == max(r.run_date for r in report if r.quotes > 0).isoformat()
-    refreshes = {r.indicators for r in report if r.indicators is not None}
-    assert store.table("stock_indicators").current()["rows"] == report[-1].indicators
-    assert store.table("stock_indicators").current()["version"] > before["stock_indicators"] and refreshes
+    loads = {r["load"]: r["count"] for r in store.loads("stock_quotes").groupBy("load").count().collect()}
+    assert loads == {f"replay-{r.run_date}": r.quotes for r in report if r.quotes}
+    assert store.read("stock_quotes").count() == load(spark, folder, "stock_quotes").count() + sum(r.quotes for r in report)
+    last = max(r.run_date for r in responses["company_info"].select("run_date").distinct().collect())
+    assert store.indicators.version() == f"replay-{last}"
+    assert store.read("stock_indicators").count() == report[-1].indicators

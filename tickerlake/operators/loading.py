@@ -31,6 +31,19 @@ def drop_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(columns))
 
 
+def with_keys_of(stored: DataFrame, candidates: DataFrame, keys: Sequence[str], most: int = 500_000) -> DataFrame:
+    """Rows of ``stored`` that a candidate can collide with.
+
+    The candidates' keys are counted first. Up to ``most`` of them are sent to all executors, where they
+    filter the stored rows as these are read, so a load shuffles what concerns it and not the whole table.
+    Beyond that all stored rows are returned.
+    """
+    wanted = cut_lineage(candidates.select(*keys).where(_all_not_null(keys)).distinct())
+    if wanted.count() > most:
+        return stored
+    return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def key_winners(
     candidates: DataFrame,
     keys: Sequence[str],

@@ -4,8 +4,8 @@ Each loader computes, from the responses and the current staging table,
 the rows to append (first arrival wins per unique key, compared under the
 key collation; keys with a NULL part never collide) and the rejects. New
 ids continue above the table's greatest id in (seq, pos) order, numbered
-without gathering rows in one partition. Loading is a separate step that
-commits the rows to the staging table atomically and idempotently per run,
+without gathering rows in one partition. Loading is a separate step: a
+load's rows appear in the staging table whole, under the load's name,
 so a stopped run can be rerun under the same run id and finishes exactly
 as an uninterrupted run would.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions import match_key
-from tickerlake.operators.loading import drop_copies, first_wins, key_winners, max_value, number_rows
+from tickerlake.operators.loading import drop_copies, first_wins, key_winners, max_value, number_rows, with_keys_of
 from tickerlake.plans import payloads
 from tickerlake.plans.staging import (
     INDICATOR_COLUMNS,
@@ -29,14 +30,15 @@ from tickerlake.plans.staging import (
     STAGING_TABLES,
     STOCK_INDICATORS,
     STOCK_QUOTES,
-    TableDecl,
 )
 from tickerlake.session import cut_lineage, load, new_workspace
-from tickerlake.sources.lake import LakeTable
+from tickerlake.sources import fs
+from tickerlake.sources.tables import LOAD, CatalogTable, load_path, read_loads, write_once
 
 log = logging.getLogger(__name__)
 
 QUOTE_KEYS = payloads.QUOTE_KEYS
+REJECTS = "ingest_rejects"
 RESPONSE_STORES = ("symbol_lists", "quote_responses", "company_info", "dividend_series")
 SOURCE_OF = {
     "stock": "symbol_lists",
@@ -87,7 +89,7 @@ def new_symbols(responses: DataFrame, stock: DataFrame, order: tuple[str, ...] =
     rejects = payloads.listing_response_rejects(responses).unionByName(bad)
     cand = good.withColumn("__k", match_key("symbol"))
     stored = stock.select(match_key("symbol").alias("__k"))
-    won = first_wins(cand, ["__k"], list(order), stored).drop("__k")
+    won = first_wins(cand, ["__k"], list(order), with_keys_of(stored, cand, ["__k"])).drop("__k")
     rows = number_rows(won, list(order), "id", max_value(stock, "id"))
     return Step(rows.select(*order, "id", "symbol", *_run_date(order)), _once(rejects))
 
@@ -100,7 +102,7 @@ def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] =
     good, rejects = payloads.quote_candidates(responses, classified)
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__t", F.col("regularMarketTime"))
     stored = quotes.select(match_key("symbol").alias("__k"), F.col("regularMarketTime").alias("__t"))
-    won = first_wins(cand, ["__k", "__t"], list(order), stored).drop("__k", "__t")
+    won = first_wins(cand, ["__k", "__t"], list(order), with_keys_of(stored, cand, ["__k", "__t"])).drop("__k", "__t")
     rows = number_rows(won, list(order), "id", max_value(quotes, "id"))
     return Step(rows.select(*order, "id", *QUOTE_KEYS, *_run_date(order)), _once(rejects), (classified,))
 
@@ -130,87 +132,87 @@ def new_dividends(series: DataFrame, dividends: DataFrame, order: tuple[str, ...
     good, rejects = payloads.dividend_payments(series)
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__d", F.col("paymentDate"))
     stored = dividends.select(match_key("symbol").alias("__k"), F.col("paymentDate").alias("__d"))
-    won = first_wins(cand, ["__k", "__d"], list(order), stored).drop("__k", "__d")
+    won = first_wins(cand, ["__k", "__d"], list(order), with_keys_of(stored, cand, ["__k", "__d"])).drop("__k", "__d")
     rows = number_rows(won, list(order), "id", max_value(dividends, "id"))
     return Step(rows.select(*order, "id", "symbol", "paymentDate", "amount", *_run_date(order)), _once(rejects))
 
 
 # -- the staging store ------------------------------------------------------------------
 class StagingStore:
-    """The four staging tables and the rejects table under one root."""
+    """The four staging tables and the rejects table under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Symbols, quotes, dividends and rejects grow by one load after another; a load keeps the ``seq`` and ``pos`` its
+    rows came from. The indicator table is replaced, under the name ``<database>.stock_indicators``. ``exports``, if given,
+    holds the tables' contents from before the first load as ``<exports>/<table>.parquet``; they are read where they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, exports: str | None = None, database: str = "staging"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.exports = exports
+        self.indicators = CatalogTable(spark, f"{database}.{STOCK_INDICATORS.name}", self.path(STOCK_INDICATORS.name))
 
-    def table(self, name: str) -> LakeTable:
-        return LakeTable(self.spark, f"{self.root}/{name}")
-
-    @property
-    def rejects(self) -> LakeTable:
-        return self.table("ingest_rejects")
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
     def ensure_tables(self) -> None:
         """Create each missing staging table, empty, from its declaration."""
         for decl in STAGING_TABLES.values():
-            self.table(decl.name).create_empty(decl.schema())
-        self.rejects.create_empty(REJECT_SCHEMA)
-
-    def seed(self, folder: str) -> "StagingStore":
-        """Adopt staging exports ``<folder>/<table>.parquet`` as the current
-        contents of tables that do not exist yet (no copy is made)."""
-        for name in STAGING_TABLES:
-            t = self.table(name)
-            if not t.exists():
-                location = f"{folder.rstrip('/')}/{name}.parquet"
-                t.adopt(location, self.spark.read.parquet(location).schema)
-        return self
+            if self.exports is None and decl.name == STOCK_INDICATORS.name and not self.indicators.exists():
+                self.indicators.replace(self.spark.createDataFrame([], decl.schema()), "created")
+            elif self.exports is None and not fs.exists(self.spark, self.path(decl.name)):
+                self.add(decl.name, self.spark.createDataFrame([], decl.schema()), "created")
 
-    def read(self, name: str) -> DataFrame:
+    def loads(self, name: str) -> DataFrame:
+        """Rows that loads have added, with ``seq``, ``pos`` and the name of the load."""
         decl = STAGING_TABLES.get(name)
-        return self.table(name).read(decl.schema() if decl else REJECT_SCHEMA)
-
-
-def _commit_step(store: StagingStore, decl: TableDecl, step: Step, run_id: str, replace: bool) -> dict:
-    """Commit a step's rows and rejects; a step already committed under
-    ``run_id`` is not written again."""
-    t = store.table(decl.name)
-    marker = f"{run_id}/{decl.name}"
-    if replace:
-        cur = t.current()
-        done = cur is not None and cur.get("meta", {}).get("step") == marker
-        record = cur if done else t.replace(step.rows.select(*decl.names), meta={"step": marker})
-        written = int(record["rows"])
-    else:
-        record = t.append(step.rows.select(*decl.names), segment=run_id, meta={"step": marker})
-        written = _segment_rows(t, run_id) if record.get("skipped") else int(record["written"])
-    segment = f"{run_id}-{SOURCE_OF[decl.name]}"
-    rej = store.rejects.append(step.rejects, segment=segment)
-    rejected = _segment_rows(store.rejects, segment) if rej.get("skipped") else int(rej["written"])
-    step.release()
-    return {"rejected": rejected, "written": written, "total": int(t.current()["rows"])}
+        schema = T.StructType([*_ARRIVAL, *decl.schema()]) if decl else REJECT_SCHEMA
+        return read_loads(self.spark, self.path(name), schema)
 
+    def read(self, name: str) -> DataFrame:
+        """A staging table's current contents."""
+        if name not in STAGING_TABLES:
+            return self.loads(name).drop(LOAD)
+        decl = STAGING_TABLES[name]
+        before = None if self.exports is None else load(self.spark, self.exports, name).select(*decl.names)
+        if name == STOCK_INDICATORS.name:
+            return self.indicators.read() if self.indicators.exists() or before is None else before
+        added = self.loads(name).select(*decl.names)
+        return added if before is None else before.unionByName(added)
+
+    def has(self, name: str, load_name: str) -> bool:
+        return fs.exists(self.spark, load_path(self.path(name), load_name))
+
+    def add(self, name: str, rows: DataFrame, load_name: str) -> None:
+        """Add ``rows`` to a growing table as one load, unless it is there already."""
+        write_once(rows, load_path(self.path(name), load_name))
+
+
+_ARRIVAL = (T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()))
+
+LOADERS: dict[str, Callable[[DataFrame, DataFrame], "Step"]] = {
+    "stock": new_symbols,
+    "stock_quotes": new_quotes,
+    "stock_indicators": lambda info, _: new_indicators(info),
+    "stock_dividends": new_dividends,
+}
 
-def _committed_counts(store: StagingStore, name: str, run_id: str, replace: bool) -> dict | None:
-    """What a step that ``run_id`` has already completed wrote, else None. A
-    step's rejects are committed after its rows, so they show that it is complete."""
-    t, segment = store.table(name), f"{run_id}-{SOURCE_OF[name]}"
-    current = t.current()
-    present = current.get("meta", {}).get("step") == f"{run_id}/{name}" if replace else run_id in t.segments()
-    if not present or segment not in store.rejects.segments():
-        return None
-    total = int(current["rows"])
-    return {"rejected": _segment_rows(store.rejects, segment),
-            "written": total if replace else _segment_rows(t, run_id), "total": total}
 
+def load_table(store: StagingStore, name: str, responses: Callable[[], DataFrame], load_name: str) -> None:
+    """Load responses into the staging table ``name``: the rejects first, then the rows.
 
-def _segment_rows(t: LakeTable, segment: str) -> int:
-    """Rows committed under ``segment`` (appended folders follow adopted or
-    replaced ones, in segment order)."""
-    cur = t.current()
-    segs = list(cur.get("segments", []))
-    folder = cur["folders"][len(cur["folders"]) - len(segs) + segs.index(segment)]
-    return t.spark.read.parquet(t._resolve(folder)).count()
+    A load whose rows are there is complete and not computed again. One that was stopped earlier has
+    left no rows, so computing it again gives the same rows and ids."""
+    replaced = name == STOCK_INDICATORS.name
+    if store.indicators.version() == load_name if replaced else store.has(name, load_name):
+        return
+    step = LOADERS[name](responses(), store.read(name))
+    store.add(REJECTS, step.rejects, f"{load_name}-{SOURCE_OF[name]}")
+    if replaced:
+        store.indicators.replace(step.rows.select(*STOCK_INDICATORS.names), load_name)
+    else:
+        store.add(name, step.rows, load_name)
+    step.release()
 
 
 def run_extraction(
@@ -226,31 +228,23 @@ def run_extraction(
 
     Returns the run report: table_name, status, rejected, written, total.
     """
-    spark = store.spark
     store.ensure_tables()
     report = []
     for name in tables:
-        decl, replace = STAGING_TABLES[name], name == "stock_indicators"
         try:
-            counts = _committed_counts(store, name, run_id, replace)
-            if counts is not None:
-                report.append((name, "ok", counts["rejected"], counts["written"], counts["total"]))
-                continue
-            if name == "stock":
-                step = new_symbols(responses["symbol_lists"], store.read("stock"))
-            elif name == "stock_quotes":
-                step = new_quotes(responses["quote_responses"], store.read("stock_quotes"))
-            elif name == "stock_indicators":
-                step = new_indicators(responses["company_info"])
-            else:
-                step = new_dividends(responses["dividend_series"], store.read("stock_dividends"))
-            counts = _commit_step(store, decl, step, run_id, replace)
-            report.append((name, "ok", counts["rejected"], counts["written"], counts["total"]))
+            load_table(store, name, lambda: responses[SOURCE_OF[name]], run_id)
+            total = store.read(name).count()
+            written = total if name == STOCK_INDICATORS.name else _load_rows(store, name, run_id)
+            report.append((name, "ok", _load_rows(store, REJECTS, f"{run_id}-{SOURCE_OF[name]}"), written, total))
         except Exception:
             log.exception("loading %s failed; the run goes on with the next table", name)
             report.append((name, "failed", None, None, None))
     schema = "table_name string, status string, rejected bigint, written bigint, total bigint"
-    return spark.createDataFrame(report, schema)
+    return store.spark.createDataFrame(report, schema)
+
+
+def _load_rows(store: StagingStore, name: str, load_name: str) -> int:
+    return store.loads(name).where(F.col(LOAD) == load_name).count()
 
 
 def _responses(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -259,52 +253,43 @@ def _responses(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 # -- runners over the tables in ``folder`` ---------------------------------------------
 def _fresh_store(spark: SparkSession, folder: str, job: str) -> StagingStore:
-    return StagingStore(spark, new_workspace(spark, job) + "/staging").seed(folder)
+    return StagingStore(spark, new_workspace(spark, job) + "/staging", folder)
 
 
-def _load_one(spark: SparkSession, folder: str, job: str, table: str, compute) -> DataFrame:
-    store = _fresh_store(spark, folder, job)
-    step = compute(store)
-    _commit_step(store, STAGING_TABLES[table], step, f"run-{uuid.uuid4().hex[:8]}",
-                 replace=table == "stock_indicators")
-    return step.rows
+def _load_one(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load one table's responses and return the rows it was given."""
+    store, name = _fresh_store(spark, folder, f"ingest_{table}"), f"run-{uuid.uuid4().hex[:8]}"
+    load_table(store, table, lambda: load(spark, folder, SOURCE_OF[table]), name)
+    return store.read(table) if table == STOCK_INDICATORS.name else store.loads(table).drop(LOAD)
 
 
 def run_ingest_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Append new listed symbols to the staging symbol table."""
-    rows = _load_one(spark, folder, "ingest_symbols", "stock",
-                     lambda s: new_symbols(load(spark, folder, "symbol_lists"), s.read("stock")))
-    return rows.select("seq", "pos", "id", "symbol")
+    return _load_one(spark, folder, "stock")
 
 
 def run_ingest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Append new (symbol, time) quotes from the stored quote responses."""
-    rows = _load_one(spark, folder, "ingest_quotes", "stock_quotes",
-                     lambda s: new_quotes(load(spark, folder, "quote_responses"), s.read("stock_quotes")))
-    return rows.select("seq", "pos", "id", *QUOTE_KEYS)
+    return _load_one(spark, folder, "stock_quotes")
 
 
 def run_ingest_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the staging indicator table from the latest refresh run."""
-    rows = _load_one(spark, folder, "ingest_indicators", "stock_indicators",
-                     lambda s: new_indicators(load(spark, folder, "company_info")))
-    return rows.drop("seq")
+    return _load_one(spark, folder, "stock_indicators")
 
 
 def run_ingest_dividends(spark: SparkSession, folder: str) -> DataFrame:
     """Append new (ticker, payment date) dividend rows."""
-    rows = _load_one(spark, folder, "ingest_dividends", "stock_dividends",
-                     lambda s: new_dividends(load(spark, folder, "dividend_series"), s.read("stock_dividends")))
-    return rows.select("seq", "pos", "id", "symbol", "paymentDate", "amount")
+    return _load_one(spark, folder, "stock_dividends")
 
 
 def run_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return every reject of the four response stores."""
     r = _responses(spark, folder)
     rejects = payloads.all_rejects(r["symbol_lists"], r["quote_responses"], r["company_info"], r["dividend_series"])
-    table = LakeTable(spark, new_workspace(spark, "ingest_rejects") + "/staging/ingest_rejects")
-    table.replace(rejects)
-    return table.read()
+    store = _fresh_store(spark, folder, "ingest_rejects")
+    store.add(REJECTS, rejects, "all")
+    return store.read(REJECTS)
 
 
 def run_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,32 +301,9 @@ def run_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
 def run_quote_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Load the quote responses twice; what the second load appends."""
     store = _fresh_store(spark, folder, "quote_replay")
-    responses = load(spark, folder, "quote_responses")
-    decl = STAGING_TABLES["stock_quotes"]
-    _commit_step(store, decl, new_quotes(responses, store.read("stock_quotes")), "first", replace=False)
-    second = new_quotes(responses, store.read("stock_quotes"))
-    _commit_step(store, decl, second, "second", replace=False)
-    return second.rows.select("seq", "pos", "symbol")
-
-
-def _commit_by_run_date(store: StagingStore, decl: TableDecl, rows: DataFrame, run_id: str,
-                        replace: bool, dates: list | None = None) -> dict:
-    """Write ``rows`` once, partitioned by run date, then commit each date's
-    partition to the staging table as its own version, oldest date first
-    (appended, or replacing the table for indicators). Returns the rows
-    committed per run date."""
-    table = store.table(decl.name)
-    folder = f"replay-{run_id}"
-    counts = {r["run_date"]: int(r["n"]) for r in rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # One row per run date reaches the driver: bounded by the calendar.
-    rows.select(*decl.names, "run_date").write.mode("overwrite").partitionBy("run_date").parquet(
-        f"{table.path}/{folder}")
-    record = table.current()
-    for day in sorted(set(counts) | set(dates or ())):
-        part = f"{folder}/run_date={day.isoformat()}" if day in counts else None
-        record = table.commit_existing(part, counts.get(day, 0), None if replace else f"{run_id}-{day.isoformat()}",
-                                       meta={"run_date": day.isoformat()}, base=record)
-    return counts
+    for name in ("first", "second"):
+        load_table(store, "stock_quotes", lambda: load(spark, folder, "quote_responses"), name)
+    return store.loads("stock_quotes").where(F.col(LOAD) == "second").select("seq", "pos", "symbol")
 
 
 def replay_by_run_date(store: StagingStore, responses: dict[str, DataFrame], run_id: str) -> DataFrame:
@@ -349,27 +311,26 @@ def replay_by_run_date(store: StagingStore, responses: dict[str, DataFrame], run
 
     Loading each run date's responses against the state the previous dates
     left equals first-wins over all responses ordered by (run_date, seq,
-    pos), since the append-only tables only grow. The appended rows are
-    computed once, then committed to the staging tables date by date, so
-    every run date leaves its own table version. Indicators are rebuilt
-    from each refresh run's documents and replace the table on that date.
+    pos), since the append-only tables only grow. So the appended rows are computed and
+    written once, in a folder for each run date. Then, date by date, every table gets its
+    rows of that date, before any table gets the next date's. Indicators are rebuilt from each
+    refresh run's documents and replace the table on its date.
 
     Returns per run date the rows appended to symbols, quotes and dividends
     and the size of the indicator table afterwards (NULL before the first
     refresh)."""
     spark = store.spark
     store.ensure_tables()
-    order = ("run_date", "seq", "pos")
-    appended = {}
-    for name, loader, source in (("stock", new_symbols, "symbol_lists"),
-                                 ("stock_quotes", new_quotes, "quote_responses"),
-                                 ("stock_dividends", new_dividends, "dividend_series")):
-        step = loader(responses[source], store.read(name), order=order)
-        store.rejects.append(step.rejects, segment=f"{run_id}-{source}")
-        appended[name] = _commit_by_run_date(store, STAGING_TABLES[name], step.rows, run_id, replace=False)
+    written = f"{store.root}/_{run_id}-{uuid.uuid4().hex[:8]}"
+    counts: dict[str, dict] = {}
+    for name in ("stock", "stock_quotes", "stock_dividends"):
+        source = SOURCE_OF[name]
+        step = LOADERS[name](responses[source], store.read(name), order=("run_date", "seq", "pos"))
+        store.add(REJECTS, step.rejects, f"{run_id}-{source}")
+        counts[name] = _write_by_run_date(step.rows, f"{written}/{name}")
         step.release()
     good, bad = payloads.indicator_documents(responses["company_info"])
-    store.rejects.append(_once(bad), segment=f"{run_id}-company_info")
+    store.add(REJECTS, _once(bad), f"{run_id}-company_info")
     keyed = good.withColumn("__k", match_key("ticker"))
     first = first_wins(keyed, ["run_date", "__k"], ["seq"]).drop("__k")
     # Per refresh date at most one document per ticker: windows bounded by the ticker count.
@@ -377,22 +338,36 @@ def replay_by_run_date(store: StagingStore, responses: dict[str, DataFrame], run
     indicators = first.select(
         "run_date", F.row_number().over(per_date).cast("long").alias("id"), F.col("ticker").alias("symbol"),
         *INDICATOR_COLUMNS)
-    refresh_dates = [r["run_date"] for r in responses["company_info"].select("run_date").distinct().collect()]
-    refreshed = _commit_by_run_date(store, STAGING_TABLES["stock_indicators"], indicators, run_id, replace=True,
-                                    dates=refresh_dates)
-    dates = set(refresh_dates)
-    for name in RESPONSE_STORES:
-        dates |= {r["run_date"] for r in responses[name].select("run_date").distinct().collect()}
+    counts["stock_indicators"] = _write_by_run_date(indicators, f"{written}/stock_indicators")
+    # One row per run date reaches the driver: bounded by the calendar.
+    dates = {name: {r["run_date"] for r in responses[name].select("run_date").distinct().collect()}
+             for name in RESPONSE_STORES}
     report, size = [], None
-    for day in sorted(dates):
-        if day in set(refresh_dates):
-            size = refreshed.get(day, 0)
-        report.append((day, appended["stock"].get(day, 0), appended["stock_quotes"].get(day, 0),
-                       appended["stock_dividends"].get(day, 0), size))
+    for day in sorted(set().union(*dates.values())):
+        load_name = f"{run_id}-{day.isoformat()}"
+        for name, days in counts.items():
+            rows = f"{written}/{name}/run_date={day.isoformat()}"
+            if name == "stock_indicators" and day in dates["company_info"]:
+                size = days.get(day, 0)
+                if size:
+                    fs.move(spark, rows, f"{store.path(name)}/{load_name}")
+                    store.indicators.switch(load_name, STOCK_INDICATORS.schema())
+                else:
+                    store.indicators.replace(spark.createDataFrame([], STOCK_INDICATORS.schema()), load_name)
+            elif name != "stock_indicators" and day in days:
+                fs.move(spark, rows, load_path(store.path(name), load_name))
+        report.append((day, *[counts[name].get(day, 0) for name in ("stock", "stock_quotes", "stock_dividends")], size))
     return spark.createDataFrame(
         report, "run_date date, symbols bigint, quotes bigint, dividends bigint, indicators bigint")
 
 
+def _write_by_run_date(rows: DataFrame, path: str) -> dict:
+    """Write ``rows`` in a folder for each run date; the number of rows of each."""
+    rows.write.partitionBy("run_date").parquet(path)
+    back = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return {r["run_date"]: r["n"] for r in back.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def run_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Replay extraction run date by run date; per run date, rows appended
     and the indicator table size after it."""

@@ -21,7 +21,7 @@ from tickerlake.functions import parse_date, parse_instant, strip_suffix
 from tickerlake.operators.relational import distinct_rows, max_per_key, prepend_column, project
 from tickerlake.plans.staging import INDICATOR_COLUMNS, STAGING_TABLES
 from tickerlake.session import load, new_workspace
-from tickerlake.sources.lake import LakeTable, publish
+from tickerlake.sources.tables import CatalogTable, write_once
 
 SUFFIXLESS = "symbol_wihtout_sa"
 
@@ -109,13 +109,11 @@ def _staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _write_and_publish(spark: SparkSession, df: DataFrame, job: str, layer: str, table: str,
                        catalog_name: str | None) -> DataFrame:
-    root = new_workspace(spark, job)
-    lt = LakeTable(spark, f"{root}/{layer}/{table}")
-    lt.replace(df)
+    folder = f"{new_workspace(spark, job)}/{layer}/{table}"
     if catalog_name:
-        publish(spark, lt, catalog_name, f"{root}/catalog")
-        return spark.table(catalog_name)
-    return lt.read()
+        return CatalogTable(spark, catalog_name, folder).replace(df)
+    write_once(df, folder)
+    return spark.read.parquet(folder)
 
 
 def run_gold_stock(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 ``medallion_run`` builds the eleven tables in dependency order on one
 session. A table that fails is reported ``failed``; tables depending on it
 are ``skipped`` and keep their old contents; the rest still run. Every table
-is replaced whole through a commit (readers never see a partial table).
-Each commit records the id of its run. A run started again with the same id
+is replaced whole (readers never see a partial table). Its version is
+named after the run. A run started again with the same id
 after a stop builds only what is missing and reports the same rows as one
 clean run; a new id builds everything anew.
 """
@@ -23,7 +23,7 @@ from tickerlake.plans import layers
 from tickerlake.plans.staging import STAGING_TABLES
 from tickerlake.session import load, new_workspace
 from tickerlake.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
-from tickerlake.sources.lake import LakeTable, publish
+from tickerlake.sources.tables import CatalogTable
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,6 @@ class LayerTable:
     name: str
     inputs: tuple[str, ...]  # "staging/x" or "<layer>/<table>"
     build: Callable[..., DataFrame]
-    catalog: str | None = None
 
 
 def _bronze(name: str) -> LayerTable:
@@ -53,43 +52,41 @@ LAYER_TABLES: tuple[LayerTable, ...] = (
     LayerTable("silver", "stocks_quotes", ("bronze/stock", "bronze/stock_quotes"), layers.silver_quotes),
     LayerTable("silver", "stock_indicators", ("bronze/stock_indicators",), layers.silver_with_suffixless),
     LayerTable("silver", "stock_dividends", ("bronze/stock_dividends",), layers.silver_dividends),
-    LayerTable("gold", "stock", ("bronze/stock", "bronze/stock_quotes"), layers.gold_stock, "gold.stock"),
-    LayerTable("gold", "stock_quotes", ("bronze/stock_quotes",), layers.gold_quotes, "gold.stock_quotes"),
-    LayerTable("gold", "stock_indicators", ("silver/stock_indicators",), layers.gold_indicators,
-               "gold.stock_indicators"),
-    LayerTable("gold", "stock_dividends", ("silver/stock_dividends",), layers.gold_dividends,
-               "gold.stock_dividends"),
+    LayerTable("gold", "stock", ("bronze/stock", "bronze/stock_quotes"), layers.gold_stock),
+    LayerTable("gold", "stock_quotes", ("bronze/stock_quotes",), layers.gold_quotes),
+    LayerTable("gold", "stock_indicators", ("silver/stock_indicators",), layers.gold_indicators),
+    LayerTable("gold", "stock_dividends", ("silver/stock_dividends",), layers.gold_dividends),
 )
 
 
 class Lakehouse:
-    """Layer tables under ``root``; gold tables registered in the catalog."""
+    """Layer tables under ``root``, known in the catalog as ``bronze.*``, ``silver.*`` and ``gold.*``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``table_format`` is any format that Spark can write and its catalog can name, such as ``parquet``, ``orc`` or
+    ``delta``. ``prefix`` goes before the database names, for a second lake in the same catalog."""
+
+    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet", prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.format = table_format
+        self.prefix = prefix
 
-    def table(self, layer: str, name: str) -> LakeTable:
-        return LakeTable(self.spark, f"{self.root}/{layer}/{name}")
+    def table(self, layer: str, name: str) -> CatalogTable:
+        return CatalogTable(self.spark, f"{self.prefix}{layer}.{name}", f"{self.root}/{layer}/{name}", self.format)
 
 
 def _build_one(
     lake: Lakehouse, staging: dict[str, DataFrame], t: LayerTable, run_id: str
 ) -> tuple[str, int | None]:
     """Build one layer table, unless this run has built it before it was stopped."""
-    spark = lake.spark
     key = f"{t.layer}/{t.name}"
     try:
         target = lake.table(t.layer, t.name)
-        cur = target.current()
-        if cur is None or cur.get("meta", {}).get("run") != run_id:
-            inputs = [staging[name] if layer == "staging" else lake.table(layer, name).read()
-                      for layer, name in (d.split("/") for d in t.inputs)]
-            cur = target.replace(t.build(*inputs), meta={"run": run_id})
-        rows = int(cur["rows"])
-        if t.catalog:
-            publish(spark, target, t.catalog, f"{lake.root}/catalog")
-        return "ok", rows
+        if target.version() == run_id:
+            return "ok", target.read().count()
+        inputs = [staging[name] if layer == "staging" else lake.table(layer, name).read()
+                  for layer, name in (d.split("/") for d in t.inputs)]
+        return "ok", target.replace(t.build(*inputs), run_id).count()
     except Exception:
         log.exception("building %s failed; its dependants are skipped", key)
         return "failed", None
@@ -214,13 +211,11 @@ def clean_tables(staging: dict[str, DataFrame], root: str) -> DataFrame:
     return parquet_scan(staging["stock_quotes"].sparkSession, quotes)
 
 
-def sql_transform(spark: SparkSession, sql_text: str, inputs: dict[str, DataFrame], target: LakeTable) -> DataFrame:
+def sql_transform(spark: SparkSession, sql_text: str, inputs: dict[str, DataFrame], target: CatalogTable) -> DataFrame:
     """Run a caller's SQL over named inputs (referenced as ``{name}``) and
     replace ``target`` with the result. Inputs are bound for this statement
     only, so nothing needs unbinding and no session name is shadowed."""
-    result = spark.sql(sql_text, **inputs)
-    target.replace(result)
-    return target.read()
+    return target.replace(spark.sql(sql_text, **inputs))
 
 
 # -- runners over the staging exports in ``folder`` ------------------------------------
@@ -277,7 +272,7 @@ GROUP BY s.symbol
 
 
 def run_sql_transform(spark: SparkSession, folder: str) -> DataFrame:
-    target = LakeTable(spark, new_workspace(spark, "sql_transform") + "/gold/quotes_per_symbol")
+    target = CatalogTable(spark, "gold.quotes_per_symbol", new_workspace(spark, "sql_transform") + "/gold/quotes_per_symbol")
     return sql_transform(spark, QUOTES_PER_SYMBOL_SQL, _staging(spark, folder), target)
 
 

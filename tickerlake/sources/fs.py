@@ -1,19 +1,12 @@
-"""Small file-system helpers over the Hadoop FileSystem of the session.
-
-Only metadata-sized files (commit records, progress markers) pass through
-these helpers; table data is always read and written by Spark itself.
-"""
+"""The few folder operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -30,45 +23,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text`` unless it already exists.
-
-    Returns False when the file exists. Creation without overwrite is how a
-    writer claims a commit number: of two writers only one succeeds. The text
-    is complete before it appears under its name.
-    """
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        return False
-    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    hadoop = jvm.org.apache.hadoop.fs
-    part = hadoop.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(part, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        context.rename(part, p, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
-    except Exception:
-        fs.delete(part, False)
-        if fs.exists(p):
-            return False
-        raise
-    return True
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist, its parent is made if missing."""
+    fs, p = _fs(spark, source)
+    place = _fs(spark, target)[1]
+    fs.mkdirs(place.getParent())
+    if fs.exists(place) or not fs.rename(p, place):
+        raise FileExistsError(f"{target}: another writer has put a folder there")
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
+def same(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two paths name the same place, with or without scheme and host."""
+    return len({str(fs.makeQualified(p)) for fs, p in (_fs(spark, a), _fs(spark, b))}) == 1

@@ -7,14 +7,9 @@ micro-batch goes through ``foreachBatch`` to the same loaders as the batch
 jobs, against the staging table plus all earlier batches, so batch
 boundaries never change which rows are appended.
 
-Exactly-once output after a restart rests on two rules:
-
-* every write of a micro-batch is an idempotent append keyed by the batch
-  id (a replayed batch finds its segments committed and skips them);
-* the rows a batch appends are first committed to an append log, and the
-  staging table is appended from that log. A batch replayed after a crash
-  between the two writes reuses the logged rows (same ids) instead of
-  recomputing them against a table that may already hold them.
+Exactly-once output after a restart: a batch's rejects and rows are loads of the staging tables,
+named after the batch, and a load appears whole or not at all. A batch replayed after a stop finds
+its rows there and skips them, or finds none and computes the same rows again.
 """
 
 from __future__ import annotations
@@ -26,25 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.plans import layers, payloads
-from tickerlake.plans.ingest import (
-    SOURCE_OF,
-    StagingStore,
-    Step,
-    new_dividends,
-    new_quotes,
-    new_symbols,
-)
-from tickerlake.plans.staging import STAGING_TABLES
-from tickerlake.sources.lake import LakeTable, publish
-
-LOADERS: dict[str, Callable[[DataFrame, DataFrame], Step]] = {
-    "stock": new_symbols,
-    "stock_quotes": new_quotes,
-    "stock_dividends": new_dividends,
-}
-
-
-def _segment(batch_id: int) -> str:
+from tickerlake.plans.ingest import REJECTS, StagingStore, load_table
+from tickerlake.sources.tables import LOAD, CatalogTable
+
+
+def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
@@ -60,44 +41,24 @@ def consume(batch: DataFrame) -> DataFrame:
 class MicroBatchLoader:
     """``foreachBatch`` handler appending one staging table's new rows."""
 
-    def __init__(self, store: StagingStore, table: str, log_path: str,
-                 after_batch: Callable[[DataFrame, int], None] | None = None):
+    def __init__(self, store: StagingStore, table: str, after_batch: Callable[[DataFrame, int], None] | None = None):
         self.store = store
         self.table = table
-        self.log = LakeTable(store.spark, log_path)
         self.after_batch = after_batch
 
-    def rows_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's appended rows, computed once and kept in the log."""
-        seg = _segment(batch_id)
-        if seg not in self.log.segments():
-            step = LOADERS[self.table](batch, self.store.read(self.table))
-            # A batch counts as done once its rows are logged, so its rejects go first.
-            self.store.rejects.append(step.rejects, segment=f"{seg}-{SOURCE_OF[self.table]}")
-            self.log.append(step.rows, segment=seg)
-            step.release()
-        return self._logged(seg)
-
-    def _logged(self, seg: str) -> DataFrame:
-        cur = self.log.current()
-        segs = cur["segments"]
-        folder = cur["folders"][len(cur["folders"]) - len(segs) + segs.index(seg)]
-        return self.store.spark.read.schema(self.log.schema()).parquet(self.log._resolve(folder))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = consume(batch)
         try:
-            rows = self.rows_for(batch, batch_id)
-            decl = STAGING_TABLES[self.table]
-            self.store.table(self.table).append(rows.select(*decl.names), segment=_segment(batch_id))
+            load_table(self.store, self.table, lambda: batch, batch_name(batch_id))
             if self.after_batch is not None:
+                rows = self.store.loads(self.table).where(F.col(LOAD) == batch_name(batch_id))
                 self.after_batch(rows, batch_id)
         finally:
             batch.unpersist()
 
     def appended(self) -> DataFrame:
         """Every row the stream appended so far."""
-        return self.log.read()
+        return self.store.loads(self.table).where(F.col(LOAD).startswith("batch-")).drop(LOAD)
 
 
 class LatestQuoteView:
@@ -108,16 +69,9 @@ class LatestQuoteView:
     rule, and the result replaces their rows in the published view.
     """
 
-    def __init__(self, store: StagingStore, view_path: str, catalog_name: str | None = None,
-                 catalog_root: str | None = None):
+    def __init__(self, store: StagingStore, view: CatalogTable):
         self.store = store
-        self.view = LakeTable(store.spark, view_path)
-        self.catalog_name = catalog_name
-        self.catalog_root = catalog_root
-
-    def _publish(self) -> None:
-        if self.catalog_name:
-            publish(self.store.spark, self.view, self.catalog_name, self.catalog_root or self.view.path)
+        self.view = view
 
     def _stock(self) -> DataFrame:
         return layers.bronze("stock", self.store.read("stock"))
@@ -128,7 +82,6 @@ class LatestQuoteView:
     def initialise(self) -> None:
         if not self.view.exists():
             self.view.replace(layers.gold_stock(self._stock(), self._quotes()))
-        self._publish()
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         touched = rows.select("symbol").distinct()
@@ -136,8 +89,7 @@ class LatestQuoteView:
         quotes = self._quotes().join(touched, on="symbol", how="left_semi")
         fresh = layers.gold_stock(stock, quotes)
         kept = self.view.read().join(touched, on="symbol", how="left_anti")
-        self.view.replace(kept.unionByName(fresh))
-        self._publish()
+        self.view.replace(kept.unionByName(fresh), batch_name(batch_id))
 
     def read(self) -> DataFrame:
         return self.view.read()
@@ -166,25 +118,25 @@ def _rejects_of(source: str, batch: DataFrame) -> DataFrame:
 class RejectWriter:
     """``foreachBatch`` handler writing one store's rejects as they are found."""
 
-    def __init__(self, table: LakeTable, source: str):
-        self.table = table
+    def __init__(self, store: StagingStore, source: str):
+        self.store = store
         self.source = source
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = consume(batch)
         try:
-            self.table.append(_rejects_of(self.source, batch), segment=f"{self.source}-{_segment(batch_id)}")
+            self.store.add(REJECTS, _rejects_of(self.source, batch), f"{batch_name(batch_id)}-{self.source}")
         finally:
             batch.unpersist()
 
 
-def start_reject_stream(stream: DataFrame, table: LakeTable, source: str, checkpoint: str) -> StreamingQuery:
-    return (stream.dropDuplicates(["seq"]).writeStream.foreachBatch(RejectWriter(table, source))
+def start_reject_stream(stream: DataFrame, store: StagingStore, source: str, checkpoint: str) -> StreamingQuery:
+    return (stream.dropDuplicates(["seq"]).writeStream.foreachBatch(RejectWriter(store, source))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def reject_counts(table: LakeTable) -> DataFrame:
-    return table.read().groupBy("source", "stage").agg(F.count(F.lit(1)).alias("rejects"))
+def reject_counts(store: StagingStore) -> DataFrame:
+    return store.read(REJECTS).groupBy("source", "stage").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def daily_counts_stream(stream: DataFrame) -> DataFrame:
@@ -201,20 +153,18 @@ def daily_counts_stream(stream: DataFrame) -> DataFrame:
 class ReplaceWith:
     """``foreachBatch`` handler replacing a table with a complete result."""
 
-    def __init__(self, table: LakeTable):
+    def __init__(self, table: CatalogTable):
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = consume(batch)
         try:
-            cur = self.table.current()
-            if cur is None or cur.get("meta", {}).get("batch", -1) < batch_id:
-                self.table.replace(batch, meta={"batch": batch_id})
+            self.table.replace(batch, batch_name(batch_id))
         finally:
             batch.unpersist()
 
 
-def start_daily_counts(stream: DataFrame, table: LakeTable, checkpoint: str) -> StreamingQuery:
+def start_daily_counts(stream: DataFrame, table: CatalogTable, checkpoint: str) -> StreamingQuery:
     return (daily_counts_stream(stream).writeStream.outputMode("complete").foreachBatch(ReplaceWith(table))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
