@@ -141,8 +141,8 @@ def new_dividends(series: DataFrame, dividends: DataFrame, order: tuple[str, ...
 class StagingStore:
     """The four staging tables and the rejects table under one root.
 
-    Symbols, quotes, dividends and rejects grow by one load after another; a load keeps the ``seq`` and ``pos`` its
-    rows came from. The indicator table is replaced, under the name ``<database>.stock_indicators``. ``exports``, if given,
+    Symbols, quotes, dividends and rejects grow by one load after another. Loaded rows keep the ``seq`` and ``pos`` they
+    came from. The indicator table is replaced, under the name ``<database>.stock_indicators``. ``exports``, if given,
     holds the tables' contents from before the first load as ``<exports>/<table>.parquet``; they are read where they are.
     """
 
@@ -159,7 +159,7 @@ class StagingStore:
         """Create each missing staging table, empty, from its declaration."""
         for decl in STAGING_TABLES.values():
             if self.exports is None and decl.name == STOCK_INDICATORS.name and not self.indicators.exists():
-                self.indicators.replace(self.spark.createDataFrame([], decl.schema()), "created")
+                self.indicators.replace(self.spark.createDataFrame([], _INDICATOR_ROWS), "created")
             elif self.exports is None and not fs.exists(self.spark, self.path(decl.name)):
                 self.add(decl.name, self.spark.createDataFrame([], decl.schema()), "created")
 
@@ -176,7 +176,7 @@ class StagingStore:
         decl = STAGING_TABLES[name]
         before = None if self.exports is None else load(self.spark, self.exports, name).select(*decl.names)
         if name == STOCK_INDICATORS.name:
-            return self.indicators.read() if self.indicators.exists() or before is None else before
+            return self.indicators.read().select(*decl.names) if self.indicators.exists() or before is None else before
         added = self.loads(name).select(*decl.names)
         return added if before is None else before.unionByName(added)
 
@@ -189,6 +189,7 @@ class StagingStore:
 
 
 _ARRIVAL = (T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()))
+_INDICATOR_ROWS = T.StructType([_ARRIVAL[0], *STOCK_INDICATORS.schema()])
 
 LOADERS: dict[str, Callable[[DataFrame, DataFrame], "Step"]] = {
     "stock": new_symbols,
@@ -209,7 +210,7 @@ def load_table(store: StagingStore, name: str, responses: Callable[[], DataFrame
     step = LOADERS[name](responses(), store.read(name))
     store.add(REJECTS, step.rejects, f"{load_name}-{SOURCE_OF[name]}")
     if replaced:
-        store.indicators.replace(step.rows.select(*STOCK_INDICATORS.names), load_name)
+        store.indicators.replace(step.rows.select(*_INDICATOR_ROWS.names), load_name)
     else:
         store.add(name, step.rows, load_name)
     step.release()
@@ -336,7 +337,7 @@ def replay_by_run_date(store: StagingStore, responses: dict[str, DataFrame], run
     # Per refresh date at most one document per ticker: windows bounded by the ticker count.
     per_date = Window.partitionBy("run_date").orderBy("seq")
     indicators = first.select(
-        "run_date", F.row_number().over(per_date).cast("long").alias("id"), F.col("ticker").alias("symbol"),
+        "run_date", "seq", F.row_number().over(per_date).cast("long").alias("id"), F.col("ticker").alias("symbol"),
         *INDICATOR_COLUMNS)
     counts["stock_indicators"] = _write_by_run_date(indicators, f"{written}/stock_indicators")
     # One row per run date reaches the driver: bounded by the calendar.
@@ -351,9 +352,9 @@ def replay_by_run_date(store: StagingStore, responses: dict[str, DataFrame], run
                 size = days.get(day, 0)
                 if size:
                     fs.move(spark, rows, f"{store.path(name)}/{load_name}")
-                    store.indicators.switch(load_name, STOCK_INDICATORS.schema())
+                    store.indicators.switch(load_name, _INDICATOR_ROWS)
                 else:
-                    store.indicators.replace(spark.createDataFrame([], STOCK_INDICATORS.schema()), load_name)
+                    store.indicators.replace(spark.createDataFrame([], _INDICATOR_ROWS), load_name)
             elif name != "stock_indicators" and day in days:
                 fs.move(spark, rows, load_path(store.path(name), load_name))
         report.append((day, *[counts[name].get(day, 0) for name in ("stock", "stock_quotes", "stock_dividends")], size))

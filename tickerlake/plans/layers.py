@@ -169,9 +169,9 @@ def entry_gold_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- reference SQL (DuckDB) for the layer tables -------------------------------
-def gold_stock_sql(quotes: str = "stock_quotes", prefix: str = "") -> str:
-    """The gold symbol table over the quote relation ``quotes``; ``prefix``
-    holds extra CTEs (ending with a comma) that ``quotes`` may name."""
+def gold_stock_sql(quotes: str = "stock_quotes", stock: str = "stock", prefix: str = "") -> str:
+    """The gold symbol table over the relations ``quotes`` and ``stock``; ``prefix``
+    holds extra CTEs (ending with a comma) that they may name."""
     return f"""
 WITH {prefix} q AS (
   SELECT symbol, shortName, longName, logourl, TRY_CAST(regularMarketTime AS TIMESTAMPTZ) AS t
@@ -179,7 +179,7 @@ WITH {prefix} q AS (
 m AS (SELECT symbol, max(t) AS mt FROM q GROUP BY symbol),
 kept AS (SELECT q.* FROM q JOIN m USING (symbol) WHERE q.t IS NULL OR q.t = m.mt)
 SELECT DISTINCT s.symbol, k.shortName, k.longName, k.logourl
-FROM stock s LEFT JOIN kept k ON k.symbol = s.symbol
+FROM {stock} s LEFT JOIN kept k ON k.symbol = s.symbol
 """
 
 

@@ -19,7 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.plans import layers
+from tickerlake.plans import ingest, layers
+from tickerlake.plans.ingest import RESPONSE_STORES, StagingStore, run_extraction
 from tickerlake.plans.staging import STAGING_TABLES
 from tickerlake.session import load, new_workspace
 from tickerlake.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
@@ -106,13 +107,15 @@ def medallion_run(
 
     Tables whose inputs are ready are built concurrently (up to
     ``parallelism`` Spark jobs at a time), wave by wave along the
-    dependencies; a table whose input failed or was skipped is skipped."""
+    dependencies; a table whose input is missing, failed or was skipped is skipped."""
     run_id = run_id or uuid.uuid4().hex
     wanted = [t for t in LAYER_TABLES if tables is None or f"{t.layer}/{t.name}" in tables]
     status: dict[str, tuple[str, int | None]] = {}
     pending = list(wanted)
 
     def dep_state(d: str) -> str:
+        if d.startswith("staging/"):
+            return "ok" if d.removeprefix("staging/") in staging else "missing"
         if d in status:
             return status[d][0]
         if any(f"{t.layer}/{t.name}" == d for t in pending):
@@ -123,7 +126,7 @@ def medallion_run(
         while pending:
             wave, blocked = [], []
             for t in pending:
-                deps = [dep_state(d) for d in t.inputs if not d.startswith("staging/")]
+                deps = [dep_state(d) for d in t.inputs]
                 if any(s in ("failed", "skipped", "missing") for s in deps):
                     status[f"{t.layer}/{t.name}"] = ("skipped", None)
                 elif any(s == "pending" for s in deps):
@@ -142,6 +145,38 @@ def medallion_run(
     return lake.spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def land(spark: SparkSession, table: DataFrame, path: str) -> int:
+    """Write a staging table to a new folder of landing CSV files; the number of rows."""
+    csv_sink(table, path, "errorifexists")
+    return table.count()
+
+
+def elt_run(store: StagingStore, responses: dict[str, DataFrame], lake: Lakehouse, landing: str,
+            run_id: str | None = None) -> DataFrame:
+    """The whole way from stored responses to published tables: load them into staging, write each staging table
+    to CSV files under ``landing``, and build the layers from those files, read with the declared types.
+
+    What fails is reported, and only what depends on it is skipped. Returns the report: layer (``staging``,
+    ``landing``, ``bronze``, ``silver`` or ``gold``), table_name, status and row_count."""
+    run_id = run_id or uuid.uuid4().hex
+    loaded = run_extraction(store, responses, run_id).collect()
+    report = [("staging", r.table_name, r.status, r.total) for r in loaded]
+    landed = {}
+    for r in loaded:
+        path = f"{landing.rstrip('/')}/{run_id}/{r.table_name}"
+        if r.status != "ok":
+            report.append(("landing", r.table_name, "skipped", None))
+            continue
+        try:
+            report.append(("landing", r.table_name, "ok", land(store.spark, store.read(r.table_name), path)))
+            landed[r.table_name] = csv_scan(store.spark, path, STAGING_TABLES[r.table_name].schema())
+        except Exception:
+            log.exception("writing %s to landing files failed; its dependants are skipped", r.table_name)
+            report.append(("landing", r.table_name, "failed", None))
+    layers_report = medallion_run(lake, landed, run_id=run_id)
+    return store.spark.createDataFrame(report, REPORT_SCHEMA).unionByName(layers_report)
+
+
 def bronze_load(lake: Lakehouse, staging: dict[str, DataFrame]) -> DataFrame:
     """Load the four staging tables into bronze; one row per table with
     table_name, status and row_count."""
@@ -228,6 +263,17 @@ def run_medallion(spark: SparkSession, folder: str) -> DataFrame:
     return medallion_run(Lakehouse(spark, new_workspace(spark, "medallion_run")), _staging(spark, folder))
 
 
+def run_elt(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses to staging, landing files and layers; the published gold symbol table."""
+    root = new_workspace(spark, "elt_run")
+    lake = Lakehouse(spark, f"{root}/lake")
+    responses = {name: load(spark, folder, name) for name in RESPONSE_STORES}
+    report = elt_run(StagingStore(spark, f"{root}/staging", folder), responses, lake, f"{root}/landing")
+    for row in report.collect():
+        log.info("%s %s: %s, %s rows", *row)
+    return lake.table("gold", "stock").read()
+
+
 def run_bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_load(Lakehouse(spark, new_workspace(spark, "bronze_load")), _staging(spark, folder))
 
@@ -291,6 +337,13 @@ def _rows(sql: str) -> str:
     return f"(SELECT count(*) FROM ({sql.strip()}))"
 
 
+# Reference SQL (DuckDB): the gold symbol table over the staging tables after the responses are loaded.
+ELT_RUN_SQL = layers.gold_stock_sql("all_quotes", "all_stock", f"""{ingest.quote_appended_cte()},
+all_quotes AS (SELECT symbol, shortName, longName, logourl, regularMarketTime FROM stock_quotes
+               UNION ALL
+               SELECT symbol, shortName, longName, logourl, regularMarketTime FROM appended),
+all_stock AS (SELECT symbol FROM stock UNION ALL SELECT symbol FROM ({ingest.INGEST_SYMBOLS_SQL})),""")
+
 # Reference SQL (DuckDB): rows each layer table holds after a clean build.
 MEDALLION_RUN_SQL = f"""
 SELECT * FROM (VALUES

@@ -20,11 +20,12 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake.operators.loading import number_rows
 from tickerlake.session import cut_lineage
 
-FETCH_SCHEMA = "request_symbol string, url string, fetched_at timestamp, status int, body string, error string"
+ANSWER_SCHEMA = "fetched_at timestamp, status int, body string, error string"
 
 Transport = Callable[[str], tuple[int | None, str | None]]
 
@@ -57,20 +58,24 @@ class HttpTransport:
         raise ConnectionError(str(last))
 
 
-def _fetcher(transport: Transport):
+def request(rows: DataFrame, url: Column, transport: Transport, concurrency: int = 8) -> DataFrame:
+    """Request one URL for each row; the rows with ``fetched_at``, ``status``, ``body`` and ``error``.
+
+    Every reading of the result requests again: store it before anything else uses it."""
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for key, url in zip(pdf["request_symbol"], pdf["url"]):
+        for batch in batches:
+            answers = []
+            for target in batch.pop("__url"):
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 try:
-                    status, body = transport(url)
-                    error = None
+                    answers.append((fetched_at, *transport(target), None))
                 except Exception as exc:
-                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                rows.append((key, url, fetched_at, status, body, error))
-            yield pd.DataFrame(rows, columns=["request_symbol", "url", "fetched_at", "status", "body", "error"])
-    return fetch
+                    answers.append((fetched_at, None, None, f"{type(exc).__name__}: {exc}"))
+            columns = list(zip(*answers)) or [()] * 4
+            yield batch.assign(**dict(zip(("fetched_at", "status", "body", "error"), columns)))
+
+    schema = T.StructType([*rows.schema, *T.StructType.fromDDL(ANSWER_SCHEMA)])
+    return rows.withColumn("__url", url).repartition(concurrency).mapInPandas(fetch, schema)
 
 
 def api_fetch(keys: DataFrame, key: str, url: Column, transport: Transport, concurrency: int = 8,
@@ -81,7 +86,7 @@ def api_fetch(keys: DataFrame, key: str, url: Column, transport: Transport, conc
     equal ones for copies. All rows have the same ``run_date``, by default
     today's (UTC)."""
     day = run_date or dt.datetime.now(dt.timezone.utc).date()
-    requests = keys.select(keys[key].alias("request_symbol"), url.alias("url")).repartition(concurrency)
-    fetched = cut_lineage(requests.mapInPandas(_fetcher(transport), FETCH_SCHEMA))
+    requests = keys.select(keys[key].alias("request_symbol"), url.alias("url"))
+    fetched = cut_lineage(request(requests, F.col("url"), transport, concurrency))
     return number_rows(fetched, ["fetched_at", "request_symbol", "url"], "seq", after).select(
         "seq", "request_symbol", F.lit(day).alias("run_date"), "url", "fetched_at", "status", "body", "error")
