@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tickerlake.plans import analytics, ingest, layers, monitoring
+from tickerlake.plans import analytics, ingest, layers, monitoring, performance
 
 CASES = [
     (layers.run_gold_stock, layers.GOLD_STOCK_SQL),
@@ -30,6 +30,10 @@ CASES = [
     (analytics.run_filter_expr, analytics.FILTER_EXPR_SQL),
     (analytics.run_request_url, analytics.REQUEST_URL_SQL),
     (analytics.run_stale_symbols, analytics.STALE_SYMBOLS_SQL),
+    (performance.run_monthly_returns, performance.MONTHLY_RETURNS_SQL),
+    (performance.run_market_overview, performance.MARKET_OVERVIEW_SQL),
+    (performance.run_sector_performance, performance.SECTOR_PERFORMANCE_SQL),
+    (performance.run_quote_gaps, performance.QUOTE_GAPS_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ into a per-partition top-k before the exchange.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,19 +23,17 @@ from tickerlake.session import load
 
 
 # -- daily closes and movers ---------------------------------------------------
+def closing_quotes(quotes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Last quote of each symbol (exact text) on each local trading date, with its
+    ``close_time``, ``columns`` and id; ties on time go to the lowest id."""
+    q = quotes.select("id", "symbol", *columns, parse_instant("regularMarketTime").alias("close_time"))
+    q = q.where(F.col("close_time").isNotNull()).withColumn("trade_date", local_date("close_time"))
+    return latest_row(q, ["symbol", "trade_date"], [F.col("close_time"), -F.col("id")], ["close_time", *columns, "id"])
+
+
 def daily_close(quotes: DataFrame) -> DataFrame:
-    """Last quote of each symbol (exact text) on each local trading date;
-    ties on time go to the lowest id."""
-    q = quotes.select(
-        "id", "symbol", "regularMarketPrice", "regularMarketChangePercent",
-        parse_instant("regularMarketTime").alias("close_time"),
-    ).where(F.col("close_time").isNotNull())
-    q = q.withColumn("trade_date", local_date("close_time"))
-    best = latest_row(
-        q, ["symbol", "trade_date"], [F.col("close_time"), -F.col("id")],
-        ["close_time", "regularMarketPrice", "regularMarketChangePercent", "id"],
-    )
-    return best.select(
+    """Each symbol's closing price and change on each local trading date."""
+    return closing_quotes(quotes, ["regularMarketPrice", "regularMarketChangePercent"]).select(
         "symbol", "trade_date", "close_time", F.col("regularMarketPrice").alias("close"),
         F.col("regularMarketChangePercent").alias("change_percent"), "id",
     )
