@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = (
-    "symbol_lists", "quote_responses", "company_info", "dividend_series",
+    "symbol_lists", "quote_responses", "company_info", "dividend_series", "dividend_refreshes",
     "stock", "stock_quotes", "stock_indicators", "stock_dividends",
 )
 

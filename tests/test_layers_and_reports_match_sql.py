@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tickerlake.plans import analytics, ingest, layers, monitoring, performance
+from tickerlake.plans import analytics, history, ingest, layers, monitoring, performance, pipeline
 
 CASES = [
     (layers.run_gold_stock, layers.GOLD_STOCK_SQL),
@@ -75,6 +75,11 @@ LOAD_CASES = [
     (monitoring.run_indicator_drift, monitoring.INDICATOR_DRIFT_SQL),
     (ingest.run_incremental_runs, ingest.INCREMENTAL_RUNS_SQL),
     (ingest.run_ingest_rejects, ingest.INGEST_REJECTS_SQL),
+    (history.run_indicator_history, history.INDICATOR_HISTORY_SQL),
+    (history.run_dividend_consistency, history.DIVIDEND_CONSISTENCY_SQL),
+    (history.run_quote_recovery, history.QUOTE_RECOVERY_SQL),
+    (monitoring.run_request_latency, monitoring.REQUEST_LATENCY_SQL),
+    (pipeline.run_elt, pipeline.ELT_RUN_SQL),
 ]
 
 

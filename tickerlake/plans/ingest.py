@@ -97,7 +97,8 @@ def new_symbols(responses: DataFrame, stock: DataFrame, order: tuple[str, ...] =
 def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] = ("seq", "pos"),
                on_unknown: str = "reject") -> Step:
     """Valid quote items whose (symbol, time text) key is new. With
-    ``on_unknown="ignore"`` keys the provider has added don't reject an item."""
+    ``on_unknown="ignore"`` keys the provider has added don't reject an item;
+    with ``"recover"`` only items that have such keys are taken."""
     classified = payloads.classified_quotes(responses, on_unknown).persist()
     good, rejects = payloads.quote_candidates(responses, classified)
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__t", F.col("regularMarketTime"))
@@ -377,15 +378,16 @@ def run_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- reference SQL (DuckDB, with its own JSON parser) ------------------------------------
-def _key_sql(col: str) -> str:
+def key_sql(col: str) -> str:
     return f"upper(strip_accents(rtrim({col}, ' ')))"
 
 
-def _quote_checks_sql() -> str:
+def quote_checks_sql(unknown_keys: bool = False) -> str:
+    """DuckDB condition for a valid quote ``item``; with ``unknown_keys`` it may have keys that aren't declared."""
     known = ", ".join(f"'{k}'" for k in QUOTE_KEYS)
     checks = [
         "json_type(item) = 'OBJECT'",
-        f"len(list_filter(json_keys(item), lambda k: NOT list_contains([{known}], k))) = 0",
+        "true" if unknown_keys else f"len(list_filter(json_keys(item), lambda k: NOT list_contains([{known}], k))) = 0",
         "json_type(item, '$.symbol') = 'VARCHAR'",
         "length(json_extract_string(item, '$.symbol')) <= 10",
     ]
@@ -402,7 +404,7 @@ def _quote_checks_sql() -> str:
     return "\n    AND ".join(checks)
 
 
-def _quote_values_sql() -> str:
+def quote_values_sql() -> str:
     out = []
     for c in STOCK_QUOTES.payload_columns:
         if c.type == "string":
@@ -440,10 +442,10 @@ raw_items AS (
   FROM ok, range(CAST(json_array_length(j, '$.results') AS BIGINT)) t(p)),
 items AS (
   SELECT *, json_type(item) = 'OBJECT' AND {_TRUTHY_ERROR_SQL} AS failed,
-         coalesce({_quote_checks_sql()}, false) AS is_valid
+         coalesce({quote_checks_sql()}, false) AS is_valid
   FROM raw_items),
 valid AS (
-  SELECT seq, pos, run_date, {_quote_values_sql()}
+  SELECT seq, pos, run_date, {quote_values_sql()}
   FROM items WHERE NOT failed AND is_valid)"""
 
 
@@ -451,13 +453,13 @@ def quote_appended_cte(order: str = "seq, pos") -> str:
     """``quote_items_cte`` plus ``appended``: valid items a first-wins load
     in ``order`` appends (with their run date)."""
     return f"""{quote_items_cte()},
-stored AS (SELECT {_key_sql('symbol')} AS k, regularMarketTime AS t FROM stock_quotes
+stored AS (SELECT {key_sql('symbol')} AS k, regularMarketTime AS t FROM stock_quotes
            WHERE regularMarketTime IS NOT NULL),
 dated AS (
   SELECT * FROM valid v
   WHERE regularMarketTime IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.k = {_key_sql('v.symbol')} AND s.t = v.regularMarketTime)
-  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, regularMarketTime ORDER BY {order}) = 1),
+    AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.k = {key_sql('v.symbol')} AND s.t = v.regularMarketTime)
+  QUALIFY row_number() OVER (PARTITION BY {key_sql('symbol')}, regularMarketTime ORDER BY {order}) = 1),
 appended AS (SELECT * FROM dated UNION ALL SELECT * FROM valid WHERE regularMarketTime IS NULL)"""
 
 
@@ -482,11 +484,11 @@ valid AS (
   SELECT seq, pos, ticker AS symbol, strftime(timezone('America/Sao_Paulo', t), '%Y-%m-%d') AS paymentDate,
          a AS amount
   FROM p WHERE length(ticker) <= 10 AND t IS NOT NULL AND (a IS NULL OR isfinite(a))),
-stored AS (SELECT {_key_sql('symbol')} AS k, paymentDate AS d FROM stock_dividends WHERE paymentDate IS NOT NULL),
+stored AS (SELECT {key_sql('symbol')} AS k, paymentDate AS d FROM stock_dividends WHERE paymentDate IS NOT NULL),
 firsts AS (
   SELECT * FROM valid v
-  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.k = {_key_sql('v.symbol')} AND s.d = v.paymentDate)
-  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, paymentDate ORDER BY seq, pos) = 1)
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.k = {key_sql('v.symbol')} AND s.d = v.paymentDate)
+  QUALIFY row_number() OVER (PARTITION BY {key_sql('symbol')}, paymentDate ORDER BY seq, pos) = 1)
 SELECT seq, pos, (SELECT max(id) FROM stock_dividends) + row_number() OVER (ORDER BY seq, pos) AS id,
        symbol, paymentDate, amount
 FROM firsts
@@ -508,8 +510,8 @@ valid AS (
     AND length(json_extract_string(e, '$')) <= 10),
 firsts AS (
   SELECT * FROM valid v
-  WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE {_key_sql('s.symbol')} = {_key_sql('v.symbol')})
-  QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')} ORDER BY seq, pos) = 1)
+  WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE {key_sql('s.symbol')} = {key_sql('v.symbol')})
+  QUALIFY row_number() OVER (PARTITION BY {key_sql('symbol')} ORDER BY seq, pos) = 1)
 SELECT seq, pos, (SELECT max(id) FROM stock) + row_number() OVER (ORDER BY seq, pos) AS id, symbol
 FROM firsts
 """
@@ -541,7 +543,7 @@ cok AS (SELECT seq, ticker, run_date, body::JSON AS j FROM cr
 cdoc AS (SELECT *, coalesce({" AND ".join(checks)}, false) AS doc_valid FROM cok WHERE {present})"""
 
 
-def _indicator_values_sql() -> str:
+def indicator_values_sql() -> str:
     out = []
     for src, dst in INDICATOR_FIELDS:
         c = STOCK_INDICATORS.column(dst)
@@ -558,8 +560,8 @@ def _indicator_values_sql() -> str:
 INGEST_INDICATORS_SQL = f"""
 WITH {company_docs_cte()},
 firsts AS (SELECT * FROM cdoc WHERE doc_valid
-           QUALIFY row_number() OVER (PARTITION BY {_key_sql('ticker')} ORDER BY seq) = 1)
-SELECT row_number() OVER (ORDER BY seq) AS id, ticker AS symbol, {_indicator_values_sql()}
+           QUALIFY row_number() OVER (PARTITION BY {key_sql('ticker')} ORDER BY seq) = 1)
+SELECT row_number() OVER (ORDER BY seq) AS id, ticker AS symbol, {indicator_values_sql()}
 FROM firsts
 """
 
@@ -632,8 +634,8 @@ svalid AS (SELECT seq, run_date, pos, json_extract_string(e, '$') AS symbol FROM
            WHERE json_type(e) = 'VARCHAR' AND NOT suffix(json_extract_string(e, '$'), 'F')
              AND length(json_extract_string(e, '$')) <= 10),
 sfirst AS (SELECT * FROM svalid v
-           WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE {_key_sql('s.symbol')} = {_key_sql('v.symbol')})
-           QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')} ORDER BY run_date, seq, pos) = 1),
+           WHERE NOT EXISTS (SELECT 1 FROM stock s WHERE {key_sql('s.symbol')} = {key_sql('v.symbol')})
+           QUALIFY row_number() OVER (PARTITION BY {key_sql('symbol')} ORDER BY run_date, seq, pos) = 1),
 dr AS (SELECT DISTINCT ON (seq) * FROM dividend_series
        WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL),
 dp AS (SELECT seq, run_date, ticker, CAST(i - 1 AS INTEGER) AS pos, paid_at[i] AS t, amounts[i] AS a
@@ -643,10 +645,10 @@ dvalid AS (SELECT seq, run_date, pos, ticker AS symbol,
            FROM dp WHERE length(ticker) <= 10 AND t IS NOT NULL AND (a IS NULL OR isfinite(a))),
 dfirst AS (SELECT * FROM dvalid v
            WHERE NOT EXISTS (SELECT 1 FROM stock_dividends s WHERE s.paymentDate IS NOT NULL
-                             AND {_key_sql('s.symbol')} = {_key_sql('v.symbol')} AND s.paymentDate = v.paymentDate)
-           QUALIFY row_number() OVER (PARTITION BY {_key_sql('symbol')}, paymentDate ORDER BY run_date, seq, pos) = 1),
+                             AND {key_sql('s.symbol')} = {key_sql('v.symbol')} AND s.paymentDate = v.paymentDate)
+           QUALIFY row_number() OVER (PARTITION BY {key_sql('symbol')}, paymentDate ORDER BY run_date, seq, pos) = 1),
 {company_docs_cte(latest_only=False)},
-refresh AS (SELECT d.run_date, count(DISTINCT {_key_sql('c.ticker')}) AS n
+refresh AS (SELECT d.run_date, count(DISTINCT {key_sql('c.ticker')}) AS n
             FROM (SELECT DISTINCT run_date FROM company_info) d
             LEFT JOIN cdoc c ON c.run_date = d.run_date AND c.doc_valid GROUP BY d.run_date),
 dates AS (SELECT run_date FROM symbol_lists UNION SELECT run_date FROM quote_responses

@@ -34,9 +34,10 @@ def _string(item, key: str):
     return F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string"))
 
 
-def extract_quotes(responses: DataFrame) -> DataFrame:
+def extract_quotes(responses: DataFrame, *columns: str) -> DataFrame:
     """Every item of accepted quote responses, flattened and typed, without
-    validation or de-duplication (copies of a response count once)."""
+    validation or de-duplication (copies of a response count once). ``columns``
+    of the response may be added."""
     items = payloads.quote_items(responses)
     item = F.col("__item")
     price = F.variant_get(item, "$.regularMarketPrice", "variant")
@@ -48,11 +49,20 @@ def extract_quotes(responses: DataFrame) -> DataFrame:
         parse_instant(_string(item, "regularMarketTime")).alias("time"),
         _string(item, "shortName").alias("shortName"),
         _string(item, "longName").alias("longName"),
-        _string(item, "logourl").alias("logourl"),
+        _string(item, "logourl").alias("logourl"), *columns,
     )
     return drop_copies(out, ["seq", "pos"])
 
 
+def request_latency(responses: DataFrame) -> DataFrame:
+    """Per run date and requested symbol, how many seconds after its quotes' own time a response was fetched."""
+    quotes = extract_quotes(responses, "run_date").where("not failed and time is not null")
+    delay = (F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros("time")) / 1e6
+    return quotes.groupBy("run_date", "request_symbol").agg(
+        F.count(F.lit(1)).alias("quotes"), F.min(delay).alias("min_delay"), F.avg(delay).alias("mean_delay"),
+        F.max(delay).alias("max_delay"))
+
+
 def reject_summary(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("source", "stage").agg(F.count(F.lit(1)).alias("rejects"))
 
@@ -214,6 +224,10 @@ def run_listing_changes(spark: SparkSession, folder: str) -> DataFrame:
     return listing_changes(load(spark, folder, "symbol_lists"))
 
 
+def run_request_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return request_latency(load(spark, folder, "quote_responses"))
+
+
 def run_unknown_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_payload_keys(load(spark, folder, "quote_responses"))
 
@@ -275,6 +289,14 @@ SELECT seq, pos, request_symbol, fetched_at,
 FROM items
 """
 
+REQUEST_LATENCY_SQL = f"""
+WITH e AS ({EXTRACT_QUOTES_SQL}), r AS (SELECT DISTINCT seq, run_date FROM quote_responses),
+d AS (SELECT run_date, request_symbol, (epoch_us(fetched_at) - epoch_us(time)) / 1e6 AS delay
+      FROM e JOIN r USING (seq) WHERE NOT failed AND time IS NOT NULL)
+SELECT run_date, request_symbol, count(*) AS quotes, min(delay) AS min_delay, avg(delay) AS mean_delay, max(delay) AS max_delay
+FROM d GROUP BY ALL
+"""
+
 UNKNOWN_PAYLOAD_KEYS_SQL = "WITH " + _ACCEPTED_ITEMS_CTE + f"""
 , objs AS (SELECT seq, item FROM items WHERE json_type(item) = 'OBJECT' AND NOT coalesce({_TRUTHY}, false)),
 keys AS (SELECT seq, unnest(json_keys(item)) AS key FROM objs)
@@ -380,12 +402,12 @@ FROM per LEFT JOIN bad USING (run_date) LEFT JOIN it USING (run_date) LEFT JOIN
 
 
 def _drift_sql() -> str:
-    from tickerlake.plans.ingest import _indicator_values_sql
+    from tickerlake.plans.ingest import indicator_values_sql
 
     fields = [dst for _, dst in INDICATOR_FIELDS]
     diffs = ", ".join(f"CASE WHEN a.{f} IS DISTINCT FROM b.{f} THEN '{f}' END" for f in fields)
     per_run = f"""
-SELECT run_date, ticker, {_KEY.format('ticker')} AS k, {_indicator_values_sql()}
+SELECT run_date, ticker, {_KEY.format('ticker')} AS k, {indicator_values_sql()}
 FROM cdoc WHERE doc_valid
 QUALIFY row_number() OVER (PARTITION BY run_date, {_KEY.format('ticker')} ORDER BY seq) = 1"""
     return f"""

@@ -236,9 +236,11 @@ def quote_response_rejects(responses: DataFrame) -> DataFrame:
 def classify_quote_items(items: DataFrame, on_unknown: str = "reject") -> DataFrame:
     """Adds ``__stage`` (NULL, ``item`` or ``validate``), ``__reason`` and a
     typed column per staging quote column. Items with undeclared keys are
-    rejected, or keep their declared ones if ``on_unknown`` is ``ignore``."""
-    if on_unknown not in ("reject", "ignore"):
-        raise ValueError(f"on_unknown must be 'reject' or 'ignore', not {on_unknown!r}")
+    rejected, or keep their declared ones if ``on_unknown`` is ``ignore``. If
+    it is ``recover``, they alone are valid: an item without such keys is
+    rejected, as another load takes it."""
+    if on_unknown not in ("reject", "ignore", "recover"):
+        raise ValueError(f"on_unknown must be 'reject', 'ignore' or 'recover', not {on_unknown!r}")
     item = F.col("__item")
     df = items.select(
         "*", F.try_variant_get(item, "$", "map<string,variant>").alias("__m"),
@@ -254,6 +256,7 @@ def classify_quote_items(items: DataFrame, on_unknown: str = "reject") -> DataFr
         (m.isNull(), "item is not a JSON object"),
         *([(F.size(unknown) > 0, F.concat(F.lit("unknown key: "), F.array_join(unknown, ", ")))]
           if on_unknown == "reject" else []),
+        *([(F.size(unknown) == 0, "no unknown key")] if on_unknown == "recover" else []),
         (sym_kind.isNull() | (sym_kind == "null"), "missing symbol"),
         (sym_kind != "string", "symbol is not text"),
         (F.length(F.try_variant_get(sym, "$", "string")) > max_sym, f"symbol longer than {max_sym}"),
