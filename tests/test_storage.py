@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import data_dir
 from tickerlake.plans.pipeline import STAGING, Lakehouse, medallion_run
 from tickerlake.session import load
-from tickerlake.sources.files import csv_scan, csv_sink
+from tickerlake.sources.files import csv_scan, csv_sink, rows_source
 from tickerlake.sources.tables import CatalogTable, SchemaConflict, load_path, read_loads, write_once
 
 
@@ -146,3 +146,15 @@ def test_replay_adds_one_load_per_run_date(spark):
     last = max(r.run_date for r in responses["company_info"].select("run_date").distinct().collect())
     assert store.indicators.version() == f"replay-{last}"
     assert store.read("stock_indicators").count() == report[-1].indicators
+
+
+def test_types_inferred_from_landing_files(spark):
+    df = spark.createDataFrame([("0012", "1.5", "x", None), ("7", "2", "3", None)], "a string, b string, c string, d string")
+    path = _root() + "/csv"
+    csv_sink(df, path)
+    assert [t for _, t in csv_scan(spark, path).dtypes] == ["int", "double", "string", "string"]
+
+
+def test_rows_held_by_the_caller_become_a_table(spark):
+    assert [tuple(r) for r in rows_source(spark, ["a", "b"]).collect()] == [("a",), ("b",)]
+    assert rows_source(spark, [(1, None)], "id int, name string").dtypes == [("id", "int"), ("name", "string")]

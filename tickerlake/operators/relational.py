@@ -30,26 +30,6 @@ def prepend_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select(expr.alias(name), *[F.col(c) for c in df.columns])
 
 
-def exclude_suffix(df: DataFrame, column: str, suffix: str = "F") -> DataFrame:
-    """Drop rows whose ``column`` ends with ``suffix`` (case-sensitive)."""
-    return df.where(~F.coalesce(F.col(column).endswith(suffix), F.lit(False)))
-
-
-def drop_all_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop a row only when every listed column is NULL; ``0``, ``''`` and
-    NaN count as values."""
-    present = F.lit(False)
-    for c in columns:
-        present = present | F.col(c).isNotNull()
-    return df.where(present)
-
-
-def equal_or_null(df: DataFrame, column: str, other: Column) -> DataFrame:
-    """Keep rows where ``column`` equals ``other`` or is NULL."""
-    c = F.col(column)
-    return df.where((c == other) | c.isNull())
-
-
 def filter_expr(df: DataFrame, predicate: str | Column) -> DataFrame:
     """Apply a caller's predicate; a NULL outcome drops the row."""
     p = F.expr(predicate) if isinstance(predicate, str) else predicate
@@ -61,20 +41,6 @@ def max_per_key(df: DataFrame, keys: Sequence[str], column: str, alias: str) ->
     return df.groupBy(*keys).agg(F.max(column).alias(alias))
 
 
-def latest_per_key(df: DataFrame, key: str, time: str) -> DataFrame:
-    """Rows whose ``time`` is NULL or equals the greatest non-NULL time of
-    their key; ties are all kept.
-
-    The maxima come from a map-side-combined aggregation (one row per key)
-    joined back on the key, instead of a window that would send all of a
-    hot key's rows to one task.
-    """
-    latest_col = "__latest_" + time
-    latest = max_per_key(df, [key], time, latest_col)
-    joined = df.join(latest, on=key, how="left")
-    return equal_or_null(joined, time, F.col(latest_col)).drop(latest_col)
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Merge identical rows; NULLs compare equal."""
     return df.distinct()

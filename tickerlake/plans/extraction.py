@@ -53,7 +53,7 @@ def http_provider(endpoints: Mapping[str, str], transport: http.Transport, concu
         series = F.from_json("body", "dates array<string>, amounts array<double>")
         answers = answers.withColumn("series", F.when(F.col("error").isNull(), series))
         return answers.withColumns({
-            "paid_at": F.transform("series.dates", F.try_to_timestamp), "amounts": F.col("series.amounts")})
+            "paid_at": F.transform("series.dates", lambda day: F.try_to_timestamp(day)), "amounts": F.col("series.amounts")})
 
     return ask
 

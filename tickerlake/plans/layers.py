@@ -163,11 +163,6 @@ def bronze_quotes_table(spark: SparkSession, folder: str) -> DataFrame:
     return _staged(spark, folder, "stock_quotes")
 
 
-def entry_gold_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship query without publishing: the gold symbol table."""
-    return gold_stock(_staged(spark, folder, "stock"), _staged(spark, folder, "stock_quotes"))
-
-
 # -- reference SQL (DuckDB) for the layer tables -------------------------------
 def gold_stock_sql(quotes: str = "stock_quotes", stock: str = "stock", prefix: str = "") -> str:
     """The gold symbol table over the relations ``quotes`` and ``stock``; ``prefix``
