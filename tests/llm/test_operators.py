@@ -147,6 +147,30 @@ def test_search_equals_all_products(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_search_takes_vectors_of_any_length_and_size(spark):
+    large, small = 3.0e15, [0.25, -0.5, 0.125]
+    vectors = [small, [], [large, 1.0, 0.0], [large, 1.0, 0.001], [-large], [1e300, 1e300], [0.25, -0.5], small, [1.0] * 5]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    limits = (-(2**63), 2**63 - 1)
+    whole = [[min(2**63, int(1024 * x // 1)) for x in v] for v in vectors]
+    want = []
+    for q, query in enumerate(whole):
+        scores = [(max(limits[0], min(limits[1], sum(x * y for x, y in zip(query, v)))), i) for i, v in enumerate(whole) if i != q]
+        want += [(q, k + 1, i, s) for k, (s, i) in enumerate(sorted(scores, key=lambda x: (-x[0], x[1]))[:4])]
+    found = topk_search.search(topk_search.whole_vectors(table), F.lit(True), 4)
+    assert sorted(map(tuple, found.collect())) == want
+    assert topk_search.search(topk_search.whole_vectors(table.where("false")), F.lit(True)).count() == 0
+
+
+def test_search_drops_candidates_early():
+    random = np.random.default_rng(4)
+    vectors = np.floor(200 * random.normal(size=(64, 3000)) * np.where(np.arange(64) % 4, 0.2, 1.0)[:, None])
+    left, scores = topk_search.promising(vectors[:, 0], vectors, vectors**2, np.arange(1, 3000), 10)
+    products = vectors[:, 0] @ vectors[:, 1:]
+    assert len(left) < 300 and set(np.argsort(-products)[:10] + 1) <= set(left)
+    assert (scores == products[left - 1]).all()
+
+
 def test_archives_return_every_page(spark):
     long = "<p>" + "invented page " * 100
     html = [None, "", "é", long, long, long + "!", *(f"<html>{i} {long[:300]}" for i in range(60))]
@@ -194,6 +218,23 @@ def test_a_frequent_word_is_cut_anew_at_every_place(spark):
     assert encoder.decode(ids).decode() == " considerable\n" * 2000
 
 
+def test_words_of_any_length_are_merged_alike(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = piece_encoding.shared_model(spark).value
+    encoder, random = piece_encoding.PieceEncoder(model, 0.2, 1), np.random.default_rng(3)
+    for word in (" considerable", "internationalisation", "aaaaaaaaaaaa", "日本語のé"):
+        for _ in range(20):
+            skips = (random.random(3 * len(word)) < 0.3).tobytes()
+            assert encoder._merge(word, skips)[0] == encoder._merge_long(word, skips)
+    long = "considerations" * 500
+    plain = piece_encoding.PieceEncoder(model, 0.0, 1).encode(" " + long, 0)
+    assert np.frombuffer(plain, "<u2").tolist() == SentencePieceProcessor(model_proto=model).encode(long)
+    other = piece_encoding.PieceEncoder(model, 0.2, 2)
+    assert encoder.encode(long, 5) == encoder.encode(long, 5) != other.encode(long, 5)
+    assert encoder.decode(np.frombuffer(other.encode(long, 5), "<u2")).decode() == long
+
+
 def test_rows_without_an_id_of_their_own_are_packed_once(spark):
     import corpus_pipeline
 

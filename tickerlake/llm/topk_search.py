@@ -1,8 +1,8 @@
 """Exact search for the vectors with the highest inner products.
 
-Vectors lie in columns, one row of a matrix for each dimension. The products of a block of
-queries with a block of candidates are added up a few dimensions at a time. What is still to
-come is at most the product of the remaining norms, so candidates that can't reach a
+Vectors lie in columns, one row of a matrix for each dimension. A query's products with a block
+of candidates are added up a few dimensions at a time, those where the query is largest first. What
+is still to come is at most the product of the remaining norms, so candidates that can't reach the
 query's k-th best any more are dropped, and the columns of the others moved together.
 """
 
@@ -18,50 +18,69 @@ from tickerlake.session import load
 QUERY_BLOCK = 256
 CANDIDATE_BLOCK = 4096
 DIMENSIONS_AT_ONCE = 16
-
-
-def _tails(vectors: np.ndarray) -> np.ndarray:
-    """Norm of each column from each dimension on; one row more than ``vectors``."""
-    squares = np.cumsum(vectors[::-1] ** 2, axis=0)[::-1]
-    return np.sqrt(np.vstack([squares, np.zeros((1, vectors.shape[1]))]))
+#: Sums of whole numbers are exact in doubles up to here.
+_EXACT = 2.0**53
+_LEAST, _MOST = -(2**63), 2**63 - 1
+
+
+def promising(
+    query: np.ndarray, vectors: np.ndarray, squares: np.ndarray, left: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the columns ``left`` that can be among the ``k`` best, and their products with ``query``."""
+    order = np.argsort(-np.abs(query), kind="stable")
+    scores, rest = np.zeros(len(left)), squares[:, left].sum(axis=0)
+    slack = 1e-12 * rest
+    for at in range(0, len(order), DIMENSIONS_AT_ONCE):
+        some, later = order[at:at + DIMENSIONS_AT_ONCE], order[at + DIMENSIONS_AT_ONCE:]
+        part = np.ix_(some, left)
+        scores += query[some] @ vectors[part]
+        if len(later) and len(left) > k:
+            rest -= squares[part].sum(axis=0)
+            near = left[np.argpartition(-scores, k - 1)[:k]]
+            bound = (query @ vectors[:, near]).min()  # k candidates reach it
+            to_come = np.linalg.norm(query[later]) * np.sqrt(np.maximum(rest, 0) + slack)
+            alive = scores + to_come * (1 + 1e-9) + 1e-6 >= bound
+            left, scores, rest, slack = left[alive], scores[alive], rest[alive], slack[alive]
+    return left, scores
 
 
 def best_products(
     queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
 ) -> list[tuple[int, int, int]]:
     """``(query_id, id, product)`` of each query's ``k`` best among the columns of
-    ``vectors``, itself left out; ties go to the smaller id. Components are whole numbers
-    whose products stay below 2**53, so sums are exact.
+    ``vectors``, itself left out; ties go to the smaller id. Components are whole numbers.
+
+    Products are exact. Those beyond 64 bits count as the largest or smallest 64-bit integer.
     """
-    query_tails, tails = _tails(queries), _tails(vectors)
-    scores = np.where(query_ids[:, None] == ids[None, :], -np.inf, 0.0)
-    left = np.arange(vectors.shape[1])
-    for at in range(0, len(vectors), DIMENSIONS_AT_ONCE):
-        upto = min(at + DIMENSIONS_AT_ONCE, len(vectors))
-        scores += queries[at:upto].T @ vectors[at:upto, left]
-        if upto < len(vectors) and len(left) > k + 1:
-            open_part = np.outer(query_tails[upto], tails[upto, left]) * (1 + 1e-9) + 1e-6
-            least = np.partition(scores - open_part, len(left) - k, axis=1)[:, len(left) - k]
-            alive = (scores + open_part >= least[:, None]).any(axis=0)
-            left, scores = left[alive], scores[:, alive]
-    found = []
-    for row, query_id in zip(scores, query_ids):
-        bound = np.partition(row, len(row) - k)[len(row) - k] if len(row) > k else -np.inf
-        near = np.flatnonzero((row >= bound) & (row > -np.inf))
-        near = near[np.lexsort((ids[left[near]], -row[near]))][:k]
-        found += [(int(query_id), int(ids[left[i]]), int(row[i])) for i in near]
+    squares, found = vectors ** 2, []
+    norms = np.sqrt(squares.sum(axis=0))
+    for query, query_id in zip(queries.T, query_ids.tolist()):
+        small = np.linalg.norm(query) * norms < _EXACT / 2
+        left, scores = promising(query, vectors, squares, np.flatnonzero(small & (ids != query_id)), k)
+        best = np.lexsort((ids[left], -scores))[:k]
+        near = [(-int(scores[i]), int(ids[left[i]])) for i in best]
+        if not small.all():
+            whole = [int(x) for x in query]
+            for i in np.flatnonzero(~small & (ids != query_id)).tolist():
+                product = sum(x * int(y) for x, y in zip(whole, vectors[:, i]))
+                near.append((-max(_LEAST, min(_MOST, product)), int(ids[i])))
+        found += [(query_id, vec_id, -score) for score, vec_id in sorted(near)[:k]]
     return found
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the rows of ``vectors`` that are queries.
 
-    ``vectors`` has vec_id (long) and ``vector``, whole numbers as doubles, of one length. Rows are
-    dealt to blocks of candidates. Each block gets all queries, also in blocks, and finds the best
-    ``k`` of its own rows; the best of these are the result. An empty table gives an empty result.
+    ``vectors`` has vec_id (long) and ``vector``, whole numbers as doubles; shorter vectors count as filled
+    up with zeros. Rows are dealt to blocks of candidates. Each block gets all queries, also in blocks, and
+    finds the best ``k`` of its own rows; the best of these are the result. Rows that repeat a vec_id are
+    candidates of their own, but not for queries with that id. An empty table gives an empty result.
     """
-    blocks = -(-vectors.count() // CANDIDATE_BLOCK) or 1
-    query_blocks = -(-vectors.where(is_query).count() // QUERY_BLOCK) or 1
+    rows, queries, size = vectors.agg(
+        F.count(F.lit(1)), F.count_if(is_query), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    blocks, query_blocks = -(-rows // CANDIDATE_BLOCK) or 1, -(-queries // QUERY_BLOCK) or 1
+    filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(max(1, size)) - F.size("vector")))
+    vectors = vectors.withColumn("vector", filled)
 
     def packed(rows: DataFrame, count: int, name: str) -> DataFrame:
         dealt = rows.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)))
