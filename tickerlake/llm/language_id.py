@@ -8,18 +8,19 @@ fixed length; the mean over all of a text's windows decides.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.frames import map_rows, texts
-from tickerlake.llm.sampling import labelled_sample, remainder
+from tickerlake.llm.sampling import remainder
 from tickerlake.session import load
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Labelled texts that the network learns from, about; see ``labelled_sample``.
-SAMPLE = 3000
+#: Windows of labelled texts that the network learns from, about; never more than twice as many.
+SAMPLE = 10_000
 UNKNOWN = "und"
 _WINDOWS_AT_ONCE = 512
 
@@ -91,26 +92,37 @@ class ByteConvNet:
         return np.concatenate(parts) if parts else np.zeros((0, len(self.labels)), np.float32)
 
 
-def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> ByteConvNet | None:
-    """Fit the network on a bounded sample of rows with a text and a label; None if there are none."""
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> ByteConvNet | None:
+    """Fit the network on windows of texts with a label; None if there are none.
+
+    Every window of every text is as likely to be among the SAMPLE that reach the driver.
+    """
     known = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    sample = texts(labelled_sample(known, doc_id, SAMPLE), F.col(lang).alias("lang"), text=text).collect()
+    total = known.agg(F.sum(F.ceil(F.octet_length(text) / WINDOW))).first()[0] or 0
+    share = SAMPLE / max(SAMPLE, total)
+
+    def draw(batches):
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for b in batches:
+            for label, value in zip(b["lang"], b["text"]):
+                cut = windows(value)
+                drawn = cut[random.random(len(cut)) < share]
+                if len(drawn):
+                    yield [label] * len(drawn), [row.tobytes() for row in drawn]
+
+    sample = map_rows(texts(known, F.col(lang).alias("lang"), text=text), draw, "lang string, part binary").limit(2 * SAMPLE).collect()
     if not sample:
         return None
     labels = sorted({r["lang"] for r in sample})
-    rows, targets = [], []
-    for r in sample:
-        cut = windows(bytes(r["text"]))
-        cut = cut[np.linspace(0, len(cut) - 1, min(4, len(cut))).astype(int)]
-        rows.append(cut)
-        targets += [labels.index(r["lang"])] * len(cut)
-    return ByteConvNet(labels).fit(np.concatenate(rows), np.array(targets))
+    rows = np.frombuffer(b"".join(r["part"] for r in sample), np.uint8).reshape(-1, WINDOW)
+    return ByteConvNet(labels).fit(rows, np.array([labels.index(r["lang"]) for r in sample]))
 
 
 def identify(docs: DataFrame, model: ByteConvNet | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, lang_pred, score)``: the likeliest language of each whole text and its probability.
 
     Texts without a letter, null ones included, get ``und`` and 0, and so do all without a model.
+    Each row is judged by its text alone, so rows may repeat an id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters")
