@@ -289,3 +289,21 @@ def test_models_learn_from_labels(spark):
     assert quality.drop_poor(docs, labels).count() < docs.count()
     for unusable in (labels.where("false"), labels.withColumn("doc_id", F.col("doc_id") + 5000)):
         assert quality.drop_poor(docs, unusable).count() == docs.count()
+
+
+def test_models_learn_from_rows_that_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE", 60)
+    monkeypatch.setattr(quality, "SAMPLE", 60)
+    rows = [(7, "abc cab bca " * 100, "aa"), (7, "xyz zyx yxz " * 100, "bb")] * 150  # two invented languages
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(docs, language_id.learn_languages(docs))
+    assert found.where("score > 0").count() == 300 and {r[0] for r in found.select("lang_pred").distinct().collect()} <= {"aa", "bb"}
+    labels = spark.createDataFrame([(7, 1)] * 90, "doc_id long, quality int")
+    assert 0 < len(quality.learn_quality(docs, labels).labels) <= 120
+
+
+def test_the_dictionary_has_what_records_share(spark):
+    pages = spark.createDataFrame(
+        [(i, f"http://a.invalid/{i}", f"<p>page {i} " + " ".join(_words(40, i))) for i in range(300)], "page_id long, url string, html string")
+    assert b"WARC-Payload-Digest" in warc.build_dictionary(pages)
+    assert warc.build_dictionary(pages.where("false")) == b""

@@ -7,6 +7,7 @@ with every labelled document is computed; the nearest vote with their labels, we
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from operator import eq
 
@@ -67,8 +68,8 @@ class NeighbourVote:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, values: list[bytes | None], labels: np.ndarray, seed: int = 7) -> NeighbourVote:
-        counts = pair_counts(values)
+    def fit(cls, counts: np.ndarray, labels: np.ndarray, seed: int = 7) -> NeighbourVote:
+        """``counts`` has a row of ``pair_counts`` for each label."""
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         weighted = counts * weights
         start = np.random.default_rng(seed).normal(size=(weighted.shape[1], DIRECTIONS)).astype(np.float32)
@@ -91,13 +92,25 @@ class NeighbourVote:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> NeighbourVote | None:
-    """Fit on a bounded sample of the documents that have a ``quality`` label; None if there are none."""
-    sample = labelled_sample(labels.where("quality is not null").select("doc_id", "quality"), "doc_id", SAMPLE)
+    """Fit on a bounded sample of the documents that have a ``quality`` label; None if there are none.
+
+    Texts are described where they lie; at most ``2 * SAMPLE`` descriptions reach the driver, also if ids repeat.
+    """
+    sample = labelled_sample(labels.where("quality is not null").select("doc_id", "quality"), SAMPLE)
     named = texts(docs, F.col(doc_id).alias("doc_id"), text=text).where(F.length("text") > 1)
-    rows = named.join(F.broadcast(sample), "doc_id").select("text", "quality").collect()  # at most 2 * SAMPLE rows
+    chosen = named.join(F.broadcast(sample), "doc_id").select("text", "quality")
+
+    def describe(batches):
+        for b in batches:
+            for at in range(0, len(b["text"]), _BLOCK):
+                counts = pair_counts(b["text"][at:at + _BLOCK])
+                yield [zlib.compress(row.tobytes(), 1) for row in counts], b["quality"][at:at + _BLOCK]
+
+    rows = map_rows(chosen, describe, "counts binary, quality int").limit(2 * SAMPLE).collect()
     if not rows:
         return None
-    return NeighbourVote.fit([bytes(r["text"]) for r in rows], np.array([r["quality"] for r in rows]))
+    counts = np.stack([np.frombuffer(zlib.decompress(r["counts"]), np.float32) for r in rows])
+    return NeighbourVote.fit(counts, np.array([r["quality"] for r in rows]))
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

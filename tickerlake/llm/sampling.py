@@ -11,7 +11,10 @@ def remainder(doc_id: str, parts: int):
     return F.crc32(F.col(doc_id).cast("string")) % parts
 
 
-def labelled_sample(rows: DataFrame, doc_id: str, size: int) -> DataFrame:
-    """About ``size`` of the rows, chosen by a hash of their ids, and never more than twice as many."""
-    step = max(1, rows.count() // size)
-    return rows.where(F.pmod(F.xxhash64(doc_id, F.lit("sample")), F.lit(step)) == 0).limit(2 * size)
+def labelled_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the rows, and never more than twice as many.
+
+    Each row is drawn on its own with a fixed seed, so repeated ids or texts can't leave the sample empty.
+    """
+    share = size / max(size, rows.count())
+    return rows.where(F.rand(7) < share).limit(2 * size)

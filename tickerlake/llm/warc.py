@@ -24,9 +24,9 @@ from tickerlake.llm.sampling import labelled_sample
 from tickerlake.session import load, new_workspace
 
 DICTIONARY_BYTES = 64 << 10
-#: Records the dictionary is built from, about, and the most bytes taken of one.
+#: Records the dictionary is built from, about. They are cut into pieces, of which at most four times as many are used.
 SAMPLE = 1000
-SAMPLE_BYTES = 16 << 10
+PIECE_BYTES = 16 << 10
 #: Payloads shorter than this are stored again rather than referred to.
 LEAST_REVISIT = 1000
 DICTIONARY_FRAME = 0x184D2A5D
@@ -85,9 +85,17 @@ def find_revisits(pages: DataFrame) -> DataFrame:
 
 
 def build_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of the payloads; empty if they are too few or too short."""
-    sample = labelled_sample(pages.where(F.octet_length("html") > 0), "page_id", SAMPLE)
-    parts = [bytes(r[0]) for r in sample.select(F.substring(F.col("html").cast("binary"), 1, SAMPLE_BYTES)).collect()]
+    """A dictionary from a bounded sample of response records; empty if they are too few or too short."""
+    sample = labelled_sample(pages.where(F.octet_length("html") > 0), SAMPLE)
+
+    def pieces(batches):
+        for b in batches:
+            for row in zip(*(b[c] for c in ("page_id", "url", "html", "digest"))):
+                record = write_record(*row, None)
+                yield [[record[at:at + PIECE_BYTES] for at in range(0, len(record), PIECE_BYTES)]]
+
+    records = sample.select("page_id", "url", F.col("html").cast("binary").alias("html"), F.sha1("html").alias("digest"))
+    parts = [bytes(r[0]) for r in map_rows(records, pieces, "piece binary").limit(4 * SAMPLE).collect()]
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, parts)) // 8), parts).as_bytes()
     except zstandard.ZstdError:
