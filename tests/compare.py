@@ -41,6 +41,16 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _same_but_for_rounding(a: Counter, b: Counter) -> bool:
+    """Whether the rows differ only in floats that lie a last digit apart, on the two sides of a rounding border."""
+    if a.total() != b.total():
+        return False
+    pairs = zip(sorted(a.elements(), key=str), sorted(b.elements(), key=str))
+    return all(
+        x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-6
+        for row, other in pairs for x, y in zip(row, other))
+
+
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -60,7 +70,7 @@ def assert_same_rows(spark_df, folder: str, sql: str) -> None:
     want = normalise(expected)
     missing = want - got
     extra = got - want
-    assert not missing and not extra, (
+    assert _same_but_for_rounding(missing, extra), (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )

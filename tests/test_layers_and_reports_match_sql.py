@@ -34,6 +34,7 @@ CASES = [
     (performance.run_market_overview, performance.MARKET_OVERVIEW_SQL),
     (performance.run_sector_performance, performance.SECTOR_PERFORMANCE_SQL),
     (performance.run_quote_gaps, performance.QUOTE_GAPS_SQL),
+    (performance.run_price_history, performance.PRICE_HISTORY_SQL),
 ]
 
 
@@ -77,6 +78,7 @@ LOAD_CASES = [
     (ingest.run_ingest_rejects, ingest.INGEST_REJECTS_SQL),
     (history.run_indicator_history, history.INDICATOR_HISTORY_SQL),
     (history.run_dividend_consistency, history.DIVIDEND_CONSISTENCY_SQL),
+    (history.run_dividend_corrections, history.DIVIDEND_CORRECTIONS_SQL),
     (history.run_quote_recovery, history.QUOTE_RECOVERY_SQL),
     (monitoring.run_request_latency, monitoring.REQUEST_LATENCY_SQL),
     (pipeline.run_elt, pipeline.ELT_RUN_SQL),

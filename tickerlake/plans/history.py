@@ -11,16 +11,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions import match_key
-from tickerlake.operators.loading import first_wins
+from tickerlake.functions import local_date_text, match_key, parse_date
+from tickerlake.operators.loading import first_wins, max_value, number_rows
 from tickerlake.plans import payloads
 from tickerlake.plans.ingest import (
     StagingStore, company_docs_cte, indicator_values_sql, key_sql, load_table, new_quotes, quote_appended_cte,
     quote_checks_sql, quote_values_sql,
 )
 from tickerlake.plans.staging import INDICATOR_COLUMNS
-from tickerlake.session import load, new_workspace
-from tickerlake.sources.tables import LOAD
+from tickerlake.session import cut_lineage, load, new_workspace
+from tickerlake.sources.tables import LOAD, CatalogTable, write_once
 
 
 def indicator_history(info: DataFrame) -> DataFrame:
@@ -67,6 +67,59 @@ def dividend_consistency(*stores: DataFrame) -> DataFrame:
         "symbol", "paymentDate", "run_date", "amount", "previous_run", "previous_amount")
 
 
+def dividend_changes(staged: DataFrame, *stores: DataFrame) -> DataFrame:
+    """What has to change in the staged dividends for them to say what the provider says now.
+
+    A ticker's latest run with any payment counts. Amounts that differ are ``revised``, payments without a staged row
+    ``added``, with new ids, and staged ones dated before the run that it no longer reports ``withdrawn``. A payment
+    reported with an unusable amount isn't withdrawn. Staged rows without a readable date never change.
+    Columns: id, symbol, paymentDate, change, old_amount, new_amount."""
+    newest = F.max("run_date").over(Window.partitionBy("__k"))
+    payments = run_payments(*stores).withColumn("newest", newest).where("run_date = newest")
+    payments = cut_lineage(payments.select("__k", "run_date", "paymentDate", F.struct("symbol", "amount").alias("paid")))
+    runs = payments.select("__k", "run_date").distinct()
+    facts = payments.select("__k", "paymentDate", "paid")
+    for series in stores:
+        dates = series.select(match_key("ticker").alias("__k"), "run_date", F.explode("paid_at").alias("at"))
+        reported = dates.join(runs, ["__k", "run_date"], "left_semi").where("at is not null")
+        facts = facts.unionByName(reported.select("__k", local_date_text("at").alias("paymentDate")), allowMissingColumns=True)
+    facts = facts.groupBy("__k", "paymentDate").agg(F.max("paid").alias("paid"), F.lit(True).alias("reported"))
+
+    rows = staged.where(parse_date("paymentDate").isNotNull()).select(
+        match_key("symbol").alias("__k"), "paymentDate", "id", "symbol", F.col("amount").alias("old_amount"))
+    joined = rows.join(facts, ["__k", "paymentDate"], "full").join(runs, "__k", "left")
+    change = (F.when(F.col("id").isNull() & F.col("paid").isNotNull(), "added")
+              .when(F.col("paid").isNotNull() & ~F.col("old_amount").eqNullSafe(F.col("paid.amount")), "revised")
+              .when(F.col("reported").isNull() & (parse_date("paymentDate") < F.col("run_date")), "withdrawn"))
+    changes = cut_lineage(joined.withColumn("change", change).where("change is not null").select(
+        "id", F.coalesce("symbol", "paid.symbol").alias("symbol"), "paymentDate", "change", "old_amount",
+        F.col("paid.amount").alias("new_amount")))
+    added = number_rows(changes.where("change = 'added'").drop("id"), ["symbol", "paymentDate"], "id", max_value(staged, "id"))
+    return changes.where("change <> 'added'").unionByName(added)
+
+
+def apply_dividend_changes(staged: DataFrame, changes: DataFrame) -> DataFrame:
+    """The staged dividends after ``changes``; rows that stay keep their id."""
+    old = changes.where("change <> 'added'").select("id", "change", "new_amount")
+    kept = staged.join(old, "id", "left").where("change is null or change <> 'withdrawn'")
+    kept = kept.withColumn("amount", F.when(F.col("change").isNotNull(), F.col("new_amount")).otherwise(F.col("amount")))
+    added = changes.where("change = 'added'").withColumn("amount", F.col("new_amount"))
+    return kept.select(*staged.columns).unionByName(added.select(*staged.columns))
+
+
+def correct_dividends(table: CatalogTable, log: str, staged: DataFrame, stores: list[DataFrame], name: str) -> DataFrame:
+    """Replace ``table`` by the corrected dividends and return the changes, kept in the folder ``<log>/<name>``.
+
+    The changes are written first and the table is made from them, so a run that was stopped ends the same way when it is
+    started again under its ``name``."""
+    spark, path = staged.sparkSession, f"{log}/{name}"
+    write_once(dividend_changes(staged, *stores), path)
+    changes = spark.read.parquet(path)
+    if table.version() != name:
+        table.replace(apply_dividend_changes(staged, changes), name)
+    return changes
+
+
 def recover_quotes(store: StagingStore, responses: DataFrame, load_name: str) -> DataFrame:
     """Append quote items that were rejected for fields the provider has added, without those fields.
 
@@ -87,6 +140,15 @@ def run_dividend_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return dividend_consistency(load(spark, folder, "dividend_series"), load(spark, folder, "dividend_refreshes"))
 
 
+def run_dividend_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the staged dividends by both parts of the response store and return the log of changes."""
+    root = new_workspace(spark, "dividend_corrections")
+    stores = [load(spark, folder, "dividend_series"), load(spark, folder, "dividend_refreshes")]
+    changes = correct_dividends(CatalogTable(spark, "staging.stock_dividends", f"{root}/stock_dividends"), f"{root}/changes",
+                                load(spark, folder, "stock_dividends"), stores, uuid.uuid4().hex[:8])
+    return changes.drop("id")
+
+
 def run_quote_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Load the quote responses strictly, then recover what only new fields kept out."""
     store = StagingStore(spark, new_workspace(spark, "quote_recovery") + "/staging", folder)
@@ -110,21 +172,41 @@ FROM t a JOIN runs USING (run_date)
 WHERE NOT EXISTS (SELECT 1 FROM t b WHERE b.k = a.k AND b.run_date = before AND {_SAME})
 """
 
-DIVIDEND_CONSISTENCY_SQL = f"""
-WITH s AS (SELECT DISTINCT ON (seq) 0 AS part, * FROM dividend_series
+_RUN_PAYMENTS = f"""s AS (SELECT DISTINCT ON (seq) 0 AS part, * FROM dividend_series
            UNION ALL SELECT DISTINCT ON (seq) 1 AS part, * FROM dividend_refreshes),
 r AS (SELECT * FROM s WHERE error IS NULL AND paid_at IS NOT NULL AND amounts IS NOT NULL),
 p AS (SELECT part, seq, i, run_date, ticker AS symbol, {key_sql('ticker')} AS k, amounts[i] AS amount,
              strftime(timezone('America/Sao_Paulo', paid_at[i]), '%Y-%m-%d') AS paymentDate
       FROM r, range(1, least(len(paid_at), len(amounts)) + 1) q(i)
       WHERE length(ticker) <= 10 AND paid_at[i] IS NOT NULL AND (amounts[i] IS NULL OR isfinite(amounts[i]))
-      QUALIFY row_number() OVER (PARTITION BY run_date, k, paymentDate ORDER BY part, seq, i) = 1)
+      QUALIFY row_number() OVER (PARTITION BY run_date, k, paymentDate ORDER BY part, seq, i) = 1)"""
+
+DIVIDEND_CONSISTENCY_SQL = f"""
+WITH {_RUN_PAYMENTS}
 SELECT a.symbol, a.paymentDate, a.run_date, a.amount, b.run_date AS previous_run, b.amount AS previous_amount
 FROM p a JOIN p b ON b.k = a.k AND b.paymentDate = a.paymentDate AND b.run_date = (
   SELECT max(c.run_date) FROM p c WHERE c.k = a.k AND c.paymentDate = a.paymentDate AND c.run_date < a.run_date)
 WHERE a.amount IS DISTINCT FROM b.amount
 """
 
+DIVIDEND_CORRECTIONS_SQL = f"""
+WITH {_RUN_PAYMENTS},
+runs AS (SELECT k, max(run_date) AS run_date FROM p GROUP BY k),
+c AS (SELECT p.* FROM p JOIN runs USING (k, run_date)),
+reported AS (SELECT {key_sql('ticker')} AS k, run_date, strftime(timezone('America/Sao_Paulo', unnest(paid_at)), '%Y-%m-%d') AS d FROM s),
+t AS (SELECT *, {key_sql('symbol')} AS k, TRY_CAST(paymentDate AS DATE) AS day FROM stock_dividends
+      WHERE regexp_full_match(paymentDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(paymentDate AS DATE) IS NOT NULL)
+SELECT t.symbol, t.paymentDate, 'revised' AS change, t.amount AS old_amount, c.amount AS new_amount
+FROM t JOIN c ON c.k = t.k AND c.paymentDate = t.paymentDate WHERE c.amount IS DISTINCT FROM t.amount
+UNION ALL
+SELECT symbol, paymentDate, 'added', NULL, amount FROM c
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.k = c.k AND t.paymentDate = c.paymentDate)
+UNION ALL
+SELECT symbol, paymentDate, 'withdrawn', amount, NULL FROM t JOIN runs USING (k)
+WHERE day < runs.run_date
+  AND NOT EXISTS (SELECT 1 FROM reported r WHERE r.k = t.k AND r.run_date = runs.run_date AND r.d = t.paymentDate)
+"""
+
 QUOTE_RECOVERY_SQL = f"""
 WITH {quote_appended_cte()},
 staged AS (SELECT k, t FROM stored UNION ALL

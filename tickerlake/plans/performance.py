@@ -12,6 +12,9 @@ from tickerlake.plans.analytics import DAILY_CLOSE_SQL, closing_quotes, daily_cl
 from tickerlake.session import load
 
 _A_YEAR = -12
+#: Days of a calendar in which every month has 31: there the same date of the year before is always as far away.
+_MONTH = 31
+_YEAR = 12 * _MONTH
 
 
 def _payments(dividends: DataFrame) -> DataFrame:
@@ -92,7 +95,40 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
     return gaps.join(calendar, "number").select("symbol", "trade_date", "last_date")
 
 
+def price_history(quotes: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Each symbol's daily closes for a price chart, with the dividends paid since the close before.
+
+    ``adjusted_close`` takes later dividends out of earlier prices: from one row to the next it grows as an investment does
+    whose dividends are put back. It is the close times one factor for each later row, and rows without dividends have the
+    factor 1. Closes and amounts that aren't finite and above 0 are left out. Windows hold a symbol's trading dates."""
+    def usable(column: str) -> Column:
+        return (F.col(column) > 0) & (F.col(column) < float("inf"))
+
+    closes = daily_close(quotes).where(usable("close")).select("symbol", "trade_date", "close")
+    payments = _payments(dividends.where(usable("amount"))).withColumn("__back", -F.unix_date("paid"))
+    dates = closes.select("symbol", "trade_date", (-F.unix_date("trade_date")).alias("__back"))
+    paid = asof_last(payments, dates, "symbol", "__back", ["trade_date"]).groupBy("symbol", "trade_date").agg(
+        F.sum("amount").alias("paid"))
+    own = Window.partitionBy("symbol")
+    by_date, from_last = own.orderBy("trade_date"), own.orderBy(F.desc("trade_date"))
+    rows = closes.join(paid, ["symbol", "trade_date"], "left").withColumn(
+        "dividends", F.when(F.lag("trade_date").over(by_date).isNull(), 0.0).otherwise(F.coalesce("paid", F.lit(0.0))))
+    rows = rows.withColumn("factor", F.col("close") / (F.col("close") + F.col("dividends")))
+    later = F.product("factor").over(from_last.rowsBetween(Window.unboundedPreceding, -1))
+    day = F.year("trade_date") * _YEAR + F.month("trade_date") * _MONTH + F.day("trade_date")
+    past_year = own.orderBy(day).rangeBetween(1 - _YEAR, 0)
+    return rows.select(
+        "symbol", "trade_date", "close", "dividends",
+        (F.col("close") * F.coalesce(later, F.lit(1.0))).alias("adjusted_close"),
+        F.avg("close").over(by_date.rowsBetween(-199, 0)).alias("average_200"),
+        F.max("close").over(past_year).alias("high_52w"), F.min("close").over(past_year).alias("low_52w"))
+
+
 # -- runners over the staging exports in ``folder`` ---------------------------------------
+def run_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return price_history(load(spark, folder, "stock_quotes"), load(spark, folder, "stock_dividends"))
+
+
 def run_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_returns(load(spark, folder, "stock_quotes"), load(spark, folder, "stock_dividends"))
 
@@ -162,3 +198,20 @@ SELECT s.symbol, t.day AS trade_date, (SELECT max(day) FROM d WHERE d.symbol = s
 FROM spans s JOIN (SELECT DISTINCT day FROM d) t ON t.day > first AND t.day < last
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.symbol = s.symbol AND d.day = t.day)
 """
+
+PRICE_HISTORY_SQL = f"""
+WITH {_PAID}, closes AS ({DAILY_CLOSE_SQL}),
+c AS (SELECT symbol, trade_date, close, lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS before
+      FROM closes WHERE close > 0 AND isfinite(close)),
+d AS (SELECT *, coalesce((SELECT sum(amount) FROM paid WHERE paid.symbol = c.symbol AND amount > 0 AND isfinite(amount)
+                          AND paid > before AND paid <= trade_date), 0) AS dividends FROM c)
+SELECT symbol, trade_date, close, dividends,
+       close * coalesce((SELECT product(l.close / (l.close + l.dividends)) FROM d l
+                         WHERE l.symbol = d.symbol AND l.trade_date > d.trade_date), 1) AS adjusted_close,
+       avg(close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 199 PRECEDING) AS average_200,
+       (SELECT max(y.close) FROM d y WHERE y.symbol = d.symbol AND y.trade_date <= d.trade_date
+                                       AND y.trade_date > d.trade_date - INTERVAL 1 YEAR) AS high_52w,
+       (SELECT min(y.close) FROM d y WHERE y.symbol = d.symbol AND y.trade_date <= d.trade_date
+                                       AND y.trade_date > d.trade_date - INTERVAL 1 YEAR) AS low_52w
+FROM d
+"""
