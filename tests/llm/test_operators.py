@@ -307,3 +307,15 @@ def test_the_dictionary_has_what_records_share(spark):
         [(i, f"http://a.invalid/{i}", f"<p>page {i} " + " ".join(_words(40, i))) for i in range(300)], "page_id long, url string, html string")
     assert b"WARC-Payload-Digest" in warc.build_dictionary(pages)
     assert warc.build_dictionary(pages.where("false")) == b""
+
+
+def test_archive_records_of_any_length_are_read_and_a_cut_archive_is_an_error():
+    import random
+
+    import zstandard
+
+    records = [random.Random(size).randbytes(size) for size in (0, 1, warc.READ_BYTES, 5 * warc.READ_BYTES, 7)]
+    data = b"".join(zstandard.compress(record) for record in records)
+    assert list(warc.read_archive(data)) == records
+    with pytest.raises(EOFError):
+        list(warc.read_archive(data[:-3]))

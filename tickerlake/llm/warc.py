@@ -27,6 +27,9 @@ DICTIONARY_BYTES = 64 << 10
 #: Records the dictionary is built from, about. They are cut into pieces, of which at most four times as many are used.
 SAMPLE = 1000
 PIECE_BYTES = 16 << 10
+READ_BYTES = 8 << 10
+#: Payload bytes after which a batch of records that were read is passed on.
+BATCH_BYTES = 1 << 20
 #: Payloads shorter than this are stored again rather than referred to.
 LEAST_REVISIT = 1000
 DICTIONARY_FRAME = 0x184D2A5D
@@ -71,9 +74,15 @@ def read_archive(data: bytes) -> Iterator[bytes]:
                     dict_data=zstandard.ZstdCompressionDict(data[at + 8:at + 8 + size]))
             at += 8 + size
             continue
-        frame = reader.decompressobj()
-        yield frame.decompress(view[at:])
-        at = len(data) - len(frame.unused_data)
+        # What follows a frame in the bytes given is copied each time, so these are few.
+        frame, parts = reader.decompressobj(), []
+        while not frame.eof:
+            if at >= len(data):
+                raise EOFError("the archive ends within a record")
+            parts.append(frame.decompress(view[at:at + READ_BYTES]))
+            at += READ_BYTES
+        at = min(at, len(data)) - len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def find_revisits(pages: DataFrame) -> DataFrame:
@@ -132,6 +141,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The digest and length of a response are taken from its payload, those of a revisit from its header.
     """
     def read(batches):
+        rows, held = [], 0
+        for row in records(batches):
+            rows.append(row)
+            held += len(row[-1]) + 100
+            if held >= BATCH_BYTES:
+                yield list(map(list, zip(*rows)))
+                rows, held = [], 0
+        if rows:
+            yield list(map(list, zip(*rows)))
+
+    def records(batches):
         for b in batches:
             for data in b["content"]:
                 for record in read_archive(data):
@@ -139,9 +159,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     revisit = fields["WARC-Type"] == "revisit"
                     digest = b32decode(fields["WARC-Payload-Digest"][5:]).hex() if revisit else hashlib.sha1(payload).hexdigest()
                     number = fields["WARC-Record-ID"][10:-1]
-                    yield ([None if number == "None" else int(number)], [fields["WARC-Target-URI"]],
-                           [int(fields["X-Payload-Length"]) if revisit else len(payload)], [digest], [fields["WARC-Type"]],
-                           [int(fields["WARC-Refers-To"][10:-1]) if revisit else None], [payload])
+                    yield (None if number == "None" else int(number), fields["WARC-Target-URI"],
+                           int(fields["X-Payload-Length"]) if revisit else len(payload), digest, fields["WARC-Type"],
+                           int(fields["WARC-Refers-To"][10:-1]) if revisit else None, payload)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     return map_rows(files, read, "page_id long, url string, payload_bytes long, payload_digest string, "
