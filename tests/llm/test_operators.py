@@ -74,6 +74,14 @@ def test_similar_documents_without_an_id_of_their_own_are_linked(spark):
     assert [r.component_id for r in linked if r.doc_id == 12] == [9]
 
 
+def test_long_words_that_only_swap_two_letters_differ(spark):
+    # Invented words: the Thue-Morse pattern and its opposite, for which sums of weighted letters are equal.
+    words = ["".join("ab"[i.bit_count() + flip & 1] for i in range(2048)) for flip in (0, 1)]
+    texts = [*words, f"x {words[0]} y z x {words[1]} y z", words[0].upper()]
+    linked = ngram_join.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=4)
+    assert sorted(map(tuple, linked.collect())) == [(0, 1, 0), (1, 1, 1), (2, 5, 2), (3, 1, 0)]
+
+
 def test_blocks_connect_what_all_pairs_connect():
     random = np.random.default_rng(0)
     sets = [np.sort(random.choice(120, random.integers(60, 100), replace=False)).astype(np.uint64) for _ in range(120)]
