@@ -155,6 +155,13 @@ def test_search_equals_all_products(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_search_repeats_queries_for_each_block_without_a_broadcast(spark):
+    table = spark.range(9000).selectExpr("id as vec_id", "array(cast(id % 97 as double), 1D) as vector")
+    found = topk_search.search(table, F.col("vec_id") % 100 == 0)
+    assert found.count() == 900
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_takes_vectors_of_any_length_and_size(spark):
     large, small = 3.0e15, [0.25, -0.5, 0.125]
     vectors = [small, [], [large, 1.0, 0.0], [large, 1.0, 0.001], [-large], [1e300, 1e300], [0.25, -0.5], small, [1.0] * 5]

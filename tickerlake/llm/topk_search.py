@@ -16,7 +16,10 @@ from tickerlake.llm.frames import map_rows
 from tickerlake.session import load
 
 QUERY_BLOCK = 256
+#: Candidates in a block, at least. Every block gets all queries, so there are about BLOCKS of them until one holds BLOCK_NUMBERS.
 CANDIDATE_BLOCK = 4096
+BLOCKS = 64
+BLOCK_NUMBERS = 4_000_000
 DIMENSIONS_AT_ONCE = 16
 #: Sums of whole numbers are exact in doubles up to here.
 _EXACT = 2.0**53
@@ -78,7 +81,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """
     rows, queries, size = vectors.agg(
         F.count(F.lit(1)), F.count_if(is_query), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    blocks, query_blocks = -(-rows // CANDIDATE_BLOCK) or 1, -(-queries // QUERY_BLOCK) or 1
+    per_block = max(CANDIDATE_BLOCK, min(rows // BLOCKS, BLOCK_NUMBERS // max(1, size)))
+    blocks, query_blocks = -(-rows // per_block) or 1, -(-queries // QUERY_BLOCK) or 1
     filled = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(max(1, size)) - F.size("vector")))
     vectors = vectors.withColumn("vector", filled)
 
@@ -89,7 +93,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     asked = packed(vectors.where(is_query), query_blocks, "query").withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    met = asked.join(packed(vectors, blocks, "block"), "block")
+    # Queries are small until they are repeated for each block; they must not be collected and broadcast then.
+    met = asked.hint("merge").join(packed(vectors, blocks, "block"), "block")
 
     def compare(batches):
         for b in batches:
