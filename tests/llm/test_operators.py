@@ -82,6 +82,18 @@ def test_long_words_that_only_swap_two_letters_differ(spark):
     assert sorted(map(tuple, linked.collect())) == [(0, 1, 0), (1, 1, 1), (2, 5, 2), (3, 1, 0)]
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    random, texts, want = np.random.default_rng(3), [], []
+    for pair in range(60):
+        shared, own = int(random.integers(8, 300)), int(random.integers(0, 60))
+        words = [f"{pair}.{k}" for k in range(shared + own)]
+        texts += [" ".join(words[:shared]), " ".join(words)]
+        want += [2 * pair, 2 * pair if 100 * (shared - 3) >= 85 * (shared + own - 3) else 2 * pair + 1]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    linked = ngram_join.link_documents(docs, length=4, percent=85).orderBy("doc_id").collect()
+    assert [r.component_id for r in linked] == want and len(set(want)) > 60
+
+
 def test_blocks_connect_what_all_pairs_connect():
     random = np.random.default_rng(0)
     sets = [np.sort(random.choice(120, random.integers(60, 100), replace=False)).astype(np.uint64) for _ in range(120)]
