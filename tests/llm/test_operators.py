@@ -82,6 +82,14 @@ def test_long_words_that_only_swap_two_letters_differ(spark):
     assert sorted(map(tuple, linked.collect())) == [(0, 1, 0), (1, 1, 1), (2, 5, 2), (3, 1, 0)]
 
 
+def test_a_common_passage_makes_no_cluster(spark):
+    # Invented texts of 300 words, 40 of which all have in common.
+    passage = _words(40, 6)
+    rows = spark.createDataFrame([(" ".join([*_words(260, 100 + i), *passage]),) for i in range(200)], "text string")
+    assert ngram_join.clusters(rows.selectExpr("cast(text as binary) as text"), 5, 80).count() == 0
+    assert ngram_join.drop_similar(rows.selectExpr("monotonically_increasing_id() as doc_id", "text")).count() == 200
+
+
 def test_pairs_at_the_threshold_are_linked(spark):
     random, texts, want = np.random.default_rng(3), [], []
     for pair in range(60):
