@@ -90,6 +90,27 @@ def test_a_common_passage_makes_no_cluster(spark):
     assert ngram_join.drop_similar(rows.selectExpr("monotonically_increasing_id() as doc_id", "text")).count() == 200
 
 
+def test_near_copies_are_connected_by_few_links(spark, monkeypatch):
+    # Invented texts of 300 words, 200 of which differ in a single word.
+    words, links = _words(300, 7), []
+    texts = [" ".join([*words[:i], f"own{i}", *words[i + 1:]]) for i in range(200)] + [" ".join(_words(300, 8))]
+    rows = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(4)
+    found = ngram_join.components
+    monkeypatch.setattr(ngram_join, "components", lambda pairs: links.append(pairs.count()) or found(pairs))
+    clusters = ngram_join.clusters(rows, 5, 80).groupBy("component").count().collect()
+    assert [r["count"] for r in clusters] == [200]
+    assert links[0] < 8 * 200
+
+
+def test_sets_are_connected_when_too_many_would_be_compared(monkeypatch):
+    sizes, sketches = np.full(40, 64), np.repeat(np.array([[0], [2**64 - 1]], dtype=np.uint64), 20, axis=0)
+    x, y, compared = ngram_join.connected_by_sketch(sizes, sketches, 80)
+    assert len(x) == compared == 38 and {a < 20 for a in x[y < 20]} == {True} and {a < 20 for a in x[y >= 20]} == {False}
+    monkeypatch.setattr(ngram_join, "MOST_COMPARED", 4)
+    x, y, compared = ngram_join.connected_by_sketch(sizes, sketches, 80)
+    assert compared == 0 and sorted(y) == list(range(1, 40)) and set(x) == {0}
+
+
 def test_pairs_at_the_threshold_are_linked(spark):
     random, texts, want = np.random.default_rng(3), [], []
     for pair in range(60):
