@@ -77,6 +77,13 @@ def test_item_checks_each_give_their_own_reason(spark):
     assert [r.symbol for r in good.collect()] == ["GGGG3"]
 
 
+def test_rows_kept_during_a_load_leave_out_the_parsed_items(spark):
+    step = new_quotes(quotes_frame(spark, [body(item(symbol="A"))]), empty_quotes(spark))
+    (kept,) = step.cached
+    assert "symbol" in kept.columns and "variant" not in kept.schema.simpleString()
+    step.release()
+
+
 def test_rejected_item_never_claims_its_key(spark):
     t = "2024-01-02T20:00:00.000Z"
     df = quotes_frame(spark, [

@@ -275,7 +275,8 @@ def classified_quotes(responses: DataFrame, on_unknown: str = "reject") -> DataF
     """Every quote response and item, parsed once: one row per rejected
     response (``pos`` NULL) and one per item of an accepted response, with
     ``__stage`` and ``__reason`` (NULL for valid items) and the typed
-    staging columns."""
+    staging columns. Loaders keep these rows while they write, so the parsed
+    items themselves are left out."""
     checked = _response_checks(responses, "results", check_error_key=True)
     rows = checked.select(
         "seq", "request_symbol", "run_date", "fetched_at", F.col("__reason").alias("__response"), FENCE,
@@ -285,7 +286,8 @@ def classified_quotes(responses: DataFrame, on_unknown: str = "reject") -> DataF
     classified = classify_quote_items(rows.withColumn("pos", F.col("pos").cast("int")), on_unknown)
     return classified.withColumn(
         "__stage", F.when(F.col("__response").isNotNull(), F.lit("response")).otherwise(F.col("__stage"))
-    ).withColumn("__reason", F.coalesce(F.col("__response"), F.col("__reason")))
+    ).withColumn("__reason", F.coalesce(F.col("__response"), F.col("__reason"))).drop(
+        "__item", "__response", "__failed", "fetched_at")
 
 
 def quote_candidates(responses: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
