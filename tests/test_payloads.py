@@ -158,3 +158,24 @@ def test_a_body_is_one_json_object(spark):
     df = spark.createDataFrame(rows, "body string, error string")
     got = {r[0]: r[1] for r in _response_checks(df, "results", True).select("body", F.col("__reason")).collect()}
     assert [b for b, reason in got.items() if reason is None] == good
+
+
+def test_fields_of_a_quote_share_their_checks(spark, capsys):
+    # With an expression for each field the generated code outgrows what the JVM compiles.
+    name = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    try:
+        payloads.classified_quotes(quotes_frame(spark, [body(item(symbol="A"))])).explain()
+    finally:
+        spark.conf.set(name, before)
+    assert 0 < capsys.readouterr().out.count("SchemaOfVariant") < 2 * len(payloads.QUOTE_KEYS)
+
+
+def test_quick_and_exact_checks_agree_on_numbers(spark):
+    # Numbers in scientific notation go through the exact checks, others don't.
+    df = quotes_frame(spark, [body(
+        item(symbol="AAAA3", regularMarketPrice=12.5), item(symbol="AAAA3", regularMarketPrice="NUMBER"), item(symbol="AAAA3"),
+    ).replace('"NUMBER"', "125e-1")])
+    got = payloads.quote_candidates(df)[0].orderBy("pos").collect()
+    assert [r.regularMarketPrice for r in got] == [12.5, 12.5, None]

@@ -45,69 +45,73 @@ def _field(v: Column, key: str) -> Column:
 
 
 def _response_checks(df: DataFrame, array_key: str | None, check_error_key: bool) -> DataFrame:
-    """Adds ``__v`` (parsed body), ``__arr`` (the array, when expected) and
-    ``__reason`` (why the response fails, NULL when accepted)."""
+    """Adds ``__arr`` (the expected array; without ``array_key`` the parsed body, as ``__v``)
+    and ``__reason`` (why the response fails, NULL when accepted)."""
     # As the only element of an array, a body can't be followed by anything else.
     out = df.withColumn("__all", parse_json_text(F.concat(F.lit("["), F.col("body"), F.lit("]"))))
     only = F.try_variant_get("__all", "$[1]", "variant").isNull()
-    out = out.withColumn("__v", F.when(only, F.try_variant_get("__all", "$[0]", "variant"))).drop("__all")
-    v = F.col("__v")
-    is_object = json_kind(v) == "object"
+    v = F.when(only, F.try_variant_get("__all", "$[0]", "variant"))
+    # Of valid JSON the first character tells an object; extracting it all would copy every body once more.
+    is_object = F.ltrim(F.col("body"), F.lit(" \t\n\r")).startswith("{")
     checks: list[tuple[Column, str]] = [
         (F.col("error").isNotNull(), "transport error"),
         (F.col("body").isNull(), "no body"),
-        (v.isNull(), "body is not JSON"),
+        (F.col("__all").isNull() | ~only | (~is_object & v.isNull()), "body is not JSON"),
         (~is_object, "body is not a JSON object"),
     ]
     if check_error_key:
-        err = _field(v, "error")
+        err = F.try_variant_get("__all", "$[0].error", "variant")
         checks.append((err.isNotNull() & ~F.is_variant_null(err), "error flag set"))
-    if array_key is not None:
-        arr = F.try_variant_get(v, f"$.{array_key}", "array<variant>")
-        out = out.withColumn("__arr", arr)
+    if array_key is None:
+        out = out.withColumn("__v", v)
+    else:
+        arr = F.try_variant_get("__all", f"$[0].{array_key}", "array<variant>")
+        out = out.withColumn("__arr", F.when(only, arr))
         checks.append((F.col("__arr").isNull(), f"{array_key} array missing"))
-    return fence(out.withColumn("__reason", _first_reason(checks)))
-
+    return fence(out.withColumn("__reason", _first_reason(checks)).drop("__all"))
 
-def _kind_sql(v: str) -> str:
-    """SQL text of ``json_kind``: the JSON type of VARIANT expression ``v``."""
-    s = f"schema_of_variant({v})"
-    names = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
-    return f"(CASE WHEN {s} IS NULL THEN NULL ELSE coalesce(try_element_at({names}, substring_index({s}, '<', 1)), 'number') END)"
 
+def first_problem(members: Column, spec: Sequence[tuple[str, str, str, int | None]]) -> Column:
+    """What is wrong with the first declared field of a JSON object that breaks its declaration, or NULL.
 
-def _field_problem_sql(obj: str, key: str, label: str, type_name: str, max_length: int | None) -> str:
-    v = f"variant_get({obj}, '$.{key}', 'variant')"
-    kind = _kind_sql(v)
-    if type_name == "string":
-        whens = [f"WHEN {kind} IS NOT NULL AND {kind} NOT IN ('string', 'null') THEN '{label} is not text'"]
-        if max_length is not None:
-            whens.append(f"WHEN {kind} = 'string' AND length(try_variant_get({v}, '$', 'string')) > {max_length} "
-                         f"THEN '{label} longer than {max_length}'")
-    else:
-        num = f"try_variant_get({v}, '$', 'double')"
-        whens = [
-            f"WHEN {kind} IS NOT NULL AND {kind} NOT IN ('number', 'null') THEN '{label} is not a number'",
-            f"WHEN {kind} = 'number' AND (isnan({num}) OR abs({num}) = CAST('Infinity' AS DOUBLE)) "
-            f"THEN '{label} is not finite'",
-        ]
-        if type_name == "int":
-            whens.append(f"WHEN {kind} = 'number' AND ({num} != floor({num}) OR {num} < {INT_MIN} OR {num} > {INT_MAX}) "
-                         f"THEN '{label} is not a 32-bit integer'")
-    return "CASE " + " ".join(whens) + " END"
-
-
-def field_problems(obj: str, spec: Sequence[tuple[str, str, str, int | None]]) -> list[Column]:
-    """One column per declared field of a JSON object: its problem, or NULL.
-
-    ``obj`` names the VARIANT column holding the object (fields are found by
-    path); ``spec`` lists (json key, label, type, max length) with type
-    ``string``, ``double`` or ``int``. Absent keys and JSON nulls are fine.
-    Each column is one SQL expression, so building the plan takes one call
-    per field. Keeping one column per field keeps each generated method
-    small.
+    ``members`` maps the object's keys to VARIANT values; ``spec`` lists (json
+    key, label, type, max length) with type ``string``, ``double`` or ``int``.
+    Absent keys and JSON nulls are fine. The declarations are data that one
+    expression goes through, so its code stays small enough to be compiled,
+    however many fields there are.
     """
-    return [F.expr(_field_problem_sql(obj, *field)) for field in spec]
+    fields = F.array(*[
+        F.struct(F.lit(key).alias("key"), F.lit(label).alias("label"), F.lit(type_name).alias("type"),
+                 F.lit(longest).cast("int").alias("longest")) for key, label, type_name, longest in spec])
+
+    def problem(f: Column) -> Column:
+        v = F.try_element_at(members, f["key"])
+        kind, number, is_text = json_kind(v), F.try_variant_get(v, "$", "double"), f["type"] == "string"
+        return (
+            F.when(kind.isNull() | (kind == "null"), None)
+            .when(is_text & (kind != "string"), F.concat(f["label"], F.lit(" is not text")))
+            .when(is_text & (F.length(F.try_variant_get(v, "$", "string")) > f["longest"]),
+                  F.concat(f["label"], F.lit(" longer than "), f["longest"].cast("string")))
+            .when(is_text, None)
+            .when(kind != "number", F.concat(f["label"], F.lit(" is not a number")))
+            .when(F.isnan(number) | (F.abs(number) == float("inf")), F.concat(f["label"], F.lit(" is not finite")))
+            .when((f["type"] == "int") & ((number != F.floor(number)) | ~number.between(INT_MIN, INT_MAX)),
+                  F.concat(f["label"], F.lit(" is not a 32-bit integer"))))
+
+    return F.get(F.filter(F.transform(fields, problem), lambda p: p.isNotNull()), F.lit(0))
+
+
+def declared_only(obj: str, spec: Sequence[tuple[str, str, str, int | None]], required: str) -> Column:
+    """Whether a JSON object has the text ``required`` and otherwise only declared
+    fields of their declared JSON type.
+
+    A VARIANT's schema lists fields by name, so one pattern in that order matches
+    it in a single pass. Not every such object passes, as numbers in scientific
+    notation may be infinite; those that don't need the exact checks."""
+    types = {"string": "STRING"}
+    fields = [f"(?:{key}: (?:{types.get(type_name, 'BIGINT|DECIMAL[(][0-9,]+[)]')}|VOID)(?:, |>))?+"
+              if key != required else f"{key}: STRING(?:, |>)" for key, _, type_name, _ in sorted(spec)]
+    return F.schema_of_variant(obj).rlike(f"^OBJECT<{''.join(fields)}$")
 
 
 def plausible(obj: str, spec: Sequence[tuple[str, str, str, int | None]]) -> Column:
@@ -140,18 +144,12 @@ def plausible(obj: str, spec: Sequence[tuple[str, str, str, int | None]]) -> Col
 def _with_problems(df: DataFrame, early: Sequence[tuple[Column, str | Column]], obj: str,
                    spec: Sequence[tuple[str, str, str, int | None]], extra: Sequence[Column] = ()) -> DataFrame:
     """Adds ``__invalid``: the first of the ``early`` checks that holds, else
-    the first field problem. Field problems are computed as separate columns
-    behind a fence, then combined, so no single expression grows with the
-    number of fields; they are evaluated only for objects that fail the
-    ``plausible`` fast path."""
+    the first field problem. Fields are checked one by one only in objects
+    that fail the ``plausible`` fast path."""
     quick = fence(df.select("*", plausible(obj, spec).alias("__quick")))
-    probs = field_problems(obj, spec)
-    staged = fence(quick.drop(FENCE).select(
-        "*", _first_reason(early).alias("__early"),
-        *[F.when(~F.col("__quick"), p).alias(f"__p{i}") for i, p in enumerate(probs)]))
-    names = [f"__p{i}" for i in range(len(probs))]
-    keep = [c for c in staged.columns if c not in names and c not in ("__early", "__quick")]
-    return staged.select(*keep, *extra, F.coalesce(F.col("__early"), *[F.col(n) for n in names]).alias("__invalid"))
+    members = F.try_variant_get(obj, "$", "map<string,variant>")
+    problem = F.when(~F.col("__quick"), first_problem(members, spec))
+    return quick.select(*df.columns, FENCE, *extra, F.coalesce(_first_reason(early), problem).alias("__invalid"))
 
 
 def _typed(value: Column, type_name: str) -> Column:
@@ -241,18 +239,24 @@ def classify_quote_items(items: DataFrame, on_unknown: str = "reject") -> DataFr
     rejected, as another load takes it."""
     if on_unknown not in ("reject", "ignore", "recover"):
         raise ValueError(f"on_unknown must be 'reject', 'ignore' or 'recover', not {on_unknown!r}")
-    item = F.col("__item")
+    spec = [(c.name, c.name, c.type, c.max_length) for c in STOCK_QUOTES.payload_columns]
+    fields = ", ".join(f"{c.name} {c.type}" for c in STOCK_QUOTES.payload_columns)
     df = items.select(
-        "*", F.try_variant_get(item, "$", "map<string,variant>").alias("__m"),
-        is_truthy(_field(item, "error")).alias("__failed"),
-    )
+        "*", F.try_variant_get("__item", "$", f"struct<{fields}>").alias("__typed"),
+        declared_only("__item", spec, required="symbol").alias("__declared"))
+    fits = F.col("__declared")
+    for name, _, _, longest in spec:
+        if longest is not None:
+            fits = fits & F.coalesce(F.length(f"__typed.{name}") <= longest, F.lit(True))
+    # Only items that fail this quick test are taken apart.
+    df = fence(df.withColumn("__valid", F.coalesce(fits, F.lit(False)))).withColumn(
+        "__m", F.when(~F.col("__valid"), F.try_variant_get("__item", "$", "map<string,variant>")))
     m = F.col("__m")
     unknown = F.array_sort(F.array_except(F.map_keys(m), F.array(*[F.lit(k) for k in QUOTE_KEYS])))
-    sym = _field(item, "symbol")
+    sym = F.try_element_at(m, F.lit("symbol"))
     sym_kind = json_kind(sym)
     max_sym = STOCK_QUOTES.column("symbol").max_length
-    spec = [(c.name, c.name, c.type, c.max_length) for c in STOCK_QUOTES.payload_columns if c.name != "symbol"]
-    early = [
+    problem = F.coalesce(_first_reason([
         (m.isNull(), "item is not a JSON object"),
         *([(F.size(unknown) > 0, F.concat(F.lit("unknown key: "), F.array_join(unknown, ", ")))]
           if on_unknown == "reject" else []),
@@ -260,11 +264,14 @@ def classify_quote_items(items: DataFrame, on_unknown: str = "reject") -> DataFr
         (sym_kind.isNull() | (sym_kind == "null"), "missing symbol"),
         (sym_kind != "string", "symbol is not text"),
         (F.length(F.try_variant_get(sym, "$", "string")) > max_sym, f"symbol longer than {max_sym}"),
-    ]
-    typed = [_typed(_field(item, c.name), c.type).alias(c.name) for c in STOCK_QUOTES.payload_columns]
-    out = _with_problems(df, early, "__item", spec, typed)
-    return out.select(
-        *[c for c in out.columns if c not in ("__m", "__invalid")],
+    ]), first_problem(m, [field for field in spec if field[0] != "symbol"]))
+    checked = fence(df.drop(FENCE).select(
+        *items.columns, *[F.col(f"__typed.{k}").alias(k) for k in QUOTE_KEYS],
+        F.when(~F.col("__valid"), is_truthy(F.try_element_at(m, F.lit("error")))).otherwise(False).alias("__failed"),
+        F.when(~F.col("__valid"), problem).otherwise("no unknown key" if on_unknown == "recover" else None)
+        .alias("__invalid")))
+    return checked.select(
+        *[c for c in checked.columns if c not in ("__failed", "__invalid")],
         F.when(F.col("__failed"), F.lit("item")).when(F.col("__invalid").isNotNull(), F.lit("validate"))
         .alias("__stage"),
         F.when(F.col("__failed"), F.lit("item error flag set")).otherwise(F.col("__invalid")).alias("__reason"),
@@ -287,7 +294,7 @@ def classified_quotes(responses: DataFrame, on_unknown: str = "reject") -> DataF
     return classified.withColumn(
         "__stage", F.when(F.col("__response").isNotNull(), F.lit("response")).otherwise(F.col("__stage"))
     ).withColumn("__reason", F.coalesce(F.col("__response"), F.col("__reason"))).drop(
-        "__item", "__response", "__failed", "fetched_at")
+        "__item", "__response", "fetched_at")
 
 
 def quote_candidates(responses: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
