@@ -7,6 +7,7 @@ import json
 
 from tickerlake.plans import payloads
 from tickerlake.plans.ingest import new_dividends, new_quotes, new_symbols
+from tickerlake.sources import fs
 
 QUOTE_SCHEMA = "seq long, request_symbol string, run_date date, fetched_at timestamp, status int, body string, " \
                "error string"
@@ -179,3 +180,20 @@ def test_quick_and_exact_checks_agree_on_numbers(spark):
     ).replace('"NUMBER"', "125e-1")])
     got = payloads.quote_candidates(df)[0].orderBy("pos").collect()
     assert [r.regularMarketPrice for r in got] == [12.5, 12.5, None]
+
+
+def test_rows_kept_during_a_load_are_read_in_pieces_and_deleted_afterwards(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1k")
+    try:
+        step = new_quotes(quotes_frame(spark, [body(item(symbol=f"A{i}")) for i in range(50)]).coalesce(1), empty_quotes(spark))
+        (kept,) = step.cached
+        assert kept.count() == 50 and kept.rdd.getNumPartitions() > 1
+        folder = kept.inputFiles()[0].rpartition("/")[0]
+        assert fs.exists(spark, folder)
+        step.release()
+        assert not fs.exists(spark, folder)
+        assert step.rows.count() == 50
+    finally:
+        spark.conf.set(name, before)

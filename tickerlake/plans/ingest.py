@@ -31,7 +31,7 @@ from tickerlake.plans.staging import (
     STOCK_INDICATORS,
     STOCK_QUOTES,
 )
-from tickerlake.session import cut_lineage, load, new_workspace
+from tickerlake.session import cut_lineage, load, new_workspace, set_aside
 from tickerlake.sources import fs
 from tickerlake.sources.tables import LOAD, CatalogTable, load_path, read_loads, write_once
 
@@ -65,16 +65,14 @@ def _once(rejects: DataFrame) -> DataFrame:
 class Step:
     """Rows a loader would write (with ``seq`` and ``pos``) and its rejects.
 
-    ``cached`` holds frames kept in memory while both outputs are written
-    (parsed payloads are shared by the two); ``release`` frees them."""
+    ``cached`` holds frames stored while both outputs are written (parsed
+    payloads are shared by the two); ``release`` deletes them. ``rows`` can
+    still be read then, ``rejects`` can't."""
 
     rows: DataFrame
     rejects: DataFrame
     cached: tuple[DataFrame, ...] = ()
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
+    release: Callable[[], None] = lambda: None
 
 
 # -- loaders ---------------------------------------------------------------------
@@ -99,13 +97,15 @@ def new_quotes(responses: DataFrame, quotes: DataFrame, order: tuple[str, ...] =
     """Valid quote items whose (symbol, time text) key is new. With
     ``on_unknown="ignore"`` keys the provider has added don't reject an item;
     with ``"recover"`` only items that have such keys are taken."""
-    classified = payloads.classified_quotes(responses, on_unknown).persist()
+    # A file may hold all its rows in one block, which a single task would have to parse.
+    spread = responses.hint("rebalance", F.col("seq"))
+    classified, release = set_aside(payloads.classified_quotes(spread, on_unknown), "classified_quotes")
     good, rejects = payloads.quote_candidates(responses, classified)
     cand = good.withColumn("__k", match_key("symbol")).withColumn("__t", F.col("regularMarketTime"))
     stored = quotes.select(match_key("symbol").alias("__k"), F.col("regularMarketTime").alias("__t"))
     won = first_wins(cand, ["__k", "__t"], list(order), with_keys_of(stored, cand, ["__k", "__t"])).drop("__k", "__t")
     rows = number_rows(won, list(order), "id", max_value(quotes, "id"))
-    return Step(rows.select(*order, "id", *QUOTE_KEYS, *_run_date(order)), _once(rejects), (classified,))
+    return Step(rows.select(*order, "id", *QUOTE_KEYS, *_run_date(order)), _once(rejects), (classified,), release)
 
 
 def quote_key_winners(responses: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -209,12 +209,14 @@ def load_table(store: StagingStore, name: str, responses: Callable[[], DataFrame
     if store.indicators.version() == load_name if replaced else store.has(name, load_name):
         return
     step = LOADERS[name](responses(), store.read(name))
-    store.add(REJECTS, step.rejects, f"{load_name}-{SOURCE_OF[name]}")
-    if replaced:
-        store.indicators.replace(step.rows.select(*_INDICATOR_ROWS.names), load_name)
-    else:
-        store.add(name, step.rows, load_name)
-    step.release()
+    try:
+        store.add(REJECTS, step.rejects, f"{load_name}-{SOURCE_OF[name]}")
+        if replaced:
+            store.indicators.replace(step.rows.select(*_INDICATOR_ROWS.names), load_name)
+        else:
+            store.add(name, step.rows, load_name)
+    finally:
+        step.release()
 
 
 def run_extraction(
