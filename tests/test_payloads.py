@@ -7,6 +7,7 @@ import json
 
 from tickerlake.plans import payloads
 from tickerlake.plans.ingest import new_dividends, new_quotes, new_symbols
+from tickerlake.plans.monitoring import run_report
 from tickerlake.sources import fs
 
 QUOTE_SCHEMA = "seq long, request_symbol string, run_date date, fetched_at timestamp, status int, body string, " \
@@ -197,3 +198,12 @@ def test_rows_kept_during_a_load_are_read_in_pieces_and_deleted_afterwards(spark
         assert step.rows.count() == 50
     finally:
         spark.conf.set(name, before)
+
+
+def test_run_report_parses_the_responses_once(spark, monkeypatch):
+    parsed, parse = [], payloads.parse_json_text
+    monkeypatch.setattr(payloads, "parse_json_text", lambda c: parsed.append(c) or parse(c))
+    df = quotes_frame(spark, [body(item(symbol="A"), item(symbol="B", error=True), item(symbol=None)), "<html>", body()])
+    got = run_report(df.unionByName(df), empty_quotes(spark)).collect()
+    assert [tuple(r) for r in got] == [(DAY, 3, 1, 3, 1, 1, 1)]
+    assert len(parsed) == 1

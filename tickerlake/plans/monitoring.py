@@ -23,7 +23,7 @@ from tickerlake.plans.ingest import (
     quote_key_winners,
 )
 from tickerlake.plans.staging import INDICATOR_COLUMNS, INDICATOR_FIELDS
-from tickerlake.session import load
+from tickerlake.session import cut_lineage, load
 
 # Width, in seq units, of the arrival buckets used for running maxima.
 SEQ_BUCKET = 1 << 16
@@ -151,29 +151,31 @@ def unknown_payload_keys(responses: DataFrame) -> DataFrame:
     return exploded.groupBy("key").agg(F.count(F.lit(1)).alias("items"), F.min("seq").alias("first_seq"))
 
 
-def run_report(responses: DataFrame, quotes: DataFrame, rejects: DataFrame) -> DataFrame:
+def run_report(responses: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per run date: responses, failed responses, items, failed and invalid
-    items, and items appended by one load over all responses."""
+    items, and items appended by one load over all responses. The load parses
+    the responses; what it found in them is counted too."""
+    step = new_quotes(responses, quotes)
+    (found,) = step.cached
     per_seq = responses.select("seq", "run_date").distinct()
     resp = per_seq.groupBy("run_date").agg(F.count(F.lit(1)).alias("responses"))
-    items = drop_copies(payloads.quote_items(responses).select("seq", "pos", "run_date"), ["seq", "pos"])
+    items = drop_copies(found.where("pos is not null").select("seq", "pos", "run_date"), ["seq", "pos"])
     n_items = items.groupBy("run_date").agg(F.count(F.lit(1)).alias("items"))
-    rej = rejects.where(F.col("source") == "quote_responses").join(per_seq, on="seq")
+    rej = step.rejects.join(per_seq, on="seq")
     stages = rej.groupBy("run_date").agg(
         F.count(F.when(F.col("stage") == "response", 1)).alias("failed_responses"),
         F.count(F.when(F.col("stage") == "item", 1)).alias("failed_items"),
         F.count(F.when(F.col("stage") == "validate", 1)).alias("invalid_items"),
     )
-    step = new_quotes(responses, quotes)
-    step.release()  # its rows are written already
     appended = step.rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("appended"))
     out = resp
     for part in (n_items, stages, appended):
         out = out.join(part, on="run_date", how="left")
     counts = ["failed_responses", "items", "failed_items", "invalid_items", "appended"]
-    return out.select(
-        "run_date", "responses", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
-    ).select("run_date", "responses", "failed_responses", "items", "failed_items", "invalid_items", "appended")
+    report = cut_lineage(out.select(
+        "run_date", "responses", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]))
+    step.release()
+    return report
 
 
 def indicator_drift(info: DataFrame) -> DataFrame:
@@ -233,11 +235,7 @@ def run_unknown_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_run_report(spark: SparkSession, folder: str) -> DataFrame:
-    responses = load(spark, folder, "quote_responses")
-    rejects = drop_copies(
-        payloads.quote_candidates(responses)[1], ["source", "seq", "pos", "stage"]
-    )
-    return run_report(responses, load(spark, folder, "stock_quotes"), rejects)
+    return run_report(load(spark, folder, "quote_responses"), load(spark, folder, "stock_quotes"))
 
 
 def run_indicator_drift(spark: SparkSession, folder: str) -> DataFrame:
