@@ -12,9 +12,9 @@ typed columns or rejected with a stage and a reason:
   or over-long symbol, over-long text, non-number or non-finite number,
   integer out of range).
 
-Rows with the same ``seq`` are replayed copies. They are not removed here,
-which would shuffle every raw body; they merge later, in the key
-aggregations of the loading steps and in ``drop_copies`` on small outputs.
+Rows with the same ``seq`` are replayed copies. They are not removed here;
+they merge later, in the key aggregations of the loading steps and in
+``drop_copies`` on small outputs.
 """
 
 from __future__ import annotations
