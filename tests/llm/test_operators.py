@@ -375,3 +375,17 @@ def test_archive_records_of_any_length_are_read_and_a_cut_archive_is_an_error():
     assert list(warc.read_archive(data)) == records
     with pytest.raises(EOFError):
         list(warc.read_archive(data[:-3]))
+
+
+def test_words_have_the_ids_that_the_tokenizer_gives_the_whole_text():
+    from tokenizers import Tokenizer
+
+    from tickerlake.llm.tokens import END_ID, WordEncoder, tokenizer_file
+
+    whole, encoder = Tokenizer.from_str(tokenizer_file()), WordEncoder(tokenizer_file())
+    learnt = "*** . it's 3.5% <|endoftext|>.. été İΣ. “A”. 日本。"
+    # Letters and marks that have been met need no more normalising and splitting.
+    for text, splitter in ((learnt, encoder._tokenizer), ("Étés*** Müller. Straße", None)):
+        encoder._tokenizer = splitter
+        [ids] = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, END_ID]

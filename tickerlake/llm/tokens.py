@@ -3,17 +3,45 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 #: Id that ends every document.
 END_ID = 2
 _KEPT_WORDS = 400_000
 _KEPT_LENGTH = 64
-_TEXTS_AT_ONCE = 200
+#: ASCII characters other than letters, digits and white space.
+_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+
+
+class _Letters(dict):
+    """What pre-tokenizing makes of each letter, for ``str.translate``. Characters that don't
+    stay within a run of letters on their own become spaces."""
+
+    def __init__(self, tokenizer):
+        self._lower, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        parts = self._split(f"a{self._lower(char)}a") if char.isalpha() else []
+        self[code] = parts[0][0][1:-1] if len(parts) == 1 else " "
+        return self[code]
+
+
+class _Words(dict):
+    """Ids of the words met so far; those of a new word are found when they are first asked for."""
+
+    def __init__(self, find: Callable[[bytes], bytes]):
+        self._find = find
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._find(word)
+        if len(word) <= _KEPT_LENGTH:
+            self[word] = ids
+        return ids
 
 
 class WordEncoder:
@@ -30,54 +58,41 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._merges = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def _encode_plain(self, word: bytes) -> bytes | None:
-        """Ids of ASCII letters with at most one other character at the end, which
-        need no normalising and splitting; None for other words."""
+        self._letters = _Letters(self._tokenizer)
+        self._numbers = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        self._known, self._older = _Words(self._find), {}
+
+    def _find(self, word: bytes) -> bytes:
+        return self._older.get(word) or self._encode(word)
+
+    def _encode(self, word: bytes) -> bytes:
+        """Ids of a word. Letters need no splitting, and marks after them are split off."""
+        letters = word.rstrip(_MARKS)
+        run = self._run(letters)
+        if run is None:
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        elif len(letters) < len(word):
+            return self._known[letters] + self._known[word[len(letters):]]
+        else:
+            ids = [t.id for t in self._merges.tokenize(run)]
+        return b"".join([self._numbers[i] for i in ids])
+
+    def _run(self, word: bytes) -> str | None:
+        """What pre-tokenizing makes of a word that has nothing but letters; None for other words."""
         if word.isalpha():
-            return np.array([t.id for t in self._merges.tokenize(word.lower().decode())], dtype="<u4").tobytes()
-        if word[:-1].isalpha():
-            letters, mark = word[:-1], word[-1:]
-            for part in (letters, mark):
-                if part not in self._known:
-                    self._known[part] = self._encode_plain(part) or self._encode_words([part])[0]
-            return self._known[letters] + self._known[mark]
-        return None
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of each word, encoded together: an id's offset tells its word."""
-        texts = [w.decode() for w in words]
-        encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        begins = np.fromiter((o[0] for o in encoded.offsets), np.int64, len(encoded))
-        cuts = 4 * np.searchsorted(begins, ends)
-        ids = np.array(encoded.ids, dtype="<u4").tobytes()
-        return [ids[i:j] for i, j in zip([0, *cuts[:-1]], cuts)]
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+            return word.lower().decode()
+        if word.isascii() or not is_normalized("NFC", text := word.decode()):
+            return None
+        run = text.translate(self._letters)
+        return None if " " in run else run
+
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """Ids of each text in UTF-8, and the end id; null counts as empty."""
         end = END_ID.to_bytes(4, "little")
-        for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            split = [(t or b"").split() for t in texts[at:at + _TEXTS_AT_ONCE]]
+        for text in texts:
             if len(self._known) > _KEPT_WORDS:
-                self._known, self._older = {}, self._known
-            new = []
-            for word in set().union(*split):
-                if word in self._known:
-                    continue
-                ids = self._older.get(word) or self._encode_plain(word)
-                if ids is None:
-                    new.append(word)
-                else:
-                    self._known[word] = ids
-            self._known.update(zip(new, self._encode_words(new)))
-            for words in split:
-                yield b"".join([*map(self._known.__getitem__, words), end])
-            for word in new:
-                if len(word) > _KEPT_LENGTH:
-                    self._known.pop(word)
+                self._known, self._older = _Words(self._find), self._known
+            yield b"".join([*map(self._known.__getitem__, (text or b"").split()), end])
 
 
 @lru_cache(maxsize=2)
